@@ -17,7 +17,7 @@ def is_site_local(address: Column | str) -> Column:
     addresses are not site-local.  IPv6 text may be compressed and in any case.
     """
     a = F.col(address) if isinstance(address, str) else address
-    octet = [F.regexp_extract(a, _IPV4, i).cast("int") for i in range(1, 5)]
+    octet = [F.regexp_extract(a, _IPV4, i).try_cast("int") for i in range(1, 5)]
     valid_v4 = a.rlike(_IPV4) & octet[0].between(0, 255) & octet[1].between(0, 255) \
         & octet[2].between(0, 255) & octet[3].between(0, 255)
     v4 = valid_v4 & (

@@ -1,0 +1,175 @@
+"""Current-state tables merged incrementally from batches of rows.
+
+A state table is a sequence of versions under one folder: ``v=<n>`` holds the
+full state after batch ``n`` was merged, and ``log`` lists the merged batch
+ids with their version.  A version is written completely before its log row
+is appended, so a job that dies mid-merge leaves the previous version current,
+and a re-run skips batches already in the log.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from telemetron import KEY
+from telemetron.operators.progress import METRIC_COLUMNS, progress_events
+from telemetron.operators.reports import READING_COLUMNS
+
+LOG_SCHEMA = "version BIGINT, batch_id STRING"
+
+
+class StateTable:
+    """A versioned state table with a log of merged batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _log_rows(self) -> list:
+        # The log holds one short row per merged batch; it is read whole on purpose.
+        return self.log().collect()
+
+    def current_version(self) -> int | None:
+        versions = [r["version"] for r in self._log_rows()]
+        return max(versions) if versions else None
+
+    def applied(self, batch_id: str) -> bool:
+        return any(r["batch_id"] == batch_id for r in self._log_rows())
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        v = self.current_version()
+        if v is None:
+            return None
+        reader = self.spark.read
+        if schema:
+            reader = reader.schema(schema)
+        return reader.parquet(f"{self.path}/v={v}")
+
+    def commit(self, state: DataFrame, batch_id: str) -> int:
+        v = (self.current_version() or 0) + 1
+        state.write.mode("overwrite").parquet(f"{self.path}/v={v}")
+        self.spark.createDataFrame([(v, batch_id)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/log")
+        return v
+
+
+# -- registry state -----------------------------------------------------------------
+
+REGISTRY_KEY = ["process_id", "raw_name", "kind"]
+REGISTRY_SCHEMA = (
+    "process_id STRING, raw_name STRING, kind STRING, seq BIGINT, ts TIMESTAMP, gauge_type STRING, "
+    "gauge_text STRING, count BIGINT, p50 DOUBLE, p75 DOUBLE, p95 DOUBLE, p98 DOUBLE, p99 DOUBLE, p999 DOUBLE"
+)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    values = [c for c in READING_COLUMNS if c not in REGISTRY_KEY]
+    latest = rows.groupBy(*REGISTRY_KEY).agg(F.max_by(F.struct(*values), "seq").alias("r"))
+    return latest.select(*REGISTRY_KEY, *[F.col("r")[c].alias(c) for c in values])
+
+
+def merge_readings(table: StateTable, batch: DataFrame, batch_id: str) -> bool:
+    """Merge a batch of readings so the newest arrival per metric wins; False if already merged.
+
+    Idempotent twice over: a logged batch is skipped, and re-merging rows
+    never lets a lower seq replace a higher one.
+    """
+    if table.applied(batch_id):
+        return False
+    rows = batch.select(*READING_COLUMNS)
+    current = table.read(REGISTRY_SCHEMA)
+    merged = _newest(rows if current is None else current.select(*READING_COLUMNS).unionByName(rows))
+    table.commit(merged, batch_id)
+    return True
+
+
+def registry_state(table: StateTable) -> DataFrame:
+    return table.read(REGISTRY_SCHEMA)
+
+
+# -- progress state -------------------------------------------------------------------
+
+_GAUGES = ["num_input_rows", "input_rows_per_second", "processed_rows_per_second"]
+_DURATIONS = ["trigger_ms", "get_batch_ms", "get_offset_ms"]
+PROGRESS_STATE_SCHEMA = (
+    "cluster_id STRING, driver STRING, instance STRING, job_id STRING, batches BIGINT, rows BIGINT, "
+    "non_empty BIGINT, last_seq BIGINT, num_input_rows BIGINT, input_rows_per_second DOUBLE, "
+    "processed_rows_per_second DOUBLE, trigger_ms BIGINT, trigger_ms_seq BIGINT, get_batch_ms BIGINT, "
+    "get_batch_ms_seq BIGINT, get_offset_ms BIGINT, get_offset_ms_seq BIGINT"
+)
+
+
+def _partial_progress(progress: DataFrame) -> DataFrame:
+    """Mergeable per-key state of a batch: counters, and latest values with the seq they came from."""
+    ev = progress_events(progress)
+    aggs = [
+        F.count(F.lit(1)).alias("batches"),
+        F.coalesce(F.sum("num_input_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count_if(F.col("num_input_rows") > 0).alias("non_empty"),
+        F.max("seq").alias("last_seq"),
+        *[F.max_by(g, "seq").alias(g) for g in _GAUGES],
+    ]
+    for d in _DURATIONS:
+        present = F.when(F.col(d).isNotNull(), F.col("seq"))
+        aggs += [F.max_by(d, present).alias(d), F.max(present).alias(f"{d}_seq")]
+    return ev.groupBy(*KEY).agg(*aggs)
+
+
+def _combine_progress(parts: DataFrame) -> DataFrame:
+    aggs = [
+        F.sum("batches").cast("bigint").alias("batches"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("non_empty").cast("bigint").alias("non_empty"),
+        F.max("last_seq").alias("last_seq"),
+        *[F.max_by(g, "last_seq").alias(g) for g in _GAUGES],
+    ]
+    for d in _DURATIONS:
+        aggs += [F.max_by(d, f"{d}_seq").alias(d), F.max(f"{d}_seq").alias(f"{d}_seq")]
+    return parts.groupBy(*KEY).agg(*aggs)
+
+
+def merge_progress(table: StateTable, batch: DataFrame, batch_id: str) -> bool:
+    """Fold a batch of progress rows into the state table; False if the batch was merged before."""
+    if table.applied(batch_id):
+        return False
+    part = _partial_progress(batch)
+    current = table.read(PROGRESS_STATE_SCHEMA)
+    merged = part if current is None else _combine_progress(current.unionByName(part))
+    table.commit(merged, batch_id)
+    return True
+
+
+def progress_state(table: StateTable) -> DataFrame:
+    """The nine metrics per grouping key from the current state version."""
+    s = table.read(PROGRESS_STATE_SCHEMA)
+    return s.select(
+        *KEY,
+        F.col("batches").alias("batches_total"),
+        F.col("rows").alias("input_rows_total"),
+        F.col("non_empty").alias("completed_non_empty_jobs"),
+        F.col("num_input_rows").alias("num_input_rows_for_job"),
+        "input_rows_per_second",
+        "processed_rows_per_second",
+        *[F.coalesce(F.col(d), F.lit(0)).cast("bigint").alias(m) for d, m in zip(_DURATIONS, METRIC_COLUMNS[6:])],
+    )
+
+
+def merge_landing(spark: SparkSession, landing: str, table: StateTable, merge, schema) -> int:
+    """Merge every Parquet file under ``landing`` as its own batch, in file-name order.
+
+    The file path is the batch id, so re-running after a failure merges only
+    the files not yet logged.  Returns the number of batches merged now.
+    """
+    files = sorted(spark.read.schema(schema).parquet(landing).inputFiles())
+    merged = 0
+    for f in files:
+        if merge(table, spark.read.schema(schema).parquet(f), f):
+            merged += 1
+    return merged

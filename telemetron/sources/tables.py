@@ -14,14 +14,36 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a dataset folder), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.isFile(hpath))
+
+
+def read_parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet dataset folder -- or a single Parquet file -- as a stream with a fixed schema.
+
+    A file stream watches a folder, so a single file is read through its
+    parent folder with a name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, path):
+        parent, _, base = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", base).parquet(parent or "/")
+    return reader.parquet(path)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(TABLES[name])
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    """Read table ``name`` from ``base_dir`` with its declared schema, as a batch or a stream."""
+    path = table_path(base_dir, name)
+    if streaming:
+        return read_parquet_stream(spark, path, TABLES[name], max_files_per_trigger)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_readings(spark: SparkSession, path: str, format: str = "parquet",
