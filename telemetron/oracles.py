@@ -9,6 +9,22 @@ from telemetron.sqlfiles import load_sql
 SQL_PACKAGES = ["telemetron.operators", "telemetron.functions", "telemetron.plans", "telemetron.sources"]
 
 
+# Queries whose result equals another query's over the same tables: streams,
+# incremental state tables and parameter defaults that reduce to a batch query.
+SAME_RESULT = {
+    "heartbeat_metrics": "progress_metrics",
+    "progress_metrics_stream": "progress_metrics",
+    "progress_stream_job": "progress_metrics",
+    "progress_state_upsert": "progress_metrics",
+    "registry_state_upsert": "latest_readings",
+    "collect_samples_stream": "collect_samples",
+    "accumulate_counts_stream": "accumulate_counts",
+    "executor_labels_stream": "executor_labels",
+    "merge_pushes_stream": "merge_pushes",
+    "periodic_report_stream": "periodic_report",
+}
+
+
 def oracle_sql() -> dict[str, str]:
     """``{query name: SQL}`` for every ``<query>.sql`` file in the library."""
     out: dict[str, str] = {}
@@ -17,4 +33,7 @@ def oracle_sql() -> dict[str, str]:
             if entry.name.endswith(".sql"):
                 name = entry.name[: -len(".sql")]
                 out[name] = load_sql(pkg, name)
+    for name, same in SAME_RESULT.items():
+        if same in out:
+            out[name] = out[same]
     return dict(sorted(out.items()))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -52,7 +53,22 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-def duck(sf_dir: str, sql: str) -> pd.DataFrame:
+class Rows:
+    """Column names and rows as plain Python values, from Spark or DuckDB."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = list(columns)
+        self.rows = rows
+
+    def __len__(self):
+        return len(self.rows)
+
+
+def spark_rows(df) -> Rows:
+    return Rows(df.columns, [tuple(r) for r in df.collect()])
+
+
+def duck(sf_dir: str, sql: str) -> Rows:
     """Run ``sql`` in DuckDB with the tables of ``sf_dir`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -60,53 +76,43 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(sf_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Rows(cols, cur.fetchall())
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, str(v)) for v in row)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9):
+def _project(rows: Rows, columns: list[str]) -> list[tuple]:
+    idx = [rows.columns.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in rows.rows]
+
+
+def assert_same_rows(actual, expected, rel: float = 1e-9):
     """Equal as multisets of rows over the actual columns; floats compared with tolerance."""
+    if not isinstance(actual, Rows):
+        actual = spark_rows(actual)
     cols = list(actual.columns)
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
-    a = sorted(rows_of(actual, cols), key=_sort_key)
-    e = sorted(rows_of(expected, cols), key=_sort_key)
+    a = sorted(_project(actual, cols), key=_sort_key)
+    e = sorted(_project(expected, cols), key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
         for c, x, y in zip(cols, ra, re_):
-            if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
-                assert math.isclose(x, float(y), rel_tol=rel, abs_tol=1e-12), (c, ra, re_)
-            elif isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
-                assert math.isclose(float(x), y, rel_tol=rel, abs_tol=1e-12), (c, ra, re_)
+            if isinstance(x, (float, int)) and isinstance(y, (float, int)) and not isinstance(x, bool) \
+                    and not isinstance(y, bool) and (isinstance(x, float) or isinstance(y, float)):
+                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-12), (c, ra, re_)
             else:
                 assert x == y, (c, ra, re_)

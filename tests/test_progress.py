@@ -12,6 +12,6 @@ from tests.conftest import assert_same_rows, duck
 
 
 def test_progress_metrics_matches_sql(spark, sf_dir):
-    got = P.progress_metrics(read_table(spark, sf_dir, "progress")).toPandas()
+    got = P.progress_metrics(read_table(spark, sf_dir, "progress"))
     want = duck(sf_dir, load_sql("telemetron.operators", "progress_metrics"))
     assert_same_rows(got, want)
