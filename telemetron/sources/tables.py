@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetron.schemas import READINGS, TABLES
 
 FORMATS = ("parquet", "json", "csv")
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+"""Timestamps in JSON and CSV files: ISO 8601 with microseconds and offset, so nothing is lost."""
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -56,8 +58,23 @@ def read_readings(spark: SparkSession, path: str, format: str = "parquet",
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, got {format!r}")
     reader = (spark.readStream if streaming else spark.read).schema(READINGS).format(format)
+    if format != "parquet":
+        reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if format == "csv":
-        reader = reader.option("header", True).option("mode", "PERMISSIVE")
+        # An unquoted empty field is null; a quoted empty field ("") stays an empty string.
+        reader = reader.option("header", True).option("mode", "PERMISSIVE").option("nullValue", "\u0000")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def write_readings(readings: DataFrame, path: str, format: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write readings so that :func:`read_readings` gives the same rows back (CSV with a header)."""
+    if format not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}, got {format!r}")
+    writer = readings.select(*READINGS.fieldNames()).write.mode(mode).format(format)
+    if format != "parquet":
+        writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+    if format == "csv":
+        writer = writer.option("header", True).option("emptyValue", '""')
+    writer.save(path)
