@@ -95,11 +95,14 @@ def explode_slots(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def sample_names(prefix: str = APP_PREFIX) -> list[Column]:
-    """``family, type, help, name, quantile`` from ``raw_name``, ``kind`` and ``sample_index``."""
+def sample_names(prefix: str = APP_PREFIX, base: Column | None = None) -> list[Column]:
+    """``family, type, help, name, quantile`` from ``raw_name``, ``kind`` and ``sample_index``.
+
+    ``base`` may carry the already sanitised ``raw_name``.
+    """
     kind, idx = F.col("kind"), F.col("sample_index")
     summary = kind.isin("histogram", "timer")
-    base = sanitize_metric_name("raw_name", prefix)
+    base = sanitize_metric_name("raw_name", prefix) if base is None else base
     family = F.when(kind == "meter", F.concat(base, F.lit("_total"))).otherwise(base)
     name = F.when(summary & (idx == COUNT_SLOT), F.concat(base, F.lit("_count"))).otherwise(family)
     labels = F.array(*[F.lit(q) for q in QUANTILE_LABELS])
@@ -119,11 +122,16 @@ def sample_names(prefix: str = APP_PREFIX) -> list[Column]:
 
 
 def to_samples(slotted: DataFrame, keep: list[str], prefix: str = APP_PREFIX) -> DataFrame:
-    """Slotted rows -> named samples: ``keep`` columns, ``sample_index``, names and ``value``."""
-    exploded = explode_slots(slotted, keep)
+    """Slotted rows -> named samples: ``keep`` columns, ``sample_index``, names and ``value``.
+
+    The name is sanitised once per slotted row, before the generator fans it
+    out to up to seven samples.
+    """
+    based = slotted.withColumn("_base", sanitize_metric_name("raw_name", prefix))
+    exploded = explode_slots(based, keep + ["_base"])
     named = [c for c in keep if c not in ("raw_name", "kind")]
     return exploded.select(
-        *named, "raw_name", "kind", "sample_index", *sample_names(prefix), "value"
+        *named, "raw_name", "kind", "sample_index", *sample_names(prefix, F.col("_base")), "value"
     )
 
 

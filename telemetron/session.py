@@ -15,8 +15,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared folder named by ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    ``spark.checkpoint.dir`` is fixed when the application starts; an
+    application may instead call ``SparkContext.setCheckpointDir``.  Neither
+    set is an error.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder the whole cluster can reach"
@@ -34,5 +39,5 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+        sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
