@@ -224,16 +224,16 @@ def series_cardinality(readings: DataFrame, processes: DataFrame) -> DataFrame:
 def series_cardinality_approx(readings: DataFrame, processes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct series and processes per cluster and family (HyperLogLog++).
 
-    One aggregation with mergeable sketches: no distinct shuffle at all.
+    One aggregation with mergeable sketches and no distinct shuffle.  The
+    sketch is fed a 64-bit hash of the series key instead of a concatenated
+    string.  ``rsd`` 0.01 keeps a 5% error bound at about five standard errors.
     """
     keep = ["process_id", "raw_name", "kind"]
-    from telemetron.operators.convert import explode_slots
-
-    samples = explode_slots(with_slots(readings, keep), keep).select("process_id", *sample_names())
+    samples = to_samples(with_slots(readings, keep), keep).select("process_id", "family", "name", "quantile")
     labelled = samples.join(_process_clusters(processes), "process_id", "left").withColumn(
         "cluster_id", F.coalesce("cluster_id", F.lit(UNDEFINED))
     )
-    series_id = F.concat_ws("\u0001", "process_id", "name", F.coalesce("quantile", F.lit("\u0002")))
+    series_id = F.xxhash64("process_id", "name", F.coalesce("quantile", F.lit("\u0002")))
     return labelled.groupBy("cluster_id", "family").agg(
         F.approx_count_distinct(series_id, rsd).cast("double").alias("approx_series"),
         F.approx_count_distinct("process_id", rsd).cast("double").alias("approx_processes"),

@@ -22,6 +22,7 @@ SAME_RESULT = {
     "executor_labels_stream": "executor_labels",
     "merge_pushes_stream": "merge_pushes",
     "periodic_report_stream": "periodic_report",
+    "read_progress_stream": "read_progress",
 }
 
 

@@ -42,7 +42,10 @@ class StateTable:
         return max(versions) if versions else None
 
     def applied(self, batch_id: str) -> bool:
-        return any(r["batch_id"] == batch_id for r in self._log_rows())
+        return batch_id in self.applied_ids()
+
+    def applied_ids(self) -> set[str]:
+        return {r["batch_id"] for r in self._log_rows()}
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         v = self.current_version()
@@ -53,13 +56,21 @@ class StateTable:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.path}/v={v}")
 
-    def commit(self, state: DataFrame, batch_id: str) -> int:
+    def commit(self, state: DataFrame, batch_ids: str | list[str]) -> int:
+        """Write ``state`` as the next version, then log every batch id it includes."""
+        ids = [batch_ids] if isinstance(batch_ids, str) else list(batch_ids)
         v = (self.current_version() or 0) + 1
         state.write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        self.spark.createDataFrame([(v, batch_id)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/log")
+        self.spark.createDataFrame([(v, b) for b in ids], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/log")
         return v
 
 
+def _already(table: StateTable, batch_id: str | list[str]) -> bool:
+    ids = [batch_id] if isinstance(batch_id, str) else batch_id
+    applied = table.applied_ids()
+    return all(b in applied for b in ids)
+
+
 # -- registry state -----------------------------------------------------------------
 
 REGISTRY_KEY = ["process_id", "raw_name", "kind"]
@@ -75,13 +86,13 @@ def _newest(rows: DataFrame) -> DataFrame:
     return latest.select(*REGISTRY_KEY, *[F.col("r")[c].alias(c) for c in values])
 
 
-def merge_readings(table: StateTable, batch: DataFrame, batch_id: str) -> bool:
+def merge_readings(table: StateTable, batch: DataFrame, batch_id: str | list[str]) -> bool:
     """Merge a batch of readings so the newest arrival per metric wins; False if already merged.
 
     Idempotent twice over: a logged batch is skipped, and re-merging rows
     never lets a lower seq replace a higher one.
     """
-    if table.applied(batch_id):
+    if _already(table, batch_id):
         return False
     rows = batch.select(*READING_COLUMNS)
     current = table.read(REGISTRY_SCHEMA)
@@ -135,9 +146,9 @@ def _combine_progress(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*KEY).agg(*aggs)
 
 
-def merge_progress(table: StateTable, batch: DataFrame, batch_id: str) -> bool:
+def merge_progress(table: StateTable, batch: DataFrame, batch_id: str | list[str]) -> bool:
     """Fold a batch of progress rows into the state table; False if the batch was merged before."""
-    if table.applied(batch_id):
+    if _already(table, batch_id):
         return False
     part = _partial_progress(batch)
     current = table.read(PROGRESS_STATE_SCHEMA)
@@ -162,14 +173,16 @@ def progress_state(table: StateTable) -> DataFrame:
 
 
 def merge_landing(spark: SparkSession, landing: str, table: StateTable, merge, schema) -> int:
-    """Merge every Parquet file under ``landing`` as its own batch, in file-name order.
+    """Merge the Parquet files under ``landing`` that are not in the log yet, as one batch.
 
-    The file path is the batch id, so re-running after a failure merges only
-    the files not yet logged.  Returns the number of batches merged now.
+    Each file path is logged as a batch id in the same commit, so a re-run
+    after a failure merges only files not yet logged, and one run is one
+    Spark job however many files landed.  Returns the number of files merged.
     """
-    files = sorted(spark.read.schema(schema).parquet(landing).inputFiles())
-    merged = 0
-    for f in files:
-        if merge(table, spark.read.schema(schema).parquet(f), f):
-            merged += 1
-    return merged
+    files = spark.read.schema(schema).parquet(landing).inputFiles()
+    applied = table.applied_ids()
+    new = sorted(f for f in files if f not in applied)
+    if not new:
+        return 0
+    merge(table, spark.read.schema(schema).parquet(*new), new)
+    return len(new)

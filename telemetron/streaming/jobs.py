@@ -135,10 +135,11 @@ def periodic_report_stream(readings: DataFrame, out_dir: str, period: str = "10
 def close_periodic_report(query, readings: DataFrame, out_dir: str, period: str = "10 seconds") -> None:
     """At the end of a bounded input, write the ticks still open behind the watermark.
 
-    ``readings`` is the same input read as a batch; only ticks the stream has
-    not emitted (those ending after its last watermark) are computed.
+    ``readings`` is the same input read as a batch.  Groups the stream has
+    already written are skipped, so every tick is written once; the stream's
+    last watermark, when known, limits the batch to the open ticks.
     """
-    progress = query.lastProgress or {}
+    progress = (query.lastProgress if query is not None else None) or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
     step = period_micros(period)
     df = readings
@@ -146,7 +147,15 @@ def close_periodic_report(query, readings: DataFrame, out_dir: str, period: str
         wm = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
         cutoff_us = int(wm.timestamp() * 1_000_000) - step
         df = readings.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
-    periodic_report(df, period).write.mode("overwrite").parquet(f"{out_dir}/closing")
+    group = ["process_id", "tick", "raw_name", "kind"]
+    written = spark_of(readings).read.parquet(f"{out_dir}/report").select(*group).distinct()
+    periodic_report(df, period).join(written, group, "left_anti").write.mode("overwrite").parquet(
+        f"{out_dir}/closing"
+    )
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
 
 
 def finish_periodic_report(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -141,3 +141,15 @@ def test_periodic_report_stream_emits_by_watermark(spark, sf_dir):
     jobs.close_periodic_report(query, batch, out)
     got = jobs.finish_periodic_report(spark, out)
     assert_same_rows(got, spark_rows(reports.periodic_report(batch)))
+
+
+def test_periodic_report_close_after_idle_restart(spark, sf_dir):
+    """A restart that finds no new files knows no watermark; closing still writes each tick once."""
+    out = fresh_dir(spark, "pr-idle")
+    batch = read_table(spark, sf_dir, "readings")
+    days = fresh_dir(spark, "readings-days-idle")
+    batch.withColumn("day", F.date_format("ts", "yyyyMMdd")).repartition("day").write.partitionBy("day").parquet(days)
+    jobs.periodic_report_stream(stream_of(spark, days, "readings"), out)
+    idle = jobs.periodic_report_stream(stream_of(spark, days, "readings"), out)
+    jobs.close_periodic_report(idle, batch, out)
+    assert_same_rows(jobs.finish_periodic_report(spark, out), spark_rows(reports.periodic_report(batch)))
