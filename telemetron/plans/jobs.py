@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron import KEY
-from telemetron.operators.convert import QUANTILE_COLUMNS, QUANTILE_LABELS, TIMER_FACTOR, sample_names
+from telemetron.operators.convert import QUANTILE_COLUMNS, TIMER_FACTOR
 from telemetron.operators.export import (
     exposition_blocks,
     merge_pushes,
@@ -125,24 +125,24 @@ def progress_doc_metrics_job(spark: SparkSession, base_dir: str, out_dir: str |
     return fold_progress(events, KEY, F.struct("seq", "doc_id"))
 
 
-def _report_as_of(readings: DataFrame, as_of) -> DataFrame:
-    return current_report(readings, as_of)
-
-
 def on_demand_report_job(spark: SparkSession, base_dir: str, as_of: str | dt.datetime,
                          out_dir: str | None = None, gateway: str = DEFAULT_GATEWAY) -> DataFrame:
     """One report now per process: converted registry then its latest standard push, labelled.
 
-    Writes ``report`` and ``requests`` (one push per process).
+    The registry part is computed once and staged; the report and the push
+    bodies (``requests``, one per process) are both built from it.
     """
     out = _out(spark, out_dir, "on_demand_report")
     readings = read_readings(spark, table_path(base_dir, "readings"))
     labels = _labels(spark, base_dir, readings)
-    registry = _report_as_of(readings, as_of).select(
+    current_report(readings, as_of).write.mode("overwrite").parquet(f"{out}/registry")
+    registry_samples = spark.read.parquet(f"{out}/registry")
+    push = latest_push(read_table(spark, base_dir, "jvm_samples"), as_of)
+    registry = registry_samples.select(
         "process_id", F.lit("registry").alias("source"), "raw_name", "family", "type", "name",
         F.lit(None).cast("string").alias("labels"), "quantile", "value",
     )
-    standard = latest_push(read_table(spark, base_dir, "jvm_samples"), as_of).select(
+    standard = push.select(
         "process_id", F.lit("standard").alias("source"), F.lit(None).cast("string").alias("raw_name"),
         "family", "type", "name", standard_push_labels().alias("labels"),
         F.lit(None).cast("string").alias("quantile"), "value",
@@ -151,15 +151,11 @@ def on_demand_report_job(spark: SparkSession, base_dir: str, as_of: str | dt.dat
         "process_id", "source", "raw_name", "family", "type", "name", "labels", "quantile", "value", *LABEL_COLUMNS
     )
     report.write.mode("overwrite").parquet(f"{out}/report")
-    written = spark.read.parquet(f"{out}/report")
-    registry_blocks = exposition_blocks(_report_as_of(readings, as_of), ["process_id"]).select(
-        "process_id", "family", "block"
+    blocks = standard_exposition_blocks(push).unionByName(
+        exposition_blocks(registry_samples, ["process_id"]).select("process_id", "family", "block")
     )
-    standard_blocks = standard_exposition_blocks(latest_push(read_table(spark, base_dir, "jvm_samples"), as_of))
-    push_requests_from(
-        standard_blocks.unionByName(registry_blocks), labels, gateway, ["process_id"]
-    ).write.mode("overwrite").parquet(f"{out}/requests")
-    return written
+    push_requests_from(blocks, labels, gateway, ["process_id"]).write.mode("overwrite").parquet(f"{out}/requests")
+    return spark.read.parquet(f"{out}/report")
 
 
 def observations_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -221,8 +217,3 @@ def delivery_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     statuses = deliver(requests, transport or FileTransport(f"{out}/outbox"), key=["url"])
     statuses.write.mode("overwrite").parquet(f"{out}/statuses")
     return spark.read.parquet(f"{out}/statuses")
-
-
-def names_of(samples: DataFrame) -> DataFrame:
-    """Add exposition names to rows holding ``raw_name``, ``kind`` and ``sample_index``."""
-    return samples.select("*", *sample_names())

@@ -21,7 +21,6 @@ from telemetron import KEY
 from telemetron.functions.names import APP_PREFIX, executor_id
 from telemetron.functions.ticks import period_micros
 from telemetron.operators.convert import (
-    KIND_ORDER,
     SAMPLE_COLUMNS,
     SLOT_COLUMNS,
     to_samples,
