@@ -216,14 +216,19 @@ def converted_series(readings: DataFrame) -> DataFrame:
     return explode_slots(slotted, keep).select(*keep, "sample_index").distinct()
 
 
-def name_collisions(readings: DataFrame) -> DataFrame:
-    """Families of one process that two or more distinct raw names collapse into."""
-    pairs = (
-        converted_series(readings)
-        .select("process_id", "raw_name", "kind", "sample_index", *sample_names())
-        .select("process_id", "family", "raw_name")
-        .distinct()
-    )
+def name_collisions(readings: DataFrame, prefix: str = APP_PREFIX) -> DataFrame:
+    """Families of one process that two or more distinct raw names collapse into.
+
+    A family depends on the raw name and kind only, so readings are reduced to
+    distinct (process, raw name, kind) that yield any sample before names are
+    derived; nothing is fanned out per quantile.
+    """
+    slots = slot_values()
+    any_sample = F.coalesce(*slots).isNotNull()
+    series = readings.where(any_sample).select("process_id", "raw_name", "kind").distinct()
+    base = sanitize_metric_name("raw_name", prefix)
+    family = F.when(F.col("kind") == "meter", F.concat(base, F.lit("_total"))).otherwise(base)
+    pairs = series.select("process_id", family.alias("family"), "raw_name").distinct()
     counted = pairs.groupBy("process_id", "family").agg(F.count(F.lit(1)).alias("n_raw_names"))
     return (
         pairs.join(counted.where(F.col("n_raw_names") >= 2), ["process_id", "family"])

@@ -25,11 +25,11 @@ def _ordered_text(line: Column, *order: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(entries), lambda e: e["line"]), "")
 
 
-def family_header(family: Column, help_text: Column, mtype: Column) -> Column:
-    """``# HELP`` and ``# TYPE`` lines of a family; help escaped, type lower-case."""
+def family_header(family: Column, help_text: Column, mtype: Column, lower_type: bool = True) -> Column:
+    """``# HELP`` and ``# TYPE`` lines of a family; help escaped, type lower-cased unless told not to."""
     return F.concat(
         F.lit("# HELP "), family, F.lit(" "), escape_help(help_text), F.lit("\n"),
-        F.lit("# TYPE "), family, F.lit(" "), F.lower(mtype), F.lit("\n"),
+        F.lit("# TYPE "), family, F.lit(" "), F.lower(mtype) if lower_type else mtype, F.lit("\n"),
     )
 
 
@@ -129,7 +129,7 @@ def render_standard_blocks(latest: DataFrame) -> DataFrame:
     return latest.groupBy("process_id", "push_seq", "family").agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.concat(
-            family_header(F.col("family"), F.first("help"), F.first("type")),
+            family_header(F.col("family"), F.first("help"), F.first("type"), lower_type=False),
             _ordered_text(standard_sample_line(), F.col("name"),
                           F.col("label_value").isNotNull(), F.col("label_value")),
         ).alias("block"),

@@ -46,8 +46,13 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or fresh_dir(spark, name)
 
 
-def _labels(spark: SparkSession, base_dir: str, readings: DataFrame) -> DataFrame:
-    return process_labels(read_table(spark, base_dir, "processes"), read_table(spark, base_dir, "addresses"), readings)
+def _labels(spark: SparkSession, base_dir: str, readings: DataFrame, out: str | None = None) -> DataFrame:
+    """Labels of every process; staged under ``out`` when given, since jobs use them twice."""
+    labels = process_labels(read_table(spark, base_dir, "processes"), read_table(spark, base_dir, "addresses"), readings)
+    if out is None:
+        return labels
+    labels.write.mode("overwrite").parquet(f"{out}/labels")
+    return spark.read.parquet(f"{out}/labels")
 
 
 def registry_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -60,7 +65,7 @@ def registry_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = _out(spark, out_dir, "registry_report")
     readings = read_readings(spark, table_path(base_dir, "readings"))
-    labels = _labels(spark, base_dir, readings)
+    labels = _labels(spark, base_dir, readings, out)
     report = periodic_report(readings, period)
     samples = attach_labels(report, labels).select(
         "process_id", "tick", "raw_name", "kind", "sample_index", "family", "type", "name", "quantile", "value",
@@ -69,14 +74,14 @@ def registry_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
     samples.write.mode("overwrite").parquet(f"{out}/samples")
     written = spark.read.parquet(f"{out}/samples")
 
+    # One push per process and tick; its body is that report's exposition text.
     blocks = exposition_blocks(written.withColumn("help", F.lit("")), ["process_id", "tick"])
-    blocks.groupBy("process_id", "tick").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("family", "block"))), lambda e: e["block"]), "")
-        .alias("text")
-    ).write.mode("overwrite").parquet(f"{out}/exposition")
     push_requests_from(blocks, labels, gateway, ["process_id", "tick"]).write.mode("overwrite").parquet(
         f"{out}/requests"
     )
+    spark.read.parquet(f"{out}/requests").select("process_id", "tick", F.col("body").alias("text")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/exposition")
     from telemetron.operators.convert import gauge_value
 
     skipped = readings.where((F.col("kind") == "gauge") & gauge_value().isNull()).select(
@@ -134,7 +139,7 @@ def on_demand_report_job(spark: SparkSession, base_dir: str, as_of: str | dt.dat
     """
     out = _out(spark, out_dir, "on_demand_report")
     readings = read_readings(spark, table_path(base_dir, "readings"))
-    labels = _labels(spark, base_dir, readings)
+    labels = _labels(spark, base_dir, readings, out)
     current_report(readings, as_of).write.mode("overwrite").parquet(f"{out}/registry")
     registry_samples = spark.read.parquet(f"{out}/registry")
     push = latest_push(read_table(spark, base_dir, "jvm_samples"), as_of)
@@ -206,7 +211,7 @@ def delivery_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """
     out = _out(spark, out_dir, "delivery")
     readings = read_readings(spark, table_path(base_dir, "readings"))
-    labels = _labels(spark, base_dir, readings)
+    labels = _labels(spark, base_dir, readings, out)
     registry = push_requests_from(render_exposition(readings), labels, gateway, ["process_id"]).select(
         "url", "method", "body"
     )
