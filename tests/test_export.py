@@ -130,3 +130,13 @@ def test_readings_round_trip_json_and_csv(spark, sf_dir):
         assert_same_rows(back, spark_rows(base))
     streamed = read_readings(spark, path, "csv", streaming=True)
     assert streamed.isStreaming and streamed.schema == base.schema
+
+
+def test_file_transport_accepts_uris(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="outbox-")
+    for target in (folder + "/plain", "file:" + folder + "/uri", "file://" + folder + "/uri2"):
+        t = FileTransport(target).open()
+        assert t.send("http://gw/metrics/job/x", "POST", "a 1.0\n") == 200
+    assert sorted(os.listdir(folder)) == ["plain", "uri", "uri2"]
