@@ -13,7 +13,7 @@ from telemetron.functions.names import executor_id as _executor_id
 from telemetron.functions.names import sanitize_metric_name as _sanitize
 from telemetron.functions.names import strip_app_prefix as _strip
 from telemetron.functions.network import is_site_local as _site_local
-from telemetron.operators import convert, export, history, labels, observations, progress, reports
+from telemetron.operators import convert, export, health, history, labels, observations, progress, reports
 from telemetron.plans import jobs, state
 from telemetron.schemas import PROGRESS, READINGS
 from telemetron.session import fresh_dir
@@ -282,6 +282,16 @@ def deliver(spark, base_dir, host: str = GATEWAY, transport=None):
     return _deliver(requests, transport or FileTransport(fresh_dir(spark, "outbox")), key=["url"])
 
 
+# -- health ---------------------------------------------------------------------------------
+
+def gateway_staleness(spark, base_dir):
+    return health.gateway_staleness(_t(spark, base_dir, "jvm_samples"))
+
+
+def progress_falling_behind(spark, base_dir):
+    return health.progress_falling_behind(_t(spark, base_dir, "progress"))
+
+
 # -- jobs ----------------------------------------------------------------------------------
 
 def registry_report_job(spark, base_dir):
