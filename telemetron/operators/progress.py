@@ -123,9 +123,17 @@ def progress_metrics_by_query(progress: DataFrame) -> DataFrame:
     return progress_metrics(progress, KEY + ["query_id"])
 
 
+FOLD_INPUTS = KEY + ["seq", "ts", "num_input_rows", "input_rows_per_second", "processed_rows_per_second",
+                     "duration_ms"]
+
+
 def progress_metrics_dedup(progress: DataFrame) -> DataFrame:
-    """The nine metrics after keeping one copy of each (driver, seq) event."""
-    return progress_metrics(progress.distinct())
+    """The nine metrics after keeping one copy of each (driver, seq) event.
+
+    Copies agree on every column, so a ``distinct`` over just the fold's
+    inputs removes them without shuffling the large source and state JSON.
+    """
+    return progress_metrics(progress.select(*FOLD_INPUTS).distinct())
 
 
 def progress_metrics_by_time(progress: DataFrame) -> DataFrame:
