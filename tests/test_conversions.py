@@ -13,6 +13,7 @@ from telemetron.sources.tables import read_table
 NAN = float("nan")
 
 
+# Readings below are made up for the test.
 def reading(pid, seq, name, kind, gtype=None, gtext=None, count=None, q=(None,) * 6):
     return (pid, seq, None, name, kind, gtype, gtext, count, *q)
 

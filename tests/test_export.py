@@ -17,6 +17,7 @@ from telemetron.sources.tables import read_readings, write_readings
 from tests.conftest import assert_same_rows, spark_rows
 
 
+# Readings, processes and pushes below are made up for the test.
 def reading(pid, seq, name, kind, gtype=None, gtext=None, count=None, q=(None,) * 6):
     return (pid, seq, None, name, kind, gtype, gtext, count, *q)
 

@@ -63,6 +63,7 @@ def test_sanitised_names_are_valid_and_stable(spark, names):
         assert r["nn"] == r["n"]
 
 
+# Addresses made up for the test, one per range edge.
 ADDRESS_CASES = [
     ("10.0.0.1", True), ("10.255.255.255", True), ("172.16.0.1", True), ("172.31.255.1", True),
     ("172.32.0.1", False), ("172.15.0.1", False), ("192.168.1.1", True), ("192.169.1.1", False),
@@ -90,6 +91,7 @@ def test_executor_label_first_gauge_wins(spark):
 
 
 def test_instance_label_and_defaults(spark):
+    # Processes and addresses made up for the test.
     addresses = spark.createDataFrame(
         [("p", 3, "10.0.0.9"), ("p", 1, "127.0.0.1"), ("p", 2, "192.168.0.2"), ("q", 1, "8.8.8.8")],
         "process_id string, ordinal long, address string",

@@ -40,6 +40,7 @@ AFTER_TWO = {"batches_total": 2, "completed_non_empty_jobs": 1, "input_rows_tota
 
 
 def _docs(spark, bodies):
+    """Document rows around made-up bodies; keys and paths are placeholders."""
     rows = [(i + 1, "c", "d", None, None, i + 1, "f", b) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, "doc_id long, cluster_id string, driver string, instance string, "
                                        "job_id string, seq long, path string, body string")
@@ -70,6 +71,7 @@ def test_three_document_forms_and_quarantine(spark):
              '"durationMs": {"getBatch": 1, "latestOffset": 4}, "sources": ['
              '{"numInputRows": 10, "inputRowsPerSecond": 1.5, "processedRowsPerSecond": 2.0}, '
              '{"numInputRows": 5, "inputRowsPerSecond": "NaN", "processedRowsPerSecond": 1.0}]}}')
+    # Junk documents made up for the test: blank, a log line, truncated JSON, another event type.
     junk = ["", "   \n", "26/03/02 15:50:23 WARN ProcessingTimeExecutor: Current batch is falling behind.",
             '{"id": "q1", "batchId": 3, "numIn',
             '{"Event": "org.apache.spark.sql.streaming.StreamingQueryListener$QueryStartedEvent", "id": "q1"}']
