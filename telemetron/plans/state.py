@@ -33,19 +33,18 @@ class StateTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _log_rows(self) -> list:
-        # The log holds one short row per merged batch; it is read whole on purpose.
-        return self.log().collect()
-
     def current_version(self) -> int | None:
-        versions = [r["version"] for r in self._log_rows()]
-        return max(versions) if versions else None
+        return self.log().agg(F.max("version")).first()[0]
 
     def applied(self, batch_id: str) -> bool:
-        return batch_id in self.applied_ids()
+        return self.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def applied_ids(self) -> set[str]:
-        return {r["batch_id"] for r in self._log_rows()}
+    def not_applied(self, batch_ids: list[str]) -> list[str]:
+        """The ids in ``batch_ids`` that are not in the log (the log itself stays in Spark)."""
+        if not batch_ids:
+            return []
+        ids = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id STRING")
+        return sorted(r[0] for r in ids.join(self.log(), "batch_id", "left_anti").collect())
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         v = self.current_version()
@@ -67,8 +66,7 @@ class StateTable:
 
 def _already(table: StateTable, batch_id: str | list[str]) -> bool:
     ids = [batch_id] if isinstance(batch_id, str) else batch_id
-    applied = table.applied_ids()
-    return all(b in applied for b in ids)
+    return not table.not_applied(ids)
 
 
 # -- registry state -----------------------------------------------------------------
@@ -180,8 +178,7 @@ def merge_landing(spark: SparkSession, landing: str, table: StateTable, merge, s
     Spark job however many files landed.  Returns the number of files merged.
     """
     files = spark.read.schema(schema).parquet(landing).inputFiles()
-    applied = table.applied_ids()
-    new = sorted(f for f in files if f not in applied)
+    new = table.not_applied(list(files))
     if not new:
         return 0
     merge(table, spark.read.schema(schema).parquet(*new), new)
