@@ -63,3 +63,40 @@ def progress_falling_behind(progress: DataFrame) -> DataFrame:
         F.max(F.when(behind & (o > 0), i / o)).alias("worst_ratio"),
         F.max(F.when(behind, F.col("seq"))).alias("last_behind_seq"),
     )
+
+
+def counter_resets(readings: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """Per counter or meter series: readings, decreases against the previous arrival, last decrease.
+
+    A decrease is a reading whose count is below the count of the series'
+    previous reading by ``seq`` (copies count once; null counts are skipped).
+    Counters may go down by design, meters only on restart, so decreases
+    separate the two.  "Previous" is found without one window per series: the
+    series is cut into seq chunks, each chunk's last count is carried to the
+    next chunk, and ``lag`` runs inside chunks only.
+    """
+    from pyspark.sql import Window
+
+    from telemetron.operators.history import DEFAULT_CHUNK_ROWS, assign_chunks
+
+    series = F.struct("process_id", "raw_name", "kind").alias("series")
+    rows = (
+        readings.where(F.col("kind").isin("counter", "meter") & F.col("count").isNotNull())
+        .select("process_id", "raw_name", "kind", "seq", "count")
+        .distinct()
+        .select(series, "seq", "count")
+    )
+    rows = assign_chunks(rows, "series", "seq", chunk_rows or DEFAULT_CHUNK_ROWS)
+    lasts = rows.groupBy("series", "chunk").agg(F.max_by("count", "seq").alias("last_count"))
+    before = Window.partitionBy("series").orderBy("chunk")
+    carried = lasts.select("series", "chunk", F.lag("last_count").over(before).alias("carried"))
+    inside = Window.partitionBy("series", "chunk").orderBy("seq")
+    prev = rows.join(carried, ["series", "chunk"]).withColumn(
+        "prev", F.coalesce(F.lag("count").over(inside), F.col("carried"))
+    )
+    down = F.col("count") < F.col("prev")
+    return prev.groupBy("series").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(down).alias("n_decreases"),
+        F.max(F.when(down, F.col("seq"))).alias("last_decrease_seq"),
+    ).select("series.process_id", "series.raw_name", "series.kind", "n_readings", "n_decreases", "last_decrease_seq")

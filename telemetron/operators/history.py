@@ -27,6 +27,32 @@ from telemetron.operators.progress import DURATION_COLUMNS, _DURATION_METRICS, p
 DEFAULT_CHUNK_ROWS = 1 << 16
 
 
+def assign_chunks(df: DataFrame, key: str, order: str = "seq", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``chunk``: consecutive ``order`` ranges of about ``chunk_rows`` rows within each ``key``.
+
+    The width of a key's ranges comes from its row count and ``order`` span,
+    measured by one small aggregate that adaptive execution can broadcast.
+    Chunks are numbered in ``order``, so a window over a key's chunks sees
+    them in sequence while each chunk's rows fit one task.
+    """
+    spans = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
+    )
+    spans = spans.select(
+        key,
+        "_lo",
+        F.greatest(
+            F.lit(1).cast("bigint"),
+            F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(chunk_rows))),
+        ).cast("bigint").alias("_width"),
+    )
+    return (
+        df.join(spans, key)
+        .withColumn("chunk", F.expr(f"({order} - _lo) div _width"))
+        .drop("_lo", "_width")
+    )
+
+
 def progress_history(progress: DataFrame, keys: list[str] | None = None,
                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One row per event with the nine metrics over its key's events up to and including it.
@@ -38,21 +64,8 @@ def progress_history(progress: DataFrame, keys: list[str] | None = None,
     gk = F.struct(*keys).alias("gk")
     ev = progress_events(progress).select(gk, "*")
 
-    # 1. Chunk width per key: about chunk_rows events per seq range.
-    spans = ev.groupBy("gk").agg(
-        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    )
-    spans = spans.select(
-        "gk",
-        "lo",
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            F.ceil((F.col("hi") - F.col("lo") + 1) / F.ceil(F.col("n") / F.lit(chunk_rows))),
-        ).cast("bigint").alias("width"),
-    )
-    ev = ev.join(spans, "gk").withColumn(
-        "chunk", F.floor((F.col("seq") - F.col("lo")) / F.col("width")).cast("bigint")
-    )
+    # 1. Cut each key's events into seq ranges of about chunk_rows events.
+    ev = assign_chunks(ev, "gk", "seq", chunk_rows)
 
     # 2. Chunk summaries, then prefixes over the chunks before each chunk.
     latest = [

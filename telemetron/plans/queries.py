@@ -292,6 +292,10 @@ def progress_falling_behind(spark, base_dir):
     return health.progress_falling_behind(_t(spark, base_dir, "progress"))
 
 
+def counter_resets(spark, base_dir):
+    return health.counter_resets(_t(spark, base_dir, "readings"))
+
+
 # -- jobs ----------------------------------------------------------------------------------
 
 def registry_report_job(spark, base_dir):

@@ -51,3 +51,14 @@ def test_summaries_have_ordered_quantiles(spark, sf_dir):
     for a, b in zip(cols, cols[1:]):
         cond = cond | (F.col(a) > F.col(b))
     assert q.where(cond | F.col("count").isNull()).count() == 0
+
+
+def test_counter_resets_chunks_agree_with_one_window(spark, sf_dir):
+    from telemetron.operators.health import counter_resets
+    from tests.conftest import duck
+    from telemetron.sqlfiles import load_sql
+
+    readings = read_table(spark, sf_dir, "readings")
+    want = duck(sf_dir, load_sql("telemetron.operators", "counter_resets"))
+    for chunk_rows in (1, 3, 1000):
+        assert_same_rows(counter_resets(readings, chunk_rows), want)
