@@ -1,4 +1,4 @@
-"""Index of the reference SQL files kept beside the operators they state."""
+"""Index of the oracle SQL files kept beside the operators whose results they state."""
 
 from __future__ import annotations
 

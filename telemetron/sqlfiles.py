@@ -1,4 +1,4 @@
-"""Reference SQL that states what some queries return, kept beside their code.
+"""Oracle SQL that states what some queries return, kept beside their code.
 
 Each ``<query>.sql`` file is portable SQL over the telemetry tables registered
 as views under their own names.  The test suite runs it in DuckDB and compares

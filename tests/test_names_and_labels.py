@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from telemetron.functions import executor_id, is_site_local, sanitize_metric_name, strip_app_prefix
 from telemetron.operators import labels
 
-# (raw_name, sanitised, executor); the first rows are the exporter's own test names.
+# (raw_name, sanitised, executor): YARN-style, plain, mixed-case and odd names.
 NAME_CASES = [
     ("application_1495474513333_0001.2.jvm.heap.committed", "jvm_heap_committed", "2"),
     ("anyother.nuts.eaten", "anyother_nuts_eaten", None),
     ("anyOther.Nuts.Eaten", "anyother_nuts_eaten", None),
     ("application_1495474513333_0001.5.jvm.heap.committed", "jvm_heap_committed", "5"),
-    ("testTimerForPrometheusMetricsSink.timer", "testtimerforprometheusmetricssink_timer", None),
+    ("testTimerForMetricsSink.timer", "testtimerformetricssink_timer", None),
     ("application_1_1.driver.BlockManager.memory.memUsed_MB", "blockmanager_memory_memused_mb", "driver"),
     ("app-20240101-0001.3.jvm.PS-MarkSweep.count", "app_20240101_0001_3_jvm_ps_marksweep_count", None),
     ("Application_1.2.x", "application_1_2_x", None),

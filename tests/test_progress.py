@@ -1,4 +1,4 @@
-"""Progress roll-ups against their reference SQL and the reference's sample event."""
+"""Progress roll-ups against their oracle SQL and a documented sample progress report."""
 
 from __future__ import annotations
 
