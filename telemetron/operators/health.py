@@ -100,3 +100,37 @@ def counter_resets(readings: DataFrame, chunk_rows: int | None = None) -> DataFr
         F.count_if(down).alias("n_decreases"),
         F.max(F.when(down, F.col("seq"))).alias("last_decrease_seq"),
     ).select("series.process_id", "series.raw_name", "series.kind", "n_readings", "n_decreases", "last_decrease_seq")
+
+
+APP_PROCESS = r"^(.+)\.(driver|[0-9]+)$"
+"""A process id ``<application id>.<executor>`` where the executor is ``driver`` or a number."""
+
+
+def application_id(process_id):
+    """The application part of a process id; ids without an executor suffix are their own application."""
+    app = F.regexp_extract(process_id, APP_PROCESS, 1)
+    return F.when(app != "", app).otherwise(process_id)
+
+
+def executor_churn(processes: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per application: how many processes, executors and drivers it ran, when they started, and
+    the span of their readings, with the processes that never reported.
+
+    Readings reduce to one row per process (a hash aggregate) before the
+    join, so a process with many readings costs one row.
+    """
+    seen = readings.groupBy("process_id").agg(
+        F.min("ts").alias("first_reading_at"), F.max("ts").alias("last_reading_at")
+    )
+    suffix = F.regexp_extract("process_id", APP_PROCESS, 2)
+    per_process = processes.select("process_id", "started_at").join(seen, "process_id", "left")
+    return per_process.groupBy(application_id(F.col("process_id")).alias("app_id")).agg(
+        F.count(F.lit(1)).alias("processes"),
+        F.count_if(suffix.rlike("^[0-9]+$")).alias("executors"),
+        F.count_if(suffix == "driver").alias("drivers"),
+        F.min("started_at").alias("first_started_at"),
+        F.max("started_at").alias("last_started_at"),
+        F.min("first_reading_at").alias("first_reading_at"),
+        F.max("last_reading_at").alias("last_reading_at"),
+        F.count_if(F.col("first_reading_at").isNull()).alias("silent_processes"),
+    )

@@ -296,6 +296,10 @@ def counter_resets(spark, base_dir):
     return health.counter_resets(_t(spark, base_dir, "readings"))
 
 
+def executor_churn(spark, base_dir):
+    return health.executor_churn(_t(spark, base_dir, "processes"), _t(spark, base_dir, "readings"))
+
+
 # -- jobs ----------------------------------------------------------------------------------
 
 def registry_report_job(spark, base_dir):
