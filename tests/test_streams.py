@@ -153,3 +153,24 @@ def test_periodic_report_close_after_idle_restart(spark, sf_dir):
     idle = jobs.periodic_report_stream(stream_of(spark, days, "readings"), out)
     jobs.close_periodic_report(idle, batch, out)
     assert_same_rows(jobs.finish_periodic_report(spark, out), spark_rows(reports.periodic_report(batch)))
+
+
+def test_gauge_over_35_seconds_gives_three_finished_ticks(spark):
+    """One gauge read every second for 35 s (made up for the test): three 10-second ticks finish."""
+    import datetime as dt
+
+    from telemetron.schemas import READINGS
+
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    rows = [("p", i, t0 + dt.timedelta(seconds=i), "application_1_1.5.g", "gauge", "number", str(i), None,
+             *([None] * 6)) for i in range(36)]
+    folder = fresh_dir(spark, "gauge35")
+    spark.createDataFrame(rows, READINGS).coalesce(1).write.parquet(folder)
+    out = fresh_dir(spark, "gauge35-out")
+    query = jobs.periodic_report_stream(stream_of(spark, folder, "readings"), out, delay="0 seconds")
+    streamed = spark.read.parquet(f"{out}/report")
+    assert sorted((r["tick"].second, r["value"]) for r in streamed.collect()) == [(0, 9.0), (10, 19.0), (20, 29.0)]
+    jobs.close_periodic_report(query, spark.createDataFrame(rows, READINGS), out)
+    final = jobs.finish_periodic_report(spark, out)
+    assert sorted((r["tick"].second, r["value"]) for r in final.collect()) == [
+        (0, 9.0), (10, 19.0), (20, 29.0), (30, 35.0)]
