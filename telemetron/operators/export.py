@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetron import KEY
-from telemetron.functions.exposition import escape_help, escape_label_value, format_sample_value
+from telemetron.functions.exposition import escape_help, escape_label_value, format_sample_value, url_path_value
 from telemetron.operators.labels import LABEL_ORDER, UNDEFINED, grouping_key_path
 from telemetron.operators.progress import progress_metrics, progress_samples
 from telemetron.operators.reports import current_report, kind_rank, latest_push
@@ -178,8 +178,6 @@ def progress_requests_from(blocks: DataFrame, host: str, keys: list[str] | None
 
 
 def _encoded(c: str) -> Column:
-    from telemetron.functions.exposition import url_path_value
-
     return url_path_value(F.col(c))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron import KEY
-from telemetron.operators.convert import QUANTILE_COLUMNS, TIMER_FACTOR
+from telemetron.operators.convert import QUANTILE_COLUMNS, TIMER_FACTOR, gauge_value, to_samples
 from telemetron.operators.export import (
     exposition_blocks,
     merge_pushes,
@@ -82,8 +82,6 @@ def registry_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
     spark.read.parquet(f"{out}/requests").select("process_id", "tick", F.col("body").alias("text")).write.mode(
         "overwrite"
     ).parquet(f"{out}/exposition")
-    from telemetron.operators.convert import gauge_value
-
     skipped = readings.where((F.col("kind") == "gauge") & gauge_value().isNull()).select(
         "process_id", "seq", "raw_name", "gauge_type", "gauge_text", F.lit("skipped").alias("status")
     ).distinct()
@@ -179,8 +177,6 @@ def observations_report_job(spark: SparkSession, base_dir: str, out_dir: str | N
         *[(F.col(c) * factor).alias(f"v{i}") for i, c in enumerate(QUANTILE_COLUMNS)],
         F.col("count").cast("double").alias("v6"),
     )
-    from telemetron.operators.convert import to_samples
-
     keep = ["process_id", "raw_name", "kind"]
     samples = to_samples(counts.unionByName(summaries), keep)
     labelled = attach_labels(samples, _labels(spark, base_dir, readings)).select(

@@ -17,6 +17,8 @@ from telemetron.operators import convert, export, health, history, labels, obser
 from telemetron.plans import jobs, state
 from telemetron.schemas import PROGRESS, READINGS
 from telemetron.session import fresh_dir
+from telemetron.sinks.delivery import FileTransport
+from telemetron.sinks.delivery import deliver as send_requests
 from telemetron.sources import progress_docs as docs
 from telemetron.sources.tables import read_readings, read_table, table_path
 
@@ -275,11 +277,8 @@ def render_standard_exposition(spark, base_dir):
 
 def deliver(spark, base_dir, host: str = GATEWAY, transport=None):
     """Current registry push requests sent from the executors; one status row each."""
-    from telemetron.sinks.delivery import FileTransport
-    from telemetron.sinks.delivery import deliver as _deliver
-
     requests = push_requests(spark, base_dir, host)
-    return _deliver(requests, transport or FileTransport(fresh_dir(spark, "outbox")), key=["url"])
+    return send_requests(requests, transport or FileTransport(fresh_dir(spark, "outbox")), key=["url"])
 
 
 # -- health ---------------------------------------------------------------------------------

@@ -21,6 +21,7 @@ from telemetron import KEY
 from telemetron.functions.names import APP_PREFIX, executor_id
 from telemetron.functions.ticks import period_micros
 from telemetron.operators.convert import (
+    QUANTILE_COLUMNS,
     SAMPLE_COLUMNS,
     SLOT_COLUMNS,
     to_samples,
@@ -204,8 +205,6 @@ def finish_accumulate_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def snapshot_quantiles_stream(observations: DataFrame, out_dir: str, accuracy: int = 10_000):
     """Quantile sketches and exact counts per histogram and timer, kept in the state store."""
-    from telemetron.operators.convert import QUANTILE_COLUMNS
-
     agg = _unique_observations(observations, ["histogram", "timer"]).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("count"),
         F.percentile_approx(F.col("value").cast("double"), [m / 1000 for m in QUANTILE_MILLIS], accuracy).alias("q"),
