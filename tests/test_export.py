@@ -141,3 +141,44 @@ def test_file_transport_accepts_uris(spark):
         t = FileTransport(target).open()
         assert t.send("http://gw/metrics/job/x", "POST", "a 1.0\n") == 200
     assert sorted(os.listdir(folder)) == ["plain", "uri", "uri2"]
+
+
+class RecordingConnection:
+    """An in-memory stand-in for an HTTP connection, made up for the test."""
+
+    opened = 0
+
+    def __init__(self, scheme, netloc, timeout):
+        RecordingConnection.opened += 1
+        self.netloc = netloc
+        self.sent = []
+        self.status = 200
+
+    def request(self, method, target, body=None, headers=None):
+        self.sent.append((method, target, body))
+
+    def getresponse(self):
+        conn = self
+
+        class Response:
+            status = conn.status
+
+            def read(self):
+                return b""
+
+        return Response()
+
+    def close(self):
+        pass
+
+
+def test_http_transport_reuses_one_connection_per_host():
+    from telemetron.sinks.delivery import HttpTransport
+
+    RecordingConnection.opened = 0
+    t = HttpTransport(connection_factory=RecordingConnection).open()
+    for i in range(5):
+        assert t.send(f"http://gw.invalid:9091/metrics/job/j/driver/d{i}", "POST", "x 1.0\n") == 200
+    assert t.send("http://other.invalid/metrics/job/j", "POST", "") == 200
+    t.close()
+    assert RecordingConnection.opened == 2
