@@ -57,6 +57,45 @@ def exposition_blocks(samples: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def exposition_texts(samples: DataFrame, by: list[str]) -> DataFrame:
+    """One exposition text per ``by`` group (a whole report): ``by``, ``text``, ``n_families``.
+
+    Same content as joining :func:`exposition_blocks` in family order, built
+    with a single aggregation: the family header rides on the family's first
+    sample line, and the lines are ordered by family, then sample index.
+    """
+    family = Window.partitionBy(*by, "family")
+    order = F.struct(kind_rank().alias("k"), F.col("raw_name").alias("r"))
+    kept = (
+        samples.withColumn("_order", order)
+        .withColumn("_first", F.min("_order").over(family))
+        .where(F.col("_order") == F.col("_first"))
+        .withColumn("_head", F.col("sample_index") == F.min("sample_index").over(family))
+    )
+    line = F.concat(
+        F.when(F.col("_head"), family_header(F.col("family"), F.col("help"), F.col("type"))).otherwise(F.lit("")),
+        registry_sample_line(),
+    )
+    return kept.groupBy(*by).agg(
+        _ordered_text(line, F.col("family"), F.col("sample_index")).alias("text"),
+        F.count_if("_head").alias("n_families"),
+    )
+
+
+def requests_from_texts(texts: DataFrame, labels: DataFrame, host: str, by: list[str]) -> DataFrame:
+    """One POST per ``by`` group from its exposition text and its process's labels."""
+    keyed = texts.join(labels, "process_id", "left").select(
+        *by,
+        F.coalesce("driver", F.lit(UNDEFINED)).alias("driver"),
+        F.coalesce("cluster_id", F.lit(UNDEFINED)).alias("cluster_id"),
+        *[c for c in ("instance", "job_id", "executor") if c in labels.columns],
+        F.col("text").alias("body"),
+        "n_families",
+    )
+    keyed = grouping_key_path(keyed)
+    return keyed.select(*by, push_url(host).alias("url"), F.lit("POST").alias("method"), "body", "n_families")
+
+
 def render_exposition(readings: DataFrame) -> DataFrame:
     """Each process's current registry report as exposition text, one block per family."""
     return exposition_blocks(current_report(readings), ["process_id"]).select("process_id", "family", "block")
@@ -87,8 +126,8 @@ def push_requests_from(blocks: DataFrame, labels: DataFrame, host: str, by: list
 
 def push_requests(readings: DataFrame, labels: DataFrame, host: str) -> DataFrame:
     """One gateway push request per process for its current registry report."""
-    blocks = render_exposition(readings)
-    return push_requests_from(blocks, labels, host, ["process_id"])
+    texts = exposition_texts(current_report(readings), ["process_id"])
+    return requests_from_texts(texts, labels, host, ["process_id"])
 
 
 def merge_pushes(jvm_samples: DataFrame, columns: list[str] | None = None) -> DataFrame:

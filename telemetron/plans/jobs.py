@@ -16,11 +16,12 @@ from telemetron import KEY
 from telemetron.operators.convert import QUANTILE_COLUMNS, TIMER_FACTOR, gauge_value, to_samples
 from telemetron.operators.export import (
     exposition_blocks,
+    exposition_texts,
     merge_pushes,
     progress_blocks,
     progress_requests_from,
     push_requests_from,
-    render_exposition,
+    requests_from_texts,
     standard_exposition_blocks,
 )
 from telemetron.operators.labels import attach_labels, process_labels
@@ -75,8 +76,8 @@ def registry_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
     written = spark.read.parquet(f"{out}/samples")
 
     # One push per process and tick; its body is that report's exposition text.
-    blocks = exposition_blocks(written.withColumn("help", F.lit("")), ["process_id", "tick"])
-    push_requests_from(blocks, labels, gateway, ["process_id", "tick"]).write.mode("overwrite").parquet(
+    texts = exposition_texts(written.withColumn("help", F.lit("")), ["process_id", "tick"])
+    requests_from_texts(texts, labels, gateway, ["process_id", "tick"]).write.mode("overwrite").parquet(
         f"{out}/requests"
     )
     spark.read.parquet(f"{out}/requests").select("process_id", "tick", F.col("body").alias("text")).write.mode(
@@ -208,9 +209,9 @@ def delivery_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     out = _out(spark, out_dir, "delivery")
     readings = read_readings(spark, table_path(base_dir, "readings"))
     labels = _labels(spark, base_dir, readings, out)
-    registry = push_requests_from(render_exposition(readings), labels, gateway, ["process_id"]).select(
-        "url", "method", "body"
-    )
+    registry = requests_from_texts(
+        exposition_texts(current_report(readings), ["process_id"]), labels, gateway, ["process_id"]
+    ).select("url", "method", "body")
     progress = progress_requests_from(
         progress_blocks(progress_samples(progress_metrics(read_table(spark, base_dir, "progress")))), gateway
     ).select("url", "method", "body")

@@ -13,7 +13,7 @@ from telemetron.plans import queries as Q
 from telemetron.schemas import JVM_SAMPLES, READINGS
 from telemetron.session import fresh_dir
 from telemetron.sinks.delivery import FileTransport, deliver
-from telemetron.sources.tables import read_readings, write_readings
+from telemetron.sources.tables import read_readings, read_table, write_readings
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -182,3 +182,18 @@ def test_http_transport_reuses_one_connection_per_host():
     assert t.send("http://other.invalid/metrics/job/j", "POST", "") == 200
     t.close()
     assert RecordingConnection.opened == 2
+
+
+def test_report_text_equals_blocks_in_family_order(spark, sf_dir):
+    from telemetron.operators.reports import current_report
+
+    readings = read_table(spark, sf_dir, "readings")
+    texts = {r["process_id"]: (r["text"], r["n_families"]) for r in
+             export.exposition_texts(current_report(readings), ["process_id"]).collect()}
+    blocks = {}
+    for r in export.render_exposition(readings).collect():
+        blocks.setdefault(r["process_id"], []).append((r["family"], r["block"]))
+    assert texts.keys() == blocks.keys()
+    for pid, parts in blocks.items():
+        parts.sort()
+        assert texts[pid] == ("".join(b for _, b in parts), len(parts))
