@@ -174,3 +174,25 @@ def test_gauge_over_35_seconds_gives_three_finished_ticks(spark):
     final = jobs.finish_periodic_report(spark, out)
     assert sorted((r["tick"].second, r["value"]) for r in final.collect()) == [
         (0, 9.0), (10, 19.0), (20, 29.0), (30, 35.0)]
+
+
+class FailingForOneDriver(FileTransport):
+    """Refuses pushes of one driver; made up for the test."""
+
+    def send(self, url, method, body):
+        if "/driver/orders-enrichment/" in url:
+            raise ConnectionError("gateway unreachable")
+        return super().send(url, method, body)
+
+
+def test_failed_push_does_not_stop_the_stream(spark, sf_dir, splits):
+    out = fresh_dir(spark, "pe-flaky")
+    run_with_restart(spark, splits["progress"], "progress", out,
+                     lambda s, o: jobs.progress_exposition_stream(s, o, "gw.invalid:9091",
+                                                                  FailingForOneDriver(f"{o}/outbox")))
+    assert_same_rows(jobs.finish_progress_exposition(spark, out),
+                     spark_rows(export.progress_exposition(read_table(spark, sf_dir, "progress"))))
+    statuses = spark.read.parquet(f"{out}/deliveries")
+    failed = statuses.where(~F.col("ok"))
+    assert failed.count() > 0 and statuses.where(F.col("ok")).count() > 0
+    assert failed.where(~F.col("url").contains("/driver/orders-enrichment/")).count() == 0
