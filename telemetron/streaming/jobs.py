@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from telemetron import KEY
 from telemetron.functions.names import APP_PREFIX, executor_id
@@ -27,7 +28,7 @@ from telemetron.operators.convert import (
     to_samples,
     with_slots,
 )
-from telemetron.operators.export import progress_blocks, progress_requests_from
+from telemetron.operators.export import exposition_texts, progress_blocks, progress_requests_from, requests_from_texts
 from telemetron.operators.observations import GROUP, QUANTILE_MILLIS
 from telemetron.operators.progress import fold_aggregates, progress_events, progress_samples
 from telemetron.operators.reports import REPORT_COLUMNS, periodic_report
@@ -121,14 +122,7 @@ def periodic_report_stream(readings: DataFrame, out_dir: str, period: str = "10
     State holds the open ticks only: the latest slot values per process,
     metric and tick, aggregated as readings arrive.
     """
-    seconds = period_micros(period) / 1_000_000
-    keep = ["process_id", "raw_name", "kind"]
-    slotted = with_slots(readings.withWatermark("ts", delay), keep + ["ts", "seq"])
-    latest = slotted.groupBy(F.window("ts", f"{seconds} seconds").alias("w"), *keep).agg(
-        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in SLOT_COLUMNS]
-    )
-    ticked = latest.select(F.col("w.start").alias("tick"), *keep, "seq", *SLOT_COLUMNS)
-    report = to_samples(ticked, ["process_id", "tick", "raw_name", "kind"]).select(*REPORT_COLUMNS)
+    report = _report_stream(readings, period, delay)
     return run_until_caught_up(_writer(report, out_dir, "append").format("parquet").option("path", f"{out_dir}/report"))
 
 
@@ -164,6 +158,72 @@ def finish_periodic_report(spark: SparkSession, out_dir: str) -> DataFrame:
     return streamed.unionByName(closing).select(*REPORT_COLUMNS)
 
 
+def _report_stream(readings: DataFrame, period: str, delay: str) -> DataFrame:
+    seconds = period_micros(period) / 1_000_000
+    keep = ["process_id", "raw_name", "kind"]
+    slotted = with_slots(readings.withWatermark("ts", delay), keep + ["ts", "seq"])
+    latest = slotted.groupBy(F.window("ts", f"{seconds} seconds").alias("w"), *keep).agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in SLOT_COLUMNS]
+    )
+    ticked = latest.select(F.col("w.start").alias("tick"), *keep, "seq", *SLOT_COLUMNS)
+    return to_samples(ticked, ["process_id", "tick", "raw_name", "kind"]).select(*REPORT_COLUMNS)
+
+
+def _push_reports(report: DataFrame, labels: DataFrame, host: str, transport, out_dir: str, part: str) -> None:
+    """Push requests (one per process and tick) for finished reports, delivered in tick order."""
+    texts = exposition_texts(report.withColumn("help", F.lit("")), ["process_id", "tick"])
+    requests = requests_from_texts(texts, labels, host, ["process_id", "tick"]).persist()
+    try:
+        requests.write.mode("overwrite").parquet(f"{out_dir}/requests/{part}")
+        deliver(requests, transport, key=["process_id"], order=["tick"]).write.mode("overwrite").parquet(
+            f"{out_dir}/deliveries/{part}"
+        )
+    finally:
+        requests.unpersist()
+
+
+def registry_push_stream(readings: DataFrame, labels: DataFrame, out_dir: str, host: str, transport,
+                         period: str = "10 seconds", delay: str = "2 hours"):
+    """Push every finished periodic report of every process as readings stream in.
+
+    Ticks finish when the watermark passes them; each micro-batch turns its
+    finished reports into labelled push requests (one per process and tick),
+    writes them and delivers them, a process's ticks in order.  ``labels`` is a
+    static table (one row per process).  A failed push is recorded and the
+    stream goes on.
+    """
+    report = _report_stream(readings, period, delay)
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        _push_reports(batch, labels, host, transport, out_dir, f"epoch={epoch_id}")
+
+    return run_until_caught_up(_writer(report, out_dir, "append").foreachBatch(run))
+
+
+def close_registry_push(query, readings: DataFrame, labels: DataFrame, out_dir: str, host: str, transport,
+                        period: str = "10 seconds") -> None:
+    """At the end of a bounded input, push the reports of ticks still open behind the watermark."""
+    progress = (query.lastProgress if query is not None else None) or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    step = period_micros(period)
+    df = readings
+    if mark:
+        wm = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+        cutoff_us = int(wm.timestamp() * 1_000_000) - step
+        df = readings.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
+    spark = readings.sparkSession
+    try:  # a stream that pushed nothing yet leaves no requests folder
+        pushed = spark.read.parquet(f"{out_dir}/requests").select("process_id", "tick").distinct()
+        report = periodic_report(df, period).join(pushed, ["process_id", "tick"], "left_anti")
+    except AnalysisException:
+        report = periodic_report(df, period)
+    _push_reports(report, labels, host, transport, out_dir, "epoch=closing")
+
+
+def finish_registry_push(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/requests").drop("epoch")
+
+
 def executor_labels_stream(readings: DataFrame, out_dir: str, prefix: str = APP_PREFIX):
     """First-wins executor labels as gauges register; a lower seq arriving later still wins."""
     labels = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemetron.operators.labels import process_labels
 from telemetron.session import fresh_dir
 from telemetron.sinks.delivery import FileTransport
 from telemetron.sources.tables import read_table
@@ -85,3 +86,18 @@ def merge_pushes_stream(spark, base_dir, out_dir: str | None = None, max_files:
     out = out_dir or fresh_dir(spark, "merge_pushes_stream")
     jobs.merge_pushes_stream(_stream(spark, base_dir, "jvm_samples", max_files), out)
     return jobs.finish_merge_pushes(spark, out)
+
+
+def registry_push_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None,
+                         host: str = GATEWAY, transport=None, period: str = "10 seconds", delay: str = "2 hours"):
+    """Push every finished periodic report as readings stream in; returns the pushed requests."""
+    out = out_dir or fresh_dir(spark, "registry_push_stream")
+    batch = read_table(spark, base_dir, "readings")
+    labels = process_labels(read_table(spark, base_dir, "processes"), read_table(spark, base_dir, "addresses"), batch)
+    labels.write.mode("overwrite").parquet(f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    transport = transport or FileTransport(f"{out}/outbox")
+    query = jobs.registry_push_stream(_stream(spark, base_dir, "readings", max_files), labels, out, host, transport,
+                                      period, delay)
+    jobs.close_registry_push(query, batch, labels, out, host, transport, period)
+    return jobs.finish_registry_push(spark, out)

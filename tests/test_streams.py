@@ -196,3 +196,24 @@ def test_failed_push_does_not_stop_the_stream(spark, sf_dir, splits):
     failed = statuses.where(~F.col("ok"))
     assert failed.count() > 0 and statuses.where(F.col("ok")).count() > 0
     assert failed.where(~F.col("url").contains("/driver/orders-enrichment/")).count() == 0
+
+
+def test_registry_push_stream_equals_batch_job(spark, sf_dir):
+    from telemetron.operators.labels import process_labels
+    from telemetron.plans import jobs as batch_jobs
+
+    batch = read_table(spark, sf_dir, "readings")
+    labels = process_labels(read_table(spark, sf_dir, "processes"), read_table(spark, sf_dir, "addresses"), batch)
+    days = fresh_dir(spark, "readings-days-push")
+    batch.withColumn("day", F.date_format("ts", "yyyyMMdd")).repartition("day").write.partitionBy("day").parquet(days)
+    out = fresh_dir(spark, "push-stream")
+    transport = FileTransport(f"{out}/outbox")
+    query = jobs.registry_push_stream(stream_of(spark, days, "readings"), labels, out, "gw.invalid:9091", transport)
+    jobs.close_registry_push(query, batch, labels, out, "gw.invalid:9091", transport)
+    got = jobs.finish_registry_push(spark, out)
+    job_out = fresh_dir(spark, "push-batch")
+    batch_jobs.registry_report_job(spark, sf_dir, job_out, gateway="gw.invalid:9091")
+    want = spark.read.parquet(f"{job_out}/requests")
+    assert_same_rows(got, spark_rows(want))
+    statuses = spark.read.parquet(f"{out}/deliveries")
+    assert statuses.count() == got.count() and statuses.where(~F.col("ok")).count() == 0
