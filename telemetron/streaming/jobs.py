@@ -126,30 +126,32 @@ def periodic_report_stream(readings: DataFrame, out_dir: str, period: str = "10
     return run_until_caught_up(_writer(report, out_dir, "append").format("parquet").option("path", f"{out_dir}/report"))
 
 
-def close_periodic_report(query, readings: DataFrame, out_dir: str, period: str = "10 seconds") -> None:
-    """At the end of a bounded input, write the ticks still open behind the watermark.
+def open_readings(query, readings: DataFrame, period: str) -> DataFrame:
+    """Rows of ``readings`` in ticks the stream may not have finished: those ending after its last watermark.
 
-    ``readings`` is the same input read as a batch.  Groups the stream has
-    already written are skipped, so every tick is written once; the stream's
-    last watermark, when known, limits the batch to the open ticks.
+    Without a known watermark (no progress yet in this run) every row counts as open.
     """
     progress = (query.lastProgress if query is not None else None) or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return readings
     step = period_micros(period)
-    df = readings
-    if mark:
-        wm = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-        cutoff_us = int(wm.timestamp() * 1_000_000) - step
-        df = readings.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
-    group = ["process_id", "tick", "raw_name", "kind"]
-    written = spark_of(readings).read.parquet(f"{out_dir}/report").select(*group).distinct()
-    periodic_report(df, period).join(written, group, "left_anti").write.mode("overwrite").parquet(
-        f"{out_dir}/closing"
-    )
+    wm = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    cutoff_us = int(wm.timestamp() * 1_000_000) - step
+    return readings.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
+
 
+def close_periodic_report(query, readings: DataFrame, out_dir: str, period: str = "10 seconds") -> None:
+    """At the end of a bounded input, write the ticks still open behind the watermark.
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    ``readings`` is the same input read as a batch.  Groups the stream has
+    already written are skipped, so every tick is written once.
+    """
+    group = ["process_id", "tick", "raw_name", "kind"]
+    written = readings.sparkSession.read.parquet(f"{out_dir}/report").select(*group).distinct()
+    periodic_report(open_readings(query, readings, period), period).join(written, group, "left_anti").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/closing")
 
 
 def finish_periodic_report(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -203,20 +205,12 @@ def registry_push_stream(readings: DataFrame, labels: DataFrame, out_dir: str, h
 def close_registry_push(query, readings: DataFrame, labels: DataFrame, out_dir: str, host: str, transport,
                         period: str = "10 seconds") -> None:
     """At the end of a bounded input, push the reports of ticks still open behind the watermark."""
-    progress = (query.lastProgress if query is not None else None) or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    step = period_micros(period)
-    df = readings
-    if mark:
-        wm = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-        cutoff_us = int(wm.timestamp() * 1_000_000) - step
-        df = readings.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
-    spark = readings.sparkSession
+    report = periodic_report(open_readings(query, readings, period), period)
     try:  # a stream that pushed nothing yet leaves no requests folder
-        pushed = spark.read.parquet(f"{out_dir}/requests").select("process_id", "tick").distinct()
-        report = periodic_report(df, period).join(pushed, ["process_id", "tick"], "left_anti")
+        pushed = readings.sparkSession.read.parquet(f"{out_dir}/requests").select("process_id", "tick").distinct()
+        report = report.join(pushed, ["process_id", "tick"], "left_anti")
     except AnalysisException:
-        report = periodic_report(df, period)
+        pass
     _push_reports(report, labels, host, transport, out_dir, "epoch=closing")
 
 
