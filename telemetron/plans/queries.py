@@ -40,89 +40,89 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 # -- conversions ---------------------------------------------------------------------
 
-def gauge_samples(spark, base_dir):
+def gauge_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.gauge_samples(_t(spark, base_dir, "readings"))
 
 
-def counter_samples(spark, base_dir):
+def counter_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.counter_samples(_t(spark, base_dir, "readings"))
 
 
-def meter_samples(spark, base_dir):
+def meter_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.meter_samples(_t(spark, base_dir, "readings"))
 
 
-def summary_samples(spark, base_dir, factor: float = 1.0):
+def summary_samples(spark: SparkSession, base_dir: str, factor: float = 1.0) -> DataFrame:
     return convert.summary_samples(_t(spark, base_dir, "readings"), factor)
 
 
-def histogram_samples(spark, base_dir):
+def histogram_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.histogram_samples(_t(spark, base_dir, "readings"))
 
 
-def timer_samples(spark, base_dir):
+def timer_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.timer_samples(_t(spark, base_dir, "readings"))
 
 
-def collect_samples(spark, base_dir):
+def collect_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.collect_samples(_t(spark, base_dir, "readings"))
 
 
-def metric_families(spark, base_dir):
+def metric_families(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.metric_families(_t(spark, base_dir, "readings"))
 
 
-def name_collisions(spark, base_dir):
+def name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.name_collisions(_t(spark, base_dir, "readings"))
 
 
-def readings_quarantine(spark, base_dir):
+def readings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert.readings_quarantine(_t(spark, base_dir, "readings"))
 
 
 # -- names and labels ----------------------------------------------------------------
 
-def _names(spark, base_dir) -> DataFrame:
+def _names(spark: SparkSession, base_dir: str) -> DataFrame:
     return _t(spark, base_dir, "readings").select("raw_name").distinct()
 
 
-def strip_app_prefix(spark, base_dir):
+def strip_app_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
     return _names(spark, base_dir).select("raw_name", _strip("raw_name").alias("stripped"))
 
 
-def sanitize_metric_name(spark, base_dir):
+def sanitize_metric_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return _names(spark, base_dir).select("raw_name", _sanitize("raw_name").alias("name"))
 
 
-def executor_id(spark, base_dir):
+def executor_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return _names(spark, base_dir).select("raw_name", _executor_id("raw_name").alias("executor"))
 
 
-def is_site_local(spark, base_dir):
+def is_site_local(spark: SparkSession, base_dir: str) -> DataFrame:
     return _t(spark, base_dir, "addresses").select("address").distinct().select(
         "address", _site_local("address").alias("site_local")
     )
 
 
-def grouping_labels(spark, base_dir):
+def grouping_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.grouping_labels(_t(spark, base_dir, "processes"))
 
 
-def executor_labels(spark, base_dir):
+def executor_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.executor_labels(_t(spark, base_dir, "readings"))
 
 
-def instance_labels(spark, base_dir):
+def instance_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.instance_labels(_t(spark, base_dir, "addresses"))
 
 
-def _process_labels(spark, base_dir) -> DataFrame:
+def _process_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.process_labels(
         _t(spark, base_dir, "processes"), _t(spark, base_dir, "addresses"), _t(spark, base_dir, "readings")
     )
 
 
-def attach_labels(spark, base_dir):
+def attach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     samples = convert.collect_samples(_t(spark, base_dir, "readings"))
     return labels.attach_labels(samples, _process_labels(spark, base_dir)).select(
         "process_id", "seq", "sample_index", "name", "quantile", "value",
@@ -130,7 +130,7 @@ def attach_labels(spark, base_dir):
     )
 
 
-def attach_labels_standard(spark, base_dir):
+def attach_labels_standard(spark: SparkSession, base_dir: str) -> DataFrame:
     jvm = _t(spark, base_dir, "jvm_samples")
     return labels.attach_labels(jvm, _process_labels(spark, base_dir)).select(
         "process_id", "push_seq", "name", "label_value", "value",
@@ -138,7 +138,7 @@ def attach_labels_standard(spark, base_dir):
     )
 
 
-def grouping_key_map(spark, base_dir):
+def grouping_key_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.grouping_key_map(
         _t(spark, base_dir, "processes"), _t(spark, base_dir, "addresses"), _t(spark, base_dir, "readings")
     )
@@ -146,136 +146,136 @@ def grouping_key_map(spark, base_dir):
 
 # -- progress ------------------------------------------------------------------------
 
-def progress_metrics(spark, base_dir):
+def progress_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return progress.progress_metrics(_t(spark, base_dir, "progress"))
 
 
-def progress_metrics_dedup(spark, base_dir):
+def progress_metrics_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return progress.progress_metrics_dedup(_t(spark, base_dir, "progress"))
 
 
-def progress_metrics_by_query(spark, base_dir):
+def progress_metrics_by_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return progress.progress_metrics_by_query(_t(spark, base_dir, "progress"))
 
 
-def progress_metrics_by_time(spark, base_dir):
+def progress_metrics_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return progress.progress_metrics_by_time(_t(spark, base_dir, "progress"))
 
 
-def stage_durations(spark, base_dir):
+def stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return progress.stage_durations(_t(spark, base_dir, "progress"))
 
 
-def progress_samples(spark, base_dir):
+def progress_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return progress.progress_samples(progress.progress_metrics(_t(spark, base_dir, "progress")))
 
 
-def progress_history(spark, base_dir):
+def progress_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.progress_history(_t(spark, base_dir, "progress"))
 
 
-def heartbeat_metrics(spark, base_dir, stats_enabled: bool = True):
+def heartbeat_metrics(spark: SparkSession, base_dir: str, stats_enabled: bool = True) -> DataFrame:
     return progress.heartbeat_metrics(_t(spark, base_dir, "progress"), stats_enabled)
 
 
-def progress_hourly_totals(spark, base_dir):
+def progress_hourly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return progress.progress_hourly_totals(_t(spark, base_dir, "progress"))
 
 
-def progress_exposition(spark, base_dir):
+def progress_exposition(spark: SparkSession, base_dir: str) -> DataFrame:
     return export.progress_exposition(_t(spark, base_dir, "progress"))
 
 
-def progress_push_requests(spark, base_dir, host: str = GATEWAY):
+def progress_push_requests(spark: SparkSession, base_dir: str, host: str = GATEWAY) -> DataFrame:
     return export.progress_push_requests(_t(spark, base_dir, "progress"), host)
 
 
 # -- reports -------------------------------------------------------------------------
 
-def latest_readings(spark, base_dir):
+def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.latest_readings(_t(spark, base_dir, "readings"))
 
 
-def periodic_report(spark, base_dir, period: str = reports.DEFAULT_PERIOD):
+def periodic_report(spark: SparkSession, base_dir: str, period: str = reports.DEFAULT_PERIOD) -> DataFrame:
     return reports.periodic_report(_t(spark, base_dir, "readings"), period)
 
 
-def report_now(spark, base_dir, as_of: str = REPORT_AS_OF):
+def report_now(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return reports.report_now(_t(spark, base_dir, "readings"), as_of)
 
 
-def fill_ticks(spark, base_dir, period: str = FILL_PERIOD):
+def fill_ticks(spark: SparkSession, base_dir: str, period: str = FILL_PERIOD) -> DataFrame:
     return reports.fill_ticks(_t(spark, base_dir, "readings"), period)
 
 
-def order_samples(spark, base_dir, period: str = reports.DEFAULT_PERIOD):
+def order_samples(spark: SparkSession, base_dir: str, period: str = reports.DEFAULT_PERIOD) -> DataFrame:
     return reports.order_samples(_t(spark, base_dir, "readings"), period)
 
 
-def report_sizes(spark, base_dir, period: str = reports.DEFAULT_PERIOD):
+def report_sizes(spark: SparkSession, base_dir: str, period: str = reports.DEFAULT_PERIOD) -> DataFrame:
     return reports.report_sizes(_t(spark, base_dir, "readings"), period)
 
 
-def full_report(spark, base_dir):
+def full_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.full_report(_t(spark, base_dir, "jvm_samples"), _t(spark, base_dir, "readings"))
 
 
-def series_cardinality(spark, base_dir):
+def series_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.series_cardinality(_t(spark, base_dir, "readings"), _t(spark, base_dir, "processes"))
 
 
-def series_cardinality_approx(spark, base_dir):
+def series_cardinality_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.series_cardinality_approx(_t(spark, base_dir, "readings"), _t(spark, base_dir, "processes"))
 
 
 # -- observations ----------------------------------------------------------------------
 
-def snapshot_quantiles(spark, base_dir):
+def snapshot_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return observations.snapshot_quantiles(_t(spark, base_dir, "observations"))
 
 
-def snapshot_quantiles_approx(spark, base_dir):
+def snapshot_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return observations.snapshot_quantiles_approx(_t(spark, base_dir, "observations"))
 
 
-def accumulate_counts(spark, base_dir):
+def accumulate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return observations.accumulate_counts(_t(spark, base_dir, "observations"))
 
 
 # -- sources ---------------------------------------------------------------------------
 
-def load_readings(spark, base_dir, format: str = "parquet"):
+def load_readings(spark: SparkSession, base_dir: str, format: str = "parquet") -> DataFrame:
     """The readings table through the fixed-schema reader."""
     return read_readings(spark, table_path(base_dir, "readings"), format)
 
 
-def read_progress(spark, base_dir):
+def read_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.read_progress(_t(spark, base_dir, "progress_docs"))
 
 
-def progress_docs_quarantine(spark, base_dir):
+def progress_docs_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.progress_docs_quarantine(_t(spark, base_dir, "progress_docs"))
 
 
 # -- export ------------------------------------------------------------------------------
 
-def render_exposition(spark, base_dir):
+def render_exposition(spark: SparkSession, base_dir: str) -> DataFrame:
     return export.render_exposition(_t(spark, base_dir, "readings"))
 
 
-def push_requests(spark, base_dir, host: str = GATEWAY):
+def push_requests(spark: SparkSession, base_dir: str, host: str = GATEWAY) -> DataFrame:
     return export.push_requests(_t(spark, base_dir, "readings"), _process_labels(spark, base_dir), host)
 
 
-def merge_pushes(spark, base_dir):
+def merge_pushes(spark: SparkSession, base_dir: str) -> DataFrame:
     return export.merge_pushes(_t(spark, base_dir, "jvm_samples"))
 
 
-def render_standard_exposition(spark, base_dir):
+def render_standard_exposition(spark: SparkSession, base_dir: str) -> DataFrame:
     return export.render_standard_exposition(_t(spark, base_dir, "jvm_samples"))
 
 
-def deliver(spark, base_dir, host: str = GATEWAY, transport=None):
+def deliver(spark: SparkSession, base_dir: str, host: str = GATEWAY, transport=None) -> DataFrame:
     """Current registry push requests sent from the executors; one status row each."""
     requests = push_requests(spark, base_dir, host)
     return send_requests(requests, transport or FileTransport(fresh_dir(spark, "outbox")), key=["url"])
@@ -283,59 +283,59 @@ def deliver(spark, base_dir, host: str = GATEWAY, transport=None):
 
 # -- health ---------------------------------------------------------------------------------
 
-def gateway_staleness(spark, base_dir):
+def gateway_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.gateway_staleness(_t(spark, base_dir, "jvm_samples"))
 
 
-def progress_falling_behind(spark, base_dir):
+def progress_falling_behind(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.progress_falling_behind(_t(spark, base_dir, "progress"))
 
 
-def counter_resets(spark, base_dir):
+def counter_resets(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.counter_resets(_t(spark, base_dir, "readings"))
 
 
-def executor_churn(spark, base_dir):
+def executor_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.executor_churn(_t(spark, base_dir, "processes"), _t(spark, base_dir, "readings"))
 
 
 # -- jobs ----------------------------------------------------------------------------------
 
-def registry_report_job(spark, base_dir):
+def registry_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.registry_report_job(spark, base_dir)
 
 
-def progress_metrics_job(spark, base_dir):
+def progress_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.progress_metrics_job(spark, base_dir)
 
 
-def progress_log_ingest_job(spark, base_dir):
+def progress_log_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.progress_log_ingest_job(spark, base_dir)
 
 
-def progress_doc_metrics_job(spark, base_dir):
+def progress_doc_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.progress_doc_metrics_job(spark, base_dir)
 
 
-def on_demand_report_job(spark, base_dir, as_of: str = REPORT_AS_OF):
+def on_demand_report_job(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return jobs.on_demand_report_job(spark, base_dir, as_of)
 
 
-def observations_report_job(spark, base_dir):
+def observations_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.observations_report_job(spark, base_dir)
 
 
-def gateway_state_job(spark, base_dir):
+def gateway_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.gateway_state_job(spark, base_dir)
 
 
-def delivery_job(spark, base_dir):
+def delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.delivery_job(spark, base_dir)
 
 
 # -- state tables -----------------------------------------------------------------------------
 
-def registry_state_upsert(spark, base_dir):
+def registry_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the readings files into a fresh state table, twice: the second pass changes nothing."""
     table = state.StateTable(spark, fresh_dir(spark, "registry_state"))
     landing = table_path(base_dir, "readings")
@@ -344,7 +344,7 @@ def registry_state_upsert(spark, base_dir):
     return state.registry_state(table)
 
 
-def progress_state_upsert(spark, base_dir):
+def progress_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the progress files into a fresh state table, twice: re-runs apply nothing again."""
     table = state.StateTable(spark, fresh_dir(spark, "progress_state"))
     landing = table_path(base_dir, "progress")

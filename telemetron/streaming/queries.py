@@ -23,20 +23,20 @@ def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None
     return read_table(spark, base_dir, name, streaming=True, max_files_per_trigger=max_files)
 
 
-def progress_metrics_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def progress_metrics_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "progress_metrics_stream")
     jobs.progress_metrics_stream(_stream(spark, base_dir, "progress", max_files), out)
     return jobs.finish_progress_metrics(spark, out)
 
 
-def progress_stream_job(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def progress_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "progress_stream_job")
     jobs.progress_metrics_stream(_stream(spark, base_dir, "progress", max_files), out)
     return jobs.finish_progress_metrics(spark, out)
 
 
-def progress_exposition_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None,
-                               host: str = GATEWAY, transport=None):
+def progress_exposition_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                               host: str = GATEWAY, transport=None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "progress_exposition_stream")
     jobs.progress_exposition_stream(
         _stream(spark, base_dir, "progress", max_files), out, host, transport or FileTransport(f"{out}/outbox")
@@ -44,52 +44,52 @@ def progress_exposition_stream(spark, base_dir, out_dir: str | None = None, max_
     return jobs.finish_progress_exposition(spark, out)
 
 
-def periodic_report_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None,
-                           period: str = "10 seconds", delay: str = "2 hours"):
+def periodic_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                           period: str = "10 seconds", delay: str = "2 hours") -> DataFrame:
     out = out_dir or fresh_dir(spark, "periodic_report_stream")
     query = jobs.periodic_report_stream(_stream(spark, base_dir, "readings", max_files), out, period, delay)
     jobs.close_periodic_report(query, read_table(spark, base_dir, "readings"), out, period)
     return jobs.finish_periodic_report(spark, out)
 
 
-def collect_samples_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def collect_samples_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "collect_samples_stream")
     jobs.collect_samples_stream(_stream(spark, base_dir, "readings", max_files), out)
     return jobs.finish_collect_samples(spark, out)
 
 
-def accumulate_counts_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def accumulate_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "accumulate_counts_stream")
     jobs.accumulate_counts_stream(_stream(spark, base_dir, "observations", max_files), out)
     return jobs.finish_accumulate_counts(spark, out)
 
 
-def snapshot_quantiles_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def snapshot_quantiles_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "snapshot_quantiles_stream")
     jobs.snapshot_quantiles_stream(_stream(spark, base_dir, "observations", max_files), out)
     return jobs.finish_snapshot_quantiles(spark, out)
 
 
-def executor_labels_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def executor_labels_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "executor_labels_stream")
     jobs.executor_labels_stream(_stream(spark, base_dir, "readings", max_files), out)
     return jobs.finish_executor_labels(spark, out)
 
 
-def read_progress_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def read_progress_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "read_progress_stream")
     jobs.read_progress_stream(_stream(spark, base_dir, "progress_docs", max_files), out)
     return jobs.finish_read_progress(spark, out)
 
 
-def merge_pushes_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None):
+def merge_pushes_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "merge_pushes_stream")
     jobs.merge_pushes_stream(_stream(spark, base_dir, "jvm_samples", max_files), out)
     return jobs.finish_merge_pushes(spark, out)
 
 
-def registry_push_stream(spark, base_dir, out_dir: str | None = None, max_files: int | None = None,
-                         host: str = GATEWAY, transport=None, period: str = "10 seconds", delay: str = "2 hours"):
+def registry_push_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                         host: str = GATEWAY, transport=None, period: str = "10 seconds", delay: str = "2 hours") -> DataFrame:
     """Push every finished periodic report as readings stream in; returns the pushed requests."""
     out = out_dir or fresh_dir(spark, "registry_push_stream")
     batch = read_table(spark, base_dir, "readings")
