@@ -118,7 +118,7 @@ def test_failed_push_does_not_stop_others(spark, sf_dir):
     assert len(statuses) == requests.count()
     failed = [s for s in statuses if not s["ok"]]
     assert failed and all("ConnectionError" in s["error"] for s in failed)
-    assert len(os.listdir(out)) == len(statuses) - len(failed)
+    assert len(os.listdir(out.removeprefix("file://").removeprefix("file:"))) == len(statuses) - len(failed)
 
 
 def test_readings_round_trip_json_and_csv(spark, sf_dir):

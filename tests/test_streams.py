@@ -45,15 +45,21 @@ def run_with_restart(spark, folder, name, out, start):
     import shutil
 
     live = fresh_dir(spark, f"live-{name}")
-    os.makedirs(live)
-    parts = sorted(glob.glob(f"{folder}/part*"))
-    shutil.copytree(parts[-1], f"{live}/{os.path.basename(parts[-1])}")
+    local_live, local_folder = _local(live), _local(folder)
+    os.makedirs(local_live)
+    parts = sorted(glob.glob(f"{local_folder}/part*"))
+    shutil.copytree(parts[-1], f"{local_live}/{os.path.basename(parts[-1])}")
     start(stream_of(spark, live, name), out)
     for p in parts[:-1]:
-        shutil.copytree(p, f"{live}/{os.path.basename(p)}")
+        shutil.copytree(p, f"{local_live}/{os.path.basename(p)}")
     start(stream_of(spark, live, name), out)
 
 
+def _local(path: str) -> str:
+    """A local file-system path for a folder the tests copy files into."""
+    return path.removeprefix("file://").removeprefix("file:")
+
+
 @pytest.fixture(scope="module")
 def splits(spark, sf_dir):
     return {n: split_table(spark, sf_dir, n) for n in ["progress", "readings", "observations", "jvm_samples",
