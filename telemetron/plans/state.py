@@ -28,15 +28,18 @@ class StateTable:
         self.path = path.rstrip("/")
 
     def log(self) -> DataFrame:
+        """The merged batch ids with the version that includes them (empty before the first merge)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def current_version(self) -> int | None:
+        """The newest logged version, or None for a table nothing was merged into."""
         return self.log().agg(F.max("version")).first()[0]
 
     def applied(self, batch_id: str) -> bool:
+        """Whether ``batch_id`` was merged already."""
         return self.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def not_applied(self, batch_ids: list[str]) -> list[str]:
@@ -47,6 +50,7 @@ class StateTable:
         return sorted(r[0] for r in ids.join(self.log(), "batch_id", "left_anti").collect())
 
     def read(self, schema: str | None = None) -> DataFrame | None:
+        """The current state, or None before the first merge."""
         v = self.current_version()
         if v is None:
             return None
