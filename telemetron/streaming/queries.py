@@ -52,9 +52,11 @@ def periodic_report_stream(spark: SparkSession, base_dir: str, out_dir: str | No
     return jobs.finish_periodic_report(spark, out)
 
 
-def collect_samples_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+def collect_samples_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                           dedup_watermark: str | None = None) -> DataFrame:
+    """Readings converted as they land; ``dedup_watermark`` bounds the copy-detection state."""
     out = out_dir or fresh_dir(spark, "collect_samples_stream")
-    jobs.collect_samples_stream(_stream(spark, base_dir, "readings", max_files), out)
+    jobs.collect_samples_stream(_stream(spark, base_dir, "readings", max_files), out, dedup_watermark)
     return jobs.finish_collect_samples(spark, out)
 
 
@@ -64,9 +66,11 @@ def accumulate_counts_stream(spark: SparkSession, base_dir: str, out_dir: str |
     return jobs.finish_accumulate_counts(spark, out)
 
 
-def snapshot_quantiles_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+def snapshot_quantiles_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                              accuracy: int = 10_000) -> DataFrame:
+    """Quantile sketches per histogram and timer kept current; rank error at most 1/``accuracy``."""
     out = out_dir or fresh_dir(spark, "snapshot_quantiles_stream")
-    jobs.snapshot_quantiles_stream(_stream(spark, base_dir, "observations", max_files), out)
+    jobs.snapshot_quantiles_stream(_stream(spark, base_dir, "observations", max_files), out, accuracy)
     return jobs.finish_snapshot_quantiles(spark, out)
 
 
