@@ -32,3 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, for readers and writers outside Spark.
+
+    A path without a scheme belongs to the cluster's default file system, which executors can't tell by
+    themselves.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = files.makeQualified(hadoop).toString()
+    return "file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri
