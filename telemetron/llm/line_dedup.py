@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
+#: Tasks that share the work on one very common line.
+SPREAD = 16
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -55,8 +57,10 @@ def drop_shared_lines(
     # Copies within a document meet in one task's memory, so a very common line is counted before any exchange.
     holders = found.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one")).groupBy("h1", "h2")
     shared = holders.agg(F.count("id").alias("n"), F.max("id").alias("keeper")).filter(F.col("n") >= min_documents)
+    places = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("place")
     dropped = (
-        found.join(shared.select("h1", "h2", "keeper"), ["h1", "h2"])
+        found.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
+        .join(shared.select("h1", "h2", "keeper", places), ["h1", "h2", "place"])
         .filter("id <> keeper")
         .groupBy("id")
         .agg(F.array_sort(F.collect_set("position")).alias("dropped positions"))
