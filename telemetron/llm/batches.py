@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 TextFunction = Callable[[list], dict[str, Sequence]]
 
 #: Text handed to a text function at once; a longer text comes alone.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batch: pa.RecordBatch, text_col: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

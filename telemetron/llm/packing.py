@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import pyarrow as pa
@@ -24,9 +26,11 @@ from telemetron.llm.batches import text_slices, texts_of
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 0
 #: Tokens of unfinished documents that a task holds while it packs them together.
-HELD_TOKENS = 16 << 20
+HELD_TOKENS = 4 << 20
 #: Distinct words whose tokens a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+#: Texts that the tokenizer gets at once; it returns much more than their ids.
+ENCODED_AT_ONCE = 1000
 
 
 class OpenWindows:
@@ -77,7 +81,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 class ByteLevelTokenizer:
-    """Token ids (little-endian unsigned 32-bit) of whole texts with a byte-level BPE tokenizer file's contents.
+    """Token ids (unsigned 32-bit, little-endian as on every machine Spark supports) of whole texts with a byte-level BPE tokenizer file's contents.
 
     Such a tokenizer never joins text across the space before a word, so each distinct word is tokenised
     once.  Texts with other white space next to a space are tokenised whole.
@@ -90,8 +94,11 @@ class ByteLevelTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(f.ids)}I", *f.ids) for f in found]
+        out = []
+        for start in range(0, len(texts), ENCODED_AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(texts[start : start + ENCODED_AT_ONCE], add_special_tokens=False)
+            out += [array("I", encoding.ids).tobytes() for encoding in found]
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.split(" ") for text in texts]
@@ -108,6 +115,12 @@ class ByteLevelTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(contents: str) -> ByteLevelTokenizer:
+    """One for all tasks of a Python worker, so later tasks know the words of earlier ones."""
+    return ByteLevelTokenizer(contents)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -124,7 +137,7 @@ def pack_documents(
     types = [T.LongType(), T.LongType(), T.BinaryType(), T.LongType(), T.LongType(), T.LongType()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteLevelTokenizer(contents.value)
+        tokenizer = _tokenizer(contents.value)
         sequences = count((TaskContext.get().partitionId() if TaskContext.get() else 0) << 40)
         end = struct.pack("<I", END_OF_TEXT)
         id_type, held, held_tokens = None, [], 0
