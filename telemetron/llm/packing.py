@@ -28,7 +28,7 @@ END_OF_TEXT = 0
 #: Tokens of unfinished documents that a task holds while it packs them together.
 HELD_TOKENS = 4 << 20
 #: Distinct words whose tokens a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_200_000
 #: Texts that the tokenizer gets at once; it returns much more than their ids.
 ENCODED_AT_ONCE = 1000
 
