@@ -74,11 +74,11 @@ def _dictionary(texts: list[bytes]) -> bytes:
 
 
 def fit_quality(rows: list[tuple[str, int]]) -> QualityModel:
-    """Fit on (text, label) rows: every second row trains the dictionaries, the others the curve.
+    """Fit on (text, label) rows: every second row of each label trains the dictionaries, the others the curve.
 
     With only one label, or none, every text scores the share of label 1 (one half without rows).
     """
-    texts = [(text.encode(), int(label)) for text, label in rows if text]
+    texts = sorted(((text.encode(), int(label)) for text, label in rows if text), key=lambda row: row[1])
     shown, kept = texts[::2], texts[1::2]
     model = QualityModel(*(_dictionary([t for t, y in shown if y == label]) for label in (0, 1)))
     y = np.array([label for _, label in kept], dtype=float)

@@ -95,7 +95,7 @@ def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return windows, np.array(owner), np.array(length, dtype=np.float32)
 
 
-def fit_language(rows: list[tuple[str, str]], epochs: int = 8, rate: float = 0.01, seed: int = 7) -> LanguageModel:
+def fit_language(rows: list[tuple[str, str]], steps: int = 1200, rate: float = 0.01, seed: int = 7) -> LanguageModel:
     """Fit on (text, language) rows by Adam on the cross-entropy of single windows.
 
     Of each text at most eight windows, spread over it, take part.  Without rows the model knows no language.
@@ -122,33 +122,30 @@ def fit_language(rows: list[tuple[str, str]], epochs: int = 8, rate: float = 0.0
     weight = (len(target) / np.bincount(target, minlength=len(languages)).clip(1) / len(languages)).astype(np.float32)
     values = [*model.tables, model.bias, model.weights, model.offset]
     first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
-    step = 0
-    for _ in range(epochs):
-        order = random.permutation(len(windows))
-        for start in range(0, len(order), BATCH):
-            batch = order[start : start + BATCH]
-            x, y = windows[batch], target[batch]
-            responses = model.responses(x)
-            places = [r.argmax(axis=1) for r in responses]
-            hidden = model.hidden([np.take_along_axis(r, at[:, None], axis=1)[:, 0] for r, at in zip(responses, places)])
-            slope = softmax(hidden @ model.weights + model.offset)
-            slope[np.arange(len(y)), y] -= 1
-            slope *= (weight[y] / len(y))[:, None]
-            back = (slope @ model.weights.T) * (hidden > 0)
-            slopes = []
-            for i, table in enumerate(model.tables):
-                part = slice(i * FILTERS, (i + 1) * FILTERS)
-                change = np.zeros_like(table)
-                for k in range(len(table)):
-                    seen = np.take_along_axis(x, places[i] + k, axis=1)
-                    np.add.at(change[k], (seen, np.arange(FILTERS)[None, :]), back[:, part])
-                slopes.append(change)
-            slopes += [back.sum(axis=0), hidden.T @ slope, slope.sum(axis=0)]
-            step += 1
-            for value, g, m, v in zip(values, slopes, first, second):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                value -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+    order = np.concatenate([random.permutation(len(windows)) for _ in range(-(-steps * BATCH // len(windows)))])
+    for step in range(1, steps + 1):
+        batch = order[(step - 1) * BATCH : step * BATCH]
+        x, y = windows[batch], target[batch]
+        responses = model.responses(x)
+        places = [r.argmax(axis=1) for r in responses]
+        hidden = model.hidden([np.take_along_axis(r, at[:, None], axis=1)[:, 0] for r, at in zip(responses, places)])
+        slope = softmax(hidden @ model.weights + model.offset)
+        slope[np.arange(len(y)), y] -= 1
+        slope *= (weight[y] / len(y))[:, None]
+        back = (slope @ model.weights.T) * (hidden > 0)
+        slopes = []
+        for i, table in enumerate(model.tables):
+            part = slice(i * FILTERS, (i + 1) * FILTERS)
+            change = np.zeros_like(table)
+            for k in range(len(table)):
+                seen = np.take_along_axis(x, places[i] + k, axis=1)
+                np.add.at(change[k], (seen, np.arange(FILTERS)[None, :]), back[:, part])
+            slopes.append(change)
+        slopes += [back.sum(axis=0), hidden.T @ slope, slope.sum(axis=0)]
+        for value, g, m, v in zip(values, slopes, first, second):
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            value -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return model
 
 

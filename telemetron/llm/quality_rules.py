@@ -20,7 +20,7 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 #: Share of good documents on which a rule is expected to vote bad.
-FALSE_ALARMS = 0.002
+FALSE_ALARMS = 0.001
 
 _SPACE_AND_CONTINUATION = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
 _NOT_UPPER = bytes(b for b in range(256) if not 65 <= b <= 90)
@@ -81,19 +81,24 @@ def rule_votes() -> dict[str, Column]:
 def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior probability of being good per vote pattern, by expectation-maximisation.
 
-    ``votes`` has a row per pattern and a column per rule.  A pattern starts as bad if any rule says so.
-    Bad documents differ in what is wrong with them, so a rule may miss most of them; what the model is told
-    beforehand, with the weight of the whole corpus, is that a rule votes bad on few good documents
-    (``FALSE_ALARMS``).  Abstaining is no evidence either way.  Without any pattern the result is empty.
+    ``votes`` has a row per pattern and a column per rule.  A pattern starts as bad if any rule says so, and
+    the share of such documents is taken as the share of bad ones.  Bad documents differ in what is wrong with
+    them, so a rule may miss most of them; what the model is told beforehand, with ten times the weight of the
+    corpus, is that a rule votes bad on few good documents (``FALSE_ALARMS``).  Abstaining is no evidence
+    either way.  Without any pattern the result is empty.
     """
     good = np.where((votes < 0).any(axis=1), 0.1, 0.9)
     total = counts.sum()
+    share = (counts[(votes < 0).any(axis=1)].sum() + 1) / (total + 2)
     for _ in range(rounds):
         sides = []
-        for weight, expected, known in ((good * counts, FALSE_ALARMS, total), ((1 - good) * counts, 0.5, 1.0)):
+        for weight, of_all, expected, known in (
+            (good * counts, 1 - share, FALSE_ALARMS, 10 * total),
+            ((1 - good) * counts, share, 0.5, 1.0),
+        ):
             up, down = weight @ (votes > 0), weight @ (votes < 0)
             alarm = (down + expected * known) / (up + down + known)
-            sides.append(np.log(weight.sum() + 1) + (votes > 0) @ np.log(1 - alarm) + (votes < 0) @ np.log(alarm))
+            sides.append(np.log(of_all) + (votes > 0) @ np.log(1 - alarm) + (votes < 0) @ np.log(alarm))
         good = 1 / (1 + np.exp(np.clip(sides[1] - sides[0], -50, 50)))
     return good
 
