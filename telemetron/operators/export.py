@@ -130,6 +130,18 @@ def push_requests(readings: DataFrame, labels: DataFrame, host: str) -> DataFram
     return requests_from_texts(texts, labels, host, ["process_id"])
 
 
+def standard_push_requests(jvm_samples: DataFrame, labels: DataFrame, host: str) -> DataFrame:
+    """One POST per process and push with exactly the standard samples of that push."""
+    blocks = render_standard_blocks(jvm_samples)
+    by = ["process_id", "push_seq"]
+    sizes = blocks.groupBy(*by).agg(F.sum("n_samples").alias("n_samples"))
+    return (
+        push_requests_from(blocks, labels, host, by)
+        .join(sizes, by)
+        .select(*by, "url", "method", "n_families", "n_samples", "body")
+    )
+
+
 def merge_pushes(jvm_samples: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Gateway state after additive pushes: per process and family, the latest push holding it.
 

@@ -48,7 +48,7 @@ parts AS (
     FROM samples
 )
 SELECT process_id,
-       CAST(row_number() OVER (PARTITION BY process_id ORDER BY part_rank, name NULLS FIRST, labels NULLS FIRST,
+       CAST(row_number() OVER (PARTITION BY process_id ORDER BY part_rank, CASE WHEN part_rank = 0 THEN name END NULLS FIRST, labels NULLS FIRST,
                                 k_rank, raw_name, sample_index) AS INTEGER) AS position,
        part, family, type, name, labels, quantile, value
 FROM parts

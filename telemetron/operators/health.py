@@ -50,11 +50,13 @@ def gateway_staleness(jvm_samples: DataFrame) -> DataFrame:
 def progress_falling_behind(progress: DataFrame) -> DataFrame:
     """Per grouping key and query: batches whose input rate exceeded their processing rate.
 
-    Only batches with both rates known (not NaN) are compared.
+    Only batches with both rates known (not NaN) are compared; an event delivered twice counts once.
     ``worst_ratio`` is the largest input/processing ratio among them (where
     processing is above 0); ``last_behind_seq`` the latest such batch.
     """
-    ev = progress_events(progress, ["query_id"])
+    ev = progress_events(progress, ["query_id"]).select(
+        *KEY, "query_id", "seq", "input_rows_per_second", "processed_rows_per_second"
+    ).distinct()
     i, o = F.col("input_rows_per_second"), F.col("processed_rows_per_second")
     behind = ~F.isnan(i) & ~F.isnan(o) & (i > o)
     return ev.groupBy(*KEY, "query_id").agg(

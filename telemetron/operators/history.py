@@ -50,6 +50,7 @@ def assign_chunks(df: DataFrame, key: str, order: str = "seq", chunk_rows: int =
         df.join(spans, key)
         .withColumn("chunk", F.expr(f"({order} - _lo) div _width"))
         .drop("_lo", "_width")
+        .repartition(key, "chunk")  # else later steps keep the join's layout, which has a whole key in one task
     )
 
 

@@ -1,6 +1,6 @@
 -- Per grouping key and query: batches whose known input rate exceeded their processing rate.
 WITH e AS (
-    SELECT cluster_id, driver, instance, job_id, query_id, seq,
+    SELECT DISTINCT cluster_id, driver, instance, job_id, query_id, seq,
            COALESCE(input_rows_per_second, CAST('NaN' AS DOUBLE)) AS i,
            COALESCE(processed_rows_per_second, CAST('NaN' AS DOUBLE)) AS o
     FROM progress

@@ -185,8 +185,9 @@ def full_report(jvm_samples: DataFrame, readings: DataFrame) -> DataFrame:
         "quantile", "value",
         kind_rank().alias("k_rank"), "raw_name", "sample_index",
     )
+    standard_name = F.when(F.col("part_rank") == 0, F.col("name"))
     w = Window.partitionBy("process_id").orderBy(
-        "part_rank", F.col("name").asc_nulls_first(), F.col("labels").asc_nulls_first(),
+        "part_rank", standard_name.asc_nulls_first(), F.col("labels").asc_nulls_first(),
         "k_rank", "raw_name", "sample_index",
     )
     both = standard.unionByName(registry)

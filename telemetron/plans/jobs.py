@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetron import KEY
@@ -21,10 +21,11 @@ from telemetron.operators.export import (
     progress_blocks,
     progress_requests_from,
     push_requests_from,
+    push_url,
     requests_from_texts,
     standard_exposition_blocks,
 )
-from telemetron.operators.labels import attach_labels, process_labels
+from telemetron.operators.labels import attach_labels, grouping_key_path, process_labels
 from telemetron.operators.observations import accumulate_counts, snapshot_quantiles
 from telemetron.operators.progress import fold_progress, progress_metrics, progress_samples
 from telemetron.operators.reports import (
@@ -33,7 +34,7 @@ from telemetron.operators.reports import (
     periodic_report,
     standard_push_labels,
 )
-from telemetron.session import fresh_dir
+from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport, deliver
 from telemetron.sources.progress_docs import TYPED_COLUMNS, parse_progress_docs
 from telemetron.sources.tables import read_readings, read_table, table_path
@@ -60,9 +61,11 @@ def registry_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
                         period: str = "10 seconds", gateway: str = DEFAULT_GATEWAY) -> DataFrame:
     """Every periodic report of every process as labelled samples, exposition text and push requests.
 
-    Writes ``samples``, ``exposition`` (one text per process and tick),
-    ``requests`` (one push per process and tick) and ``skipped`` (gauges that
-    could not be converted: recorded, not failed).
+    Writes ``samples``, ``exposition`` (one text per grouping key and tick),
+    ``requests`` (one push per grouping key and tick) and ``skipped`` (gauges that
+    could not be converted: recorded, not failed).  Where processes share a
+    grouping key and a family, the greatest process id's samples are sent, as
+    the gateway would keep one of them only.
     """
     out = _out(spark, out_dir, "registry_report")
     readings = read_readings(spark, table_path(base_dir, "readings"))
@@ -75,12 +78,16 @@ def registry_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
     samples.write.mode("overwrite").parquet(f"{out}/samples")
     written = spark.read.parquet(f"{out}/samples")
 
-    # One push per process and tick; its body is that report's exposition text.
-    texts = exposition_texts(written.withColumn("help", F.lit("")), ["process_id", "tick"])
-    requests_from_texts(texts, labels, gateway, ["process_id", "tick"]).write.mode("overwrite").parquet(
-        f"{out}/requests"
+    # One push per grouping key and tick; its body is that report's exposition text.
+    addressed = grouping_key_path(written).withColumn("url", push_url(gateway)).withColumn("help", F.lit(""))
+    last = F.max("process_id").over(Window.partitionBy("url", "tick", "family"))
+    texts = exposition_texts(
+        addressed.withColumn("_last", last).where(F.col("process_id") == F.col("_last")), ["url", "tick"]
     )
-    spark.read.parquet(f"{out}/requests").select("process_id", "tick", F.col("body").alias("text")).write.mode(
+    texts.select("url", "tick", F.lit("POST").alias("method"), F.col("text").alias("body"), "n_families").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/requests")
+    spark.read.parquet(f"{out}/requests").select("url", "tick", F.col("body").alias("text")).write.mode(
         "overwrite"
     ).parquet(f"{out}/exposition")
     skipped = readings.where((F.col("kind") == "gauge") & gauge_value().isNull()).select(
@@ -216,6 +223,6 @@ def delivery_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
         progress_blocks(progress_samples(progress_metrics(read_table(spark, base_dir, "progress")))), gateway
     ).select("url", "method", "body")
     requests = registry.unionByName(progress)
-    statuses = deliver(requests, transport or FileTransport(f"{out}/outbox"), key=["url"])
+    statuses = deliver(requests, transport or FileTransport(qualified_path(spark, f"{out}/outbox")), key=["url"])
     statuses.write.mode("overwrite").parquet(f"{out}/statuses")
     return spark.read.parquet(f"{out}/statuses")

@@ -16,7 +16,7 @@ from telemetron.functions.network import is_site_local as _site_local
 from telemetron.operators import convert, export, health, history, labels, observations, progress, reports
 from telemetron.plans import jobs, state
 from telemetron.schemas import PROGRESS, READINGS
-from telemetron.session import fresh_dir
+from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport
 from telemetron.sinks.delivery import deliver as send_requests
 from telemetron.sources import progress_docs as docs
@@ -276,9 +276,18 @@ def render_standard_exposition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deliver(spark: SparkSession, base_dir: str, host: str = GATEWAY, transport=None) -> DataFrame:
-    """Current registry push requests sent from the executors; one status row each."""
-    requests = push_requests(spark, base_dir, host)
-    return send_requests(requests, transport or FileTransport(fresh_dir(spark, "outbox")), key=["url"])
+    """Current registry push requests sent from the executors; one status row each.
+
+    Statuses are written and read back, so using the result again sends nothing again.
+    """
+    out = fresh_dir(spark, "deliver")
+    transport = transport or FileTransport(qualified_path(spark, f"{out}/outbox"))
+    send_requests(push_requests(spark, base_dir, host), transport, key=["url"]).write.parquet(f"{out}/statuses")
+    return spark.read.parquet(f"{out}/statuses")
+
+
+def standard_push_requests(spark: SparkSession, base_dir: str, host: str = GATEWAY) -> DataFrame:
+    return export.standard_push_requests(_t(spark, base_dir, "jvm_samples"), _process_labels(spark, base_dir), host)
 
 
 # -- health ---------------------------------------------------------------------------------

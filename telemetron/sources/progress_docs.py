@@ -62,7 +62,7 @@ TYPED_COLUMNS = [
 
 def _json_text(body: Column) -> Column:
     marker_at = F.instr(body, LOG_MARKER)
-    return F.when(marker_at > 0, F.substring(body, marker_at + len(LOG_MARKER), 1 << 30)).otherwise(body)
+    return F.when(marker_at > 0, F.substr(body, marker_at + len(LOG_MARKER))).otherwise(body)
 
 
 def _source_sum(sources: Column, field: str, missing: Column) -> Column:

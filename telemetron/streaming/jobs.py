@@ -3,19 +3,16 @@
 Each job takes a streaming DataFrame and a folder; it keeps its checkpoint and
 outputs there.  ``finish_*`` helpers read the outputs back as the current
 result.  Stateful steps use Spark's state store: streaming aggregations for
-folds that merge (sums, latest-by-seq, sketches), ``dropDuplicates`` for
-exactly-once conversion, and ``applyInPandasWithState`` for the gateway's
-replace-whole-family rule.
+folds that merge (sums, latest-by-seq, sketches) and ``dropDuplicates`` for
+exactly-once conversion.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from telemetron import KEY
@@ -50,14 +47,15 @@ def _writer(df: DataFrame, out_dir: str, mode: str):
 # -- progress ------------------------------------------------------------------
 
 
-def progress_metrics_stream(progress: DataFrame, out_dir: str):
+def progress_metrics_stream(progress: DataFrame, out_dir: str, stats_enabled: bool | Column = True):
     """Keep the nine metrics per grouping key current; each micro-batch emits the changed keys.
 
     The fold is order-independent (sums and latest-by-seq), so the state store
     holds one small row per key and any split or order of input files gives
-    the same result.
+    the same result.  ``stats_enabled`` (a literal or a column of the event's
+    ``ts``) switches query statistics off: then only the batch counter moves.
     """
-    metrics = progress_events(progress).groupBy(*KEY).agg(*fold_aggregates())
+    metrics = progress_events(progress).groupBy(*KEY).agg(*fold_aggregates(stats_enabled=stats_enabled))
     return run_until_caught_up(
         _writer(metrics, out_dir, "update").foreachBatch(epoch_writer(f"{out_dir}/metrics"))
     )
@@ -67,13 +65,15 @@ def finish_progress_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(read_epochs(spark, f"{out_dir}/metrics"), KEY)
 
 
-def progress_exposition_stream(progress: DataFrame, out_dir: str, host: str, transport):
+def progress_exposition_stream(progress: DataFrame, out_dir: str, host: str, transport,
+                               stats_enabled: bool | Column = True):
     """Render and push fresh exposition text for every key whose metrics changed in a micro-batch.
 
     Each micro-batch writes its blocks and one delivery status per pushed key;
-    a failed push is recorded and the stream goes on.
+    a failed push is recorded and the stream goes on.  ``stats_enabled`` as in
+    :func:`progress_metrics_stream`.
     """
-    metrics = progress_events(progress).groupBy(*KEY).agg(*fold_aggregates())
+    metrics = progress_events(progress).groupBy(*KEY).agg(*fold_aggregates(stats_enabled=stats_enabled))
 
     def run(batch: DataFrame, epoch_id: int) -> None:
         blocks = progress_blocks(progress_samples(batch)).persist()
@@ -99,7 +99,8 @@ def collect_samples_stream(readings: DataFrame, out_dir: str, dedup_watermark: s
 
     Copies are removed with ``dropDuplicates`` on ``(process_id, seq)`` in the
     state store, across micro-batches and restarts.  With ``dedup_watermark``
-    the state is bounded to copies arriving within that delay of each other.
+    the state is bounded, but readings later than that behind the newest one are
+    dropped, copies or not: set it only where arrival delays are known.
     """
     keep = ["process_id", "seq", "raw_name", "kind"]
     df = readings.select(*keep, "ts", "gauge_type", "gauge_text", "count", "p50", "p75", "p95", "p98", "p99", "p999")
@@ -138,7 +139,8 @@ def open_readings(query, readings: DataFrame, period: str) -> DataFrame:
     step = period_micros(period)
     wm = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
     cutoff_us = int(wm.timestamp() * 1_000_000) - step
-    return readings.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
+    recent = readings.where(F.col("ts") > F.timestamp_micros(F.lit(cutoff_us)))  # prunes files and row groups
+    return recent.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
 
 
 def close_periodic_report(query, readings: DataFrame, out_dir: str, period: str = "10 seconds") -> None:
@@ -177,7 +179,7 @@ def _push_reports(report: DataFrame, labels: DataFrame, host: str, transport, ou
     requests = requests_from_texts(texts, labels, host, ["process_id", "tick"]).persist()
     try:
         requests.write.mode("overwrite").parquet(f"{out_dir}/requests/{part}")
-        deliver(requests, transport, key=["process_id"], order=["tick"]).write.mode("overwrite").parquet(
+        deliver(requests, transport, key=["url"], order=["tick"]).write.mode("overwrite").parquet(
             f"{out_dir}/deliveries/{part}"
         )
     finally:
@@ -204,10 +206,19 @@ def registry_push_stream(readings: DataFrame, labels: DataFrame, out_dir: str, h
 
 def close_registry_push(query, readings: DataFrame, labels: DataFrame, out_dir: str, host: str, transport,
                         period: str = "10 seconds") -> None:
-    """At the end of a bounded input, push the reports of ticks still open behind the watermark."""
+    """At the end of a bounded input, push the reports of ticks still open behind the watermark.
+
+    Only ticks that the stream itself has pushed are skipped: what an earlier closing pushed is
+    replaced as a whole, so resuming never loses a request.
+    """
     report = periodic_report(open_readings(query, readings, period), period)
     try:  # a stream that pushed nothing yet leaves no requests folder
-        pushed = readings.sparkSession.read.parquet(f"{out_dir}/requests").select("process_id", "tick").distinct()
+        pushed = (
+            readings.sparkSession.read.parquet(f"{out_dir}/requests")
+            .where(F.col("epoch").cast("string") != "closing")
+            .select("process_id", "tick")
+            .distinct()
+        )
         report = report.join(pushed, ["process_id", "tick"], "left_anti")
     except AnalysisException:
         pass
@@ -301,45 +312,24 @@ def finish_progress_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- standard pushes ---------------------------------------------------------------
 
-_PUSH_STATE = "push_seq long, names array<string>, label_values array<string>, values array<double>"
-_PUSH_OUT = "process_id string, family string, name string, label_value string, value double, push_seq long"
-
-
-def _merge_family(key, batches, state):
-    """Per (process, family): keep the samples of the highest push_seq seen so far."""
-    process_id, family = key
-    if state.exists:
-        seq, names, labels, values = state.get
-        current = pd.DataFrame({"push_seq": seq, "name": list(names), "label_value": list(labels),
-                                "value": list(values)})
-    else:
-        current = pd.DataFrame(columns=["push_seq", "name", "label_value", "value"])
-    incoming = pd.concat([b[["push_seq", "name", "label_value", "value"]] for b in batches], ignore_index=True)
-    rows = pd.concat([current, incoming], ignore_index=True)
-    top = rows["push_seq"].max()
-    keep = rows[rows["push_seq"] == top].drop_duplicates(subset=["name", "label_value"], keep="last")
-    state.update((int(top), keep["name"].tolist(), keep["label_value"].tolist(),
-                  keep["value"].astype(float).tolist()))
-    yield pd.DataFrame({
-        "process_id": process_id, "family": family, "name": keep["name"].values,
-        "label_value": keep["label_value"].values, "value": keep["value"].astype(float).values,
-        "push_seq": int(top),
-    })
+_STANDARD_SAMPLE = ["process_id", "family", "name", "label_value"]
 
 
 def merge_pushes_stream(jvm_samples: DataFrame, out_dir: str):
     """Current gateway state as pushes stream in; an older push arriving late changes nothing.
 
-    State per (process, family) is the latest push's samples of that family,
-    held by ``applyInPandasWithState``; each micro-batch emits the families it changed.
+    State is one row per sample, its value in the latest push that has it.
     """
-    merged = jvm_samples.select("process_id", "family", "name", "label_value", "value", "push_seq").groupBy(
-        "process_id", "family"
-    ).applyInPandasWithState(_merge_family, _PUSH_OUT, _PUSH_STATE, "update", GroupStateTimeout.NoTimeout)
+    merged = jvm_samples.groupBy(*_STANDARD_SAMPLE).agg(
+        F.max_by("value", "push_seq").alias("value"), F.max("push_seq").alias("push_seq")
+    )
     return run_until_caught_up(_writer(merged, out_dir, "update").foreachBatch(epoch_writer(f"{out_dir}/state")))
 
 
 def finish_merge_pushes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, f"{out_dir}/state"), ["process_id", "family"])
-
-
+    """Of each family the samples of its latest push; those that push lacks are gone."""
+    samples = latest_per_key(read_epochs(spark, f"{out_dir}/state"), _STANDARD_SAMPLE)
+    latest = samples.groupBy("process_id", "family").agg(F.max("push_seq").alias("push_seq"))
+    return samples.join(latest, ["process_id", "family", "push_seq"], "left_semi").select(
+        *_STANDARD_SAMPLE, "value", "push_seq"
+    )

@@ -9,9 +9,10 @@ back from the outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetron.operators.labels import process_labels
-from telemetron.session import fresh_dir
+from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport
 from telemetron.sources.tables import read_table
 from telemetron.streaming import jobs
@@ -29,6 +30,25 @@ def progress_metrics_stream(spark: SparkSession, base_dir: str, out_dir: str | N
     return jobs.finish_progress_metrics(spark, out)
 
 
+def heartbeat_metrics_stream(spark: SparkSession, base_dir: str, off: list[tuple[str, str]] | None = None,
+                             out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The nine metrics with query statistics switched off while an event's time lies in an interval of ``off``.
+
+    Intervals are UTC and half-open.  Batches always count; the other metrics ignore events inside them.
+    """
+    out = out_dir or fresh_dir(spark, "heartbeat_metrics_stream")
+    on = F.lit(True)
+    for start, end in off or []:
+        on = on & ~((F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp")))
+    jobs.progress_metrics_stream(_stream(spark, base_dir, "progress", max_files), out, on)
+    return jobs.finish_progress_metrics(spark, out)
+
+
+def heartbeat_metrics_paused(spark: SparkSession, base_dir: str) -> DataFrame:
+    """:func:`heartbeat_metrics_stream` with statistics off from 4 to 5 March 2026."""
+    return heartbeat_metrics_stream(spark, base_dir, [("2026-03-04 00:00:00", "2026-03-06 00:00:00")])
+
+
 def progress_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "progress_stream_job")
     jobs.progress_metrics_stream(_stream(spark, base_dir, "progress", max_files), out)
@@ -39,7 +59,7 @@ def progress_exposition_stream(spark: SparkSession, base_dir: str, out_dir: str
                                host: str = GATEWAY, transport=None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "progress_exposition_stream")
     jobs.progress_exposition_stream(
-        _stream(spark, base_dir, "progress", max_files), out, host, transport or FileTransport(f"{out}/outbox")
+        _stream(spark, base_dir, "progress", max_files), out, host, transport or FileTransport(qualified_path(spark, f"{out}/outbox"))
     )
     return jobs.finish_progress_exposition(spark, out)
 
@@ -100,7 +120,7 @@ def registry_push_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     labels = process_labels(read_table(spark, base_dir, "processes"), read_table(spark, base_dir, "addresses"), batch)
     labels.write.mode("overwrite").parquet(f"{out}/labels")
     labels = spark.read.parquet(f"{out}/labels")
-    transport = transport or FileTransport(f"{out}/outbox")
+    transport = transport or FileTransport(qualified_path(spark, f"{out}/outbox"))
     query = jobs.registry_push_stream(_stream(spark, base_dir, "readings", max_files), labels, out, host, transport,
                                       period, delay)
     jobs.close_registry_push(query, batch, labels, out, host, transport, period)

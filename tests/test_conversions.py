@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 from pyspark.sql import functions as F
@@ -147,3 +148,29 @@ def test_series_cardinality_approx_within_five_percent(spark, sf_dir):
     for k, e in exact.items():
         assert abs(approx[k]["approx_series"] - e["series"]) <= 0.05 * e["series"]
         assert abs(approx[k]["approx_processes"] - e["processes"]) <= 0.05 * e["processes"]
+
+
+def test_full_report_positions(spark):
+    """Standard samples by name, then gauges, counters, histograms, timers and meters, each by raw name."""
+    jvm = spark.createDataFrame(
+        [("p", 1, "b", "gauge", "", "b", None, None, 1.0), ("p", 1, "a", "gauge", "", "a", "l", "y", 2.0),
+         ("p", 1, "a", "gauge", "", "a", "l", "x", 3.0)],
+        "process_id string, push_seq long, family string, type string, help string, name string, "
+        "label_name string, label_value string, value double",
+    )
+    rows = [("aa.meter", "meter"), ("bb.timer", "timer"), ("cc.histogram", "histogram"), ("dd.counter", "counter"),
+            ("zz.gauge", "gauge"), ("Yy.gauge", "gauge")]
+    readings = spark.createDataFrame(
+        [("p", i, datetime.datetime(2026, 3, 2), name, kind, "number" if kind == "gauge" else None,
+          "1" if kind == "gauge" else None, 5, *[1.0] * 6) for i, (name, kind) in enumerate(rows)],
+        "process_id string, seq long, ts timestamp, raw_name string, kind string, gauge_type string, "
+        "gauge_text string, count long, p50 double, p75 double, p95 double, p98 double, p99 double, p999 double",
+    )
+    got = reports.full_report(jvm, readings).orderBy("position").collect()
+    quantiles = ["0.5", "0.75", "0.95", "0.98", "0.99", "0.999"]
+    assert [(r["position"], r["name"], r["labels"] or r["quantile"]) for r in got] == list(zip(
+        range(1, 22),
+        ["a", "a", "b", "yy_gauge", "zz_gauge", "dd_counter", *["cc_histogram"] * 6, "cc_histogram_count",
+         *["bb_timer"] * 6, "bb_timer_count", "aa_meter_total"],
+        ["l=x", "l=y", None, None, None, None, *quantiles, None, *quantiles, None, None],
+    ))

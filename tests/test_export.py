@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import math
 import os
 
@@ -12,7 +14,7 @@ from telemetron.operators import export, labels
 from telemetron.plans import queries as Q
 from telemetron.schemas import JVM_SAMPLES, READINGS
 from telemetron.session import fresh_dir
-from telemetron.sinks.delivery import FileTransport, deliver
+from telemetron.sinks.delivery import FileTransport, HttpTransport, deliver
 from telemetron.sources.tables import read_readings, read_table, write_readings
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -173,8 +175,6 @@ class RecordingConnection:
 
 
 def test_http_transport_reuses_one_connection_per_host():
-    from telemetron.sinks.delivery import HttpTransport
-
     RecordingConnection.opened = 0
     t = HttpTransport(connection_factory=RecordingConnection).open()
     for i in range(5):
@@ -184,6 +184,37 @@ def test_http_transport_reuses_one_connection_per_host():
     assert RecordingConnection.opened == 2
 
 
+class FailingConnection(RecordingConnection):
+    """Times out on every request; made up for the test."""
+
+    requests = 0
+
+    def request(self, *args, **kwargs):
+        FailingConnection.requests += 1
+        raise TimeoutError("made-up timeout")
+
+
+def test_http_transport_never_sends_a_request_twice():
+    t = HttpTransport(connection_factory=FailingConnection).open()
+    with pytest.raises(TimeoutError):
+        t.send("http://gw.invalid:9091/metrics/job/j", "POST", "x 1.0\n")
+    assert FailingConnection.requests == 1
+
+
+def test_standard_requests_carry_each_push(spark, sf_dir):
+    from telemetron.plans import queries
+
+    samples = read_table(spark, sf_dir, "jvm_samples")
+    got = {(r["process_id"], r["push_seq"]): r for r in queries.standard_push_requests(spark, sf_dir).collect()}
+    assert len(got) == samples.select("process_id", "push_seq").distinct().count()
+    assert sum(r["n_samples"] for r in got.values()) == samples.count()
+    blocks = {}
+    for r in export.render_standard_exposition(samples).collect():
+        blocks.setdefault((r["process_id"], r["push_seq"]), []).append((r["family"], r["block"]))
+    for key, parts in blocks.items():
+        assert got[key]["body"] == "".join(block for _, block in sorted(parts))
+
+
 def test_report_text_equals_blocks_in_family_order(spark, sf_dir):
     from telemetron.operators.reports import current_report
 

@@ -21,7 +21,7 @@ def test_registry_report_job_outputs(spark, sf_dir):
     skipped = spark.read.parquet(f"{out}/skipped")
     assert skipped.count() > 0 and skipped.where(F.col("status") != "skipped").count() == 0
     # Every family appears once per report text.
-    row = text.orderBy("process_id", "tick").first()
+    row = text.orderBy("url", "tick").first()
     types = [line for line in row["text"].splitlines() if line.startswith("# TYPE ")]
     assert len(types) == len(set(types))
 

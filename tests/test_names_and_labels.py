@@ -13,11 +13,11 @@ from telemetron.operators import labels
 
 # (raw_name, sanitised, executor): YARN-style, plain, mixed-case and odd names.
 NAME_CASES = [
-    ("application_1495474513333_0001.2.jvm.heap.committed", "jvm_heap_committed", "2"),
-    ("anyother.nuts.eaten", "anyother_nuts_eaten", None),
-    ("anyOther.Nuts.Eaten", "anyother_nuts_eaten", None),
-    ("application_1495474513333_0001.5.jvm.heap.committed", "jvm_heap_committed", "5"),
-    ("testTimerForMetricsSink.timer", "testtimerformetricssink_timer", None),
+    ("application_1772409600000_0042.7.shuffle.bytesWritten", "shuffle_byteswritten", "7"),
+    ("orders.rejected", "orders_rejected", None),
+    ("Orders.Rejected-Today", "orders_rejected_today", None),
+    ("application_1772409600000_0042.11.disk.free", "disk_free", "11"),
+    ("checkout latency.ms", "checkout_latency_ms", None),
     ("application_1_1.driver.BlockManager.memory.memUsed_MB", "blockmanager_memory_memused_mb", "driver"),
     ("app-20240101-0001.3.jvm.PS-MarkSweep.count", "app_20240101_0001_3_jvm_ps_marksweep_count", None),
     ("Application_1.2.x", "application_1_2_x", None),
@@ -25,7 +25,7 @@ NAME_CASES = [
     ("applicationMaster.pending", "applicationmaster_pending", "pending"),
     ("application_1", "application_1", None),
     ("application_1.", "application_1_", None),
-    ("someOther.Beans.Counted", "someother_beans_counted", None),
+    ("9lives:cache/hits", "9lives:cache_hits", None),
 ]
 
 
