@@ -92,6 +92,7 @@ class ByteLevelTokenizer:
         self.tokenizer = Tokenizer.from_str(contents)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(".,;:!?", self._encode(list(".,;:!?"))))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         out = []
@@ -100,14 +101,30 @@ class ByteLevelTokenizer:
             out += [array("I", encoding.ids).tobytes() for encoding in found]
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the tokens of words that follow a space.
+
+        ASCII letters go straight to the merge rules, where ``Ġ`` stands for the space: nothing parts them.  A
+        mark after them is always tokenised by itself.
+        """
+        rest, tokenize = [], self.tokenizer.model.tokenize
+        for word in words:
+            mark = word[-1] if word[-1] in self.marks else ""
+            letters = word[:-1] if mark else word
+            if letters.isascii() and letters.isalpha():
+                ids = self.known.get(letters) or array("I", [t.id for t in tokenize("Ġ" + letters)]).tobytes()
+                self.known[word] = ids + self.marks[mark] if mark else ids
+            else:
+                rest.append(word)
+        self.known.update(zip(rest, self._encode([" " + word for word in rest])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.split(" ") for text in texts]
         words = set().union(*(own[1:] for own in split))
         new = words - self.known.keys()
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, words
-        new = [w for w in new if w and not w[0].isspace()]
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
+        self._learn([w for w in new if w and not w[0].isspace()])
         out = self._encode([own[0] for own in split])
         for i, own in enumerate(split):
             rest = list(map(self.known.get, own[1:]))
