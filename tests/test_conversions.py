@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import math
 
-from pyspark.sql import functions as F
 
 from telemetron.operators import convert, observations, reports
 from telemetron.schemas import READINGS

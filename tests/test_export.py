@@ -7,7 +7,6 @@ import pytest
 import math
 import os
 
-from pyspark.sql import functions as F
 
 from telemetron.functions import format_sample_value, url_path_value
 from telemetron.operators import export, labels

@@ -6,7 +6,6 @@ import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from telemetron.functions import executor_id, is_site_local, sanitize_metric_name, strip_app_prefix
 from telemetron.operators import labels
