@@ -7,8 +7,9 @@ later word that begins alike goes on from there.  A word's last node holds its t
 
 from __future__ import annotations
 
+import gc
 import math
-from collections import Counter
+from functools import lru_cache
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -17,8 +18,10 @@ from telemetron.llm.batches import map_texts
 
 #: Written before each word, as in the vocabulary file.
 WORD_START = "▁"
-#: Nodes that a task keeps; beyond them it starts a new trie.
-MAX_NODES = 1_000_000
+#: Nodes that a worker keeps; beyond them it starts a new trie.
+MAX_NODES = 300_000
+#: Distinct words whose token counts a worker remembers.
+KNOWN_WORDS = 2_000_000
 
 
 def unigram_scores(model_file: str) -> dict[str, float]:
@@ -39,59 +42,86 @@ def unigram_scores(model_file: str) -> dict[str, float]:
 class TokenTrie:
     """Best scores and token counts of word prefixes.
 
-    A node is [children, score, tokens].  A character that no piece holds costs one token for each of its
+    A node is [children, score, tokens, begun]; ``begun`` has the pieces that may go on after the node, each with
+    score and tokens of the prefix before it.  A character that no piece holds costs one token for each of its
     UTF-8 bytes, each scored below the rarest piece.  Of equally good segmentations the one with the
     shortest last piece counts.
     """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
-        self.byte_score = min(scores.values(), default=0.0) - 1
-        self.root: list = [{}, 0.0, 0]
+        self.pieces: dict = {}  # nested by character; the score of a whole piece stands under ""
+        self.byte_score = -1.0
+        for piece, score in scores.items():
+            self.byte_score = min(self.byte_score, score - 1)
+            place = self.pieces
+            for char in piece:
+                place = place.setdefault(char, {})
+            place[""] = score
+        self.clear()
+
+    def clear(self) -> None:
+        self.root: list = [{}, 0.0, 0, ()]
         self.nodes = 1
 
     def count(self, word: str) -> int:
-        node, path = self.root, [self.root]
-        for end, char in enumerate(word, 1):
+        node = self.root
+        for char in word:
             following = node[0].get(char)
             if following is None:
-                following = node[0][char] = [{}, *self._forward(word, end, path)]
-                self.nodes += 1
+                following = node[0][char] = self._extend(node, char)
             node = following
-            path.append(node)
         return node[2]
 
-    def _forward(self, word: str, end: int, path: list) -> tuple[float, int]:
-        """Score and tokens of the prefix that ends at ``end``, from those of all shorter prefixes."""
-        size = len(word[end - 1].encode())
-        best, tokens = path[end - 1][1] + size * self.byte_score, path[end - 1][2] + size
-        for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-            score = self.scores.get(word[start:end])
-            if score is not None and path[start][1] + score > best:
-                best, tokens = path[start][1] + score, path[start][2] + 1
-        return best, tokens
+    def _extend(self, node: list, char: str) -> list:
+        """The node for the prefix of ``node`` and one more character."""
+        self.nodes += 1
+        _, score, tokens, begun = node
+        size = 1 if char.isascii() else len(char.encode())
+        best, fewest, going_on = score + size * self.byte_score, tokens + size, []
+        for piece, before, tokens_before in ((self.pieces, score, tokens), *begun):
+            piece = piece.get(char)
+            if piece is not None:
+                going_on.append((piece, before, tokens_before))
+                gain = piece.get("")
+                if gain is not None and before + gain > best:
+                    best, fewest = before + gain, tokens_before + 1
+        return [{}, best, fewest, going_on]
+
+
+class TokenCounter:
+    """Token counts of words, each segmented once for as long as it is remembered."""
+
+    def __init__(self, scores: dict[str, float]):
+        self.trie = TokenTrie(scores)
+        self.known: dict[bytes, int] = {}
+
+    def __call__(self, texts: list) -> dict:
+        split = [(text or b"").split() for text in texts]
+        words = set().union(*split)
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, words
+        gc.disable()  # nodes hold no cycles, and looking for some takes longer than making the nodes
+        try:
+            for word in sorted(new):
+                if self.trie.nodes > MAX_NODES:
+                    self.trie.clear()
+                self.known[word] = self.trie.count(WORD_START + word.decode())
+        finally:
+            gc.enable()
+        return {
+            "n_words": [len(own) for own in split],
+            "n_tokens": [sum(map(self.known.__getitem__, own)) for own in split],
+        }
+
+
+@lru_cache(maxsize=1)
+def _counter(scores: tuple[tuple[str, float], ...]) -> TokenCounter:
+    """One for all tasks of a Python worker, so later tasks know the words of earlier ones."""
+    return TokenCounter(dict(scores))
 
 
 def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document ``n_words`` (parted by ASCII white space) and ``n_tokens``; null and blank texts have 0 of both."""
-    scores = docs.sparkSession.sparkContext.broadcast(unigram_scores(model_file))
-
-    def make():
-        state = {"trie": TokenTrie(scores.value), "known": {}}
-
-        def function(texts: list) -> dict:
-            words = [Counter((text or b"").split()) for text in texts]
-            if state["trie"].nodes > MAX_NODES:
-                state.update(trie=TokenTrie(scores.value), known={})
-            trie, known = state["trie"], state["known"]
-            for word in set().union(*words) - known.keys():
-                known[word] = trie.count(WORD_START + word.decode())
-            return {
-                "n_words": [own.total() for own in words],
-                "n_tokens": [sum(known[w] * n for w, n in own.items()) for own in words],
-            }
-
-        return function
-
-    return map_texts(docs, id_col, text_col, "n_words long, n_tokens long", make)
+    scores = docs.sparkSession.sparkContext.broadcast(tuple(unigram_scores(model_file).items()))
+    return map_texts(docs, id_col, text_col, "n_words long, n_tokens long", lambda: _counter(scores.value))
