@@ -13,7 +13,7 @@ from telemetron.functions.names import executor_id as _executor_id
 from telemetron.functions.names import sanitize_metric_name as _sanitize
 from telemetron.functions.names import strip_app_prefix as _strip
 from telemetron.functions.network import is_site_local as _site_local
-from telemetron.operators import convert, export, health, history, labels, observations, progress, reports
+from telemetron.operators import convert, export, health, history, labels, observations, progress, reports, trends
 from telemetron.plans import jobs, state
 from telemetron.schemas import PROGRESS, READINGS
 from telemetron.session import fresh_dir, qualified_path
@@ -342,6 +342,28 @@ def delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.delivery_job(spark, base_dir)
 
 
+# -- trends ----------------------------------------------------------------------------------
+
+def silent_queries(spark: SparkSession, base_dir: str, silence: str = "6 hours") -> DataFrame:
+    return trends.silent_queries(_t(spark, base_dir, "progress"), silence)
+
+
+def batch_time_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.batch_time_breakdown(_t(spark, base_dir, "progress"))
+
+
+def state_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.state_growth(_t(spark, base_dir, "progress"))
+
+
+def gc_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.gc_pressure(_t(spark, base_dir, "jvm_samples"))
+
+
+def executor_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.executor_skew(_t(spark, base_dir, "readings"))
+
+
 # -- state tables -----------------------------------------------------------------------------
 
 def registry_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,8 +69,12 @@ class StateTable:
 
 
 def _already(table: StateTable, batch_id: str | list[str]) -> bool:
+    """Whether the batch was merged before; a batch of several ids must be new or merged as a whole."""
     ids = [batch_id] if isinstance(batch_id, str) else batch_id
-    return not table.not_applied(ids)
+    new = table.not_applied(ids)
+    if new and len(new) < len(set(ids)):
+        raise ValueError(f"{len(set(ids)) - len(new)} of {len(set(ids))} batch ids were merged before; pass only new rows")
+    return not new
 
 
 # -- registry state -----------------------------------------------------------------

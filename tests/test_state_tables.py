@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetron.operators import progress, reports
@@ -50,3 +51,13 @@ def test_merge_landing_merges_each_file_once(spark, sf_dir):
     assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS) == 4
     assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS) == 0
     assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events)))
+
+
+def test_partly_merged_batch_is_refused(spark, small_dir):
+    events = read_table(spark, small_dir, "progress")
+    table = state.StateTable(spark, fresh_dir(spark, "progress-state"))
+    assert state.merge_progress(table, events, ["a", "b"])
+    assert not state.merge_progress(table, events, ["b", "a"])
+    with pytest.raises(ValueError, match="1 of 2"):
+        state.merge_progress(table, events, ["b", "c"])
+    assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events)))
