@@ -38,3 +38,8 @@ def tick_start(ts: Column | str, period: str | int | float) -> Column:
     us = F.unix_micros(c)
     p = F.lit(period_micros(period))
     return F.timestamp_micros(us - F.pmod(us, p))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of ``ts``, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

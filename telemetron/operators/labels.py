@@ -88,10 +88,12 @@ def attach_labels(samples: DataFrame, labels: DataFrame) -> DataFrame:
     A process without labels gets the defaults.  The label table has one row
     per process, so the left join never multiplies samples.
     """
-    joined = samples.join(labels, "process_id", "left")
-    return joined.withColumn("driver", F.coalesce("driver", F.lit(UNDEFINED))).withColumn(
-        "cluster_id", F.coalesce("cluster_id", F.lit(UNDEFINED))
-    )
+    return with_default_labels(samples.join(labels, "process_id", "left"))
+
+
+def with_default_labels(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``undefined`` where ``driver`` or ``cluster_id`` is null."""
+    return rows.withColumns({c: F.coalesce(c, F.lit(UNDEFINED)) for c in ("driver", "cluster_id")})
 
 
 def grouping_key_map(processes: DataFrame, addresses: DataFrame, readings: DataFrame,

@@ -15,15 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetron.functions.ticks import utc_day
+from telemetron.operators.series import with_previous
+
 QUERY = ["driver", "query_id"]
 BATCH_STAGES = ["addBatch", "getBatch", "getOffset", "queryPlanning", "walCommit"]
 GC_SECONDS = "jvm_gc_collection_seconds_sum"
 
 
-def _utc_day(ts: str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def _seconds(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1e6)
 
@@ -100,7 +99,7 @@ def state_growth(progress: DataFrame) -> DataFrame:
 
     events = progress.select(*QUERY, "seq", "ts", "state_operators").distinct()
     days = (
-        events.select(*QUERY, "seq", _utc_day("ts").alias("day"), operators.alias("operators"))
+        events.select(*QUERY, "seq", utc_day("ts").alias("day"), operators.alias("operators"))
         .where(F.size("operators") > 0)
         .select(*QUERY, "seq", "day", total("num_rows_total").alias("rows"), total("num_rows_updated").alias("updated"))
         .groupBy(*QUERY, "day")
@@ -119,23 +118,17 @@ def gc_pressure(jvm_samples: DataFrame) -> DataFrame:
     """Per process and collector: seconds spent collecting, their share of the time, and the worst interval's share.
 
     The exported value only grows; if it fell, the process restarted and the
-    new value is the time spent since.  Each day is compared by itself, going
-    on from the last sample of the day before it.
+    new value is the time spent since.
     """
     samples = jvm_samples.where((F.col("name") == GC_SECONDS) & ~F.isnan("value")).select(
         F.struct("process_id", F.col("label_value").alias("gc")).alias("series"),
-        _utc_day("ts").alias("day"),
-        F.struct("ts", "push_seq", "value").alias("sample"),
-    )
-    days = samples.groupBy("series", "day").agg(F.max("sample").alias("last"))
-    day_before = F.lag("last").over(Window.partitionBy("series").orderBy("day"))
-    inside = Window.partitionBy("series", "day").orderBy("sample")
-    steps = samples.join(days.select("series", "day", day_before.alias("carried")), ["series", "day"]).select(
-        "series", "sample.*", F.coalesce(F.lag("sample").over(inside), "carried").alias("prev")
+        utc_day("ts").alias("day"),
+        F.struct("ts", "push_seq", "value").alias("entry"),
     )
-    grown = F.col("value") - F.col("prev.value")
+    steps = with_previous(samples).select("series", "entry.*", "previous")
+    grown = F.col("value") - F.col("previous.value")
     spent = F.when(grown >= 0, grown).when(grown < 0, F.col("value"))
-    passed = _seconds(F.col("prev.ts"), F.col("ts"))
+    passed = _seconds(F.col("previous.ts"), F.col("ts"))
     totals = steps.groupBy("series").agg(
         F.count(F.lit(1)).alias("pushes"),
         F.coalesce(F.sum(spent), F.lit(0.0)).alias("gc_seconds"),

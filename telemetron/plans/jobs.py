@@ -25,8 +25,10 @@ from telemetron.operators.export import (
     requests_from_texts,
     standard_exposition_blocks,
 )
+from telemetron.operators.gateway import delete_requests, last_pushes, pushed_families, scraped_families
 from telemetron.operators.labels import attach_labels, grouping_key_path, process_labels
-from telemetron.operators.observations import accumulate_counts, snapshot_quantiles
+from telemetron.operators.observations import accumulate_counts, fleet_latency, snapshot_quantiles
+from telemetron.operators.offsets import offset_faults, source_offsets
 from telemetron.operators.progress import fold_progress, progress_metrics, progress_samples
 from telemetron.operators.reports import (
     current_report,
@@ -34,6 +36,7 @@ from telemetron.operators.reports import (
     periodic_report,
     standard_push_labels,
 )
+from telemetron.operators.rollup import daily_rollup
 from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport, deliver
 from telemetron.sources.progress_docs import TYPED_COLUMNS, parse_progress_docs
@@ -226,3 +229,63 @@ def delivery_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     statuses = deliver(requests, transport or FileTransport(qualified_path(spark, f"{out}/outbox")), key=["url"])
     statuses.write.mode("overwrite").parquet(f"{out}/statuses")
     return spark.read.parquet(f"{out}/statuses")
+
+
+def gateway_scrape_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What a monitoring server scrapes once the whole fleet has pushed; the pushed families are in ``families``."""
+    out = _out(spark, out_dir, "gateway_scrape")
+    readings = read_readings(spark, table_path(base_dir, "readings"))
+    labels = _labels(spark, base_dir, readings, out)
+    jvm_samples, progress = read_table(spark, base_dir, "jvm_samples"), read_table(spark, base_dir, "progress")
+    pushed_families(readings, jvm_samples, progress, labels).write.mode("overwrite").parquet(f"{out}/families")
+    scraped_families(spark.read.parquet(f"{out}/families")).write.mode("overwrite").parquet(f"{out}/scrape")
+    return spark.read.parquet(f"{out}/scrape")
+
+
+def gateway_cleanup_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        gateway: str = DEFAULT_GATEWAY, silence: str = "24 hours") -> DataFrame:
+    """Delete requests for grouping keys that nobody has pushed to for ``silence``; all keys are in ``pushes``."""
+    out = _out(spark, out_dir, "gateway_cleanup")
+    readings = read_readings(spark, table_path(base_dir, "readings"))
+    jvm_samples, progress = read_table(spark, base_dir, "jvm_samples"), read_table(spark, base_dir, "progress")
+    pushes = last_pushes(readings, jvm_samples, progress, _labels(spark, base_dir, readings))
+    pushes.write.mode("overwrite").parquet(f"{out}/pushes")
+    requests = delete_requests(spark.read.parquet(f"{out}/pushes"), gateway, silence)
+    requests.write.mode("overwrite").parquet(f"{out}/requests")
+    return spark.read.parquet(f"{out}/requests")
+
+
+def registry_rollup_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        period: str = "10 seconds") -> DataFrame:
+    """Daily history of every exported series, labelled, in a table with one folder per day."""
+    out = _out(spark, out_dir, "registry_rollup")
+    readings = read_readings(spark, table_path(base_dir, "readings"))
+    history = attach_labels(daily_rollup(periodic_report(readings, period)), _labels(spark, base_dir, readings))
+    history.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/history")
+    return spark.read.schema(history.schema).parquet(f"{out}/history").select(
+        "process_id", "raw_name", "kind", "name", "quantile", "day", "samples", "min_value", "max_value", "avg_value",
+        "last_value", "increase", *LABEL_COLUMNS,
+    )
+
+
+def offset_audit_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that streaming queries skipped or read twice, per source partition.
+
+    Sources whose offsets have another form are in ``set_aside``.
+    """
+    out = _out(spark, out_dir, "offset_audit")
+    source_offsets(read_table(spark, base_dir, "progress")).write.mode("overwrite").parquet(f"{out}/offsets")
+    offsets = spark.read.parquet(f"{out}/offsets")
+    offsets.where(~F.col("readable")).select("driver", "seq", "source", "start_offset", "end_offset").distinct().write.mode(
+        "overwrite"
+    ).parquet(f"{out}/set_aside")
+    offset_faults(offsets).write.mode("overwrite").parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/audit")
+
+
+def fleet_latency_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily latency of each application over all its processes, from raw timer values."""
+    out = _out(spark, out_dir, "fleet_latency")
+    latency = fleet_latency(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "processes"))
+    latency.write.mode("overwrite").parquet(f"{out}/latency")
+    return spark.read.parquet(f"{out}/latency")

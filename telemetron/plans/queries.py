@@ -342,6 +342,26 @@ def delivery_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.delivery_job(spark, base_dir)
 
 
+def gateway_scrape_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.gateway_scrape_job(spark, base_dir)
+
+
+def gateway_cleanup_job(spark: SparkSession, base_dir: str, host: str = GATEWAY, silence: str = "24 hours") -> DataFrame:
+    return jobs.gateway_cleanup_job(spark, base_dir, gateway=host, silence=silence)
+
+
+def registry_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.registry_rollup_job(spark, base_dir)
+
+
+def offset_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.offset_audit_job(spark, base_dir)
+
+
+def fleet_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.fleet_latency_job(spark, base_dir)
+
+
 # -- trends ----------------------------------------------------------------------------------
 
 def silent_queries(spark: SparkSession, base_dir: str, silence: str = "6 hours") -> DataFrame:
