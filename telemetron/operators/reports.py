@@ -225,13 +225,12 @@ def series_cardinality(readings: DataFrame, processes: DataFrame) -> DataFrame:
 def series_cardinality_approx(readings: DataFrame, processes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct series and processes per cluster and family (HyperLogLog++).
 
-    One aggregation with mergeable sketches and no distinct shuffle.  The
-    sketch is fed a 64-bit hash of the series key instead of a concatenated
+    Readings are reduced to the series they hold before names are derived; the
+    sketches merge without another distinct shuffle.  The sketch is fed a 64-bit hash of the series key instead of a concatenated
     string.  ``rsd`` 0.01 keeps a 5% error bound at about five standard errors.
     """
-    keep = ["process_id", "raw_name", "kind"]
-    samples = to_samples(with_slots(readings, keep), keep).select("process_id", "family", "name", "quantile")
-    labelled = samples.join(_process_clusters(processes), "process_id", "left").withColumn(
+    series = converted_series(readings).select("process_id", *sample_names())
+    labelled = series.join(_process_clusters(processes), "process_id", "left").withColumn(
         "cluster_id", F.coalesce("cluster_id", F.lit(UNDEFINED))
     )
     series_id = F.xxhash64("process_id", "name", F.coalesce("quantile", F.lit("\u0002")))

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from telemetron import KEY
 from telemetron.functions.names import APP_PREFIX, executor_id
-from telemetron.functions.ticks import period_micros
+from telemetron.functions.ticks import period_micros, tick_start
 from telemetron.operators.convert import (
     QUANTILE_COLUMNS,
     SAMPLE_COLUMNS,
@@ -127,20 +127,25 @@ def periodic_report_stream(readings: DataFrame, out_dir: str, period: str = "10
     return run_until_caught_up(_writer(report, out_dir, "append").format("parquet").option("path", f"{out_dir}/report"))
 
 
+def _open_since(query, period: str) -> Column | None:
+    """Start of the latest tick that the stream's last watermark has finished; None when no watermark is known."""
+    progress = (query.lastProgress if query is not None else None) or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    watermark = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    return F.timestamp_micros(F.lit(int(watermark.timestamp() * 1_000_000) - period_micros(period)))
+
+
 def open_readings(query, readings: DataFrame, period: str) -> DataFrame:
     """Rows of ``readings`` in ticks the stream may not have finished: those ending after its last watermark.
 
     Without a known watermark (no progress yet in this run) every row counts as open.
     """
-    progress = (query.lastProgress if query is not None else None) or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
+    since = _open_since(query, period)
+    if since is None:
         return readings
-    step = period_micros(period)
-    wm = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    cutoff_us = int(wm.timestamp() * 1_000_000) - step
-    recent = readings.where(F.col("ts") > F.timestamp_micros(F.lit(cutoff_us)))  # prunes files and row groups
-    return recent.where(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(step)) > F.lit(cutoff_us))
+    return readings.where(F.col("ts") > since).where(tick_start("ts", period) > since)  # the first prunes files
 
 
 def close_periodic_report(query, readings: DataFrame, out_dir: str, period: str = "10 seconds") -> None:
@@ -150,7 +155,9 @@ def close_periodic_report(query, readings: DataFrame, out_dir: str, period: str
     already written are skipped, so every tick is written once.
     """
     group = ["process_id", "tick", "raw_name", "kind"]
-    written = readings.sparkSession.read.parquet(f"{out_dir}/report").select(*group).distinct()
+    written = readings.sparkSession.read.parquet(f"{out_dir}/report").select(*group)
+    since = _open_since(query, period)
+    written = written if since is None else written.where(F.col("tick") > since)
     periodic_report(open_readings(query, readings, period), period).join(written, group, "left_anti").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/closing")

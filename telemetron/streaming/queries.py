@@ -15,7 +15,7 @@ from telemetron.operators.labels import process_labels
 from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport
 from telemetron.sources.tables import read_table
-from telemetron.streaming import jobs
+from telemetron.streaming import jobs, pushes
 
 GATEWAY = "gw.invalid:9091"
 
@@ -125,3 +125,18 @@ def registry_push_stream(spark: SparkSession, base_dir: str, out_dir: str | None
                                       period, delay)
     jobs.close_registry_push(query, batch, labels, out, host, transport, period)
     return jobs.finish_registry_push(spark, out)
+
+
+def exporter_push_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                         host: str = GATEWAY, transport=None, delay: str = "2 hours") -> DataFrame:
+    """Push everything the exporters push: each report's standard samples, then its registry; returns the requests."""
+    out = out_dir or fresh_dir(spark, "exporter_push_stream")
+    readings, jvm_samples = read_table(spark, base_dir, "readings"), read_table(spark, base_dir, "jvm_samples")
+    labels = process_labels(read_table(spark, base_dir, "processes"), read_table(spark, base_dir, "addresses"), readings)
+    labels.write.mode("overwrite").parquet(f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    transport = transport or FileTransport(qualified_path(spark, f"{out}/outbox"))
+    streams = [_stream(spark, base_dir, name, max_files) for name in ("readings", "jvm_samples")]
+    query = pushes.exporter_push_stream(*streams, labels, out, host, transport, delay)
+    pushes.close_exporter_push(query, readings, jvm_samples, labels, out, host, transport)
+    return pushes.finish_exporter_push(spark, out)

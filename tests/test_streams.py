@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from telemetron.operators import convert, export, labels, observations, progress, reports
@@ -107,8 +109,16 @@ def test_snapshot_quantiles_stream_within_rank_error(spark, sf_dir, splits):
     got = {tuple(r[:3]): r for r in jobs.finish_snapshot_quantiles(spark, out).collect()}
     exact = {tuple(r[:3]): r for r in observations.snapshot_quantiles(read_table(spark, sf_dir, "observations")).collect()}
     assert got.keys() == exact.keys()
-    for k in exact:
-        assert got[k]["count"] == exact[k]["count"]
+    groups = ["process_id", "raw_name", "kind"]
+    values = {tuple(r[:3]): sorted(r["values"]) for r in observations.distinct_observations(
+        read_table(spark, sf_dir, "observations"), ["histogram", "timer"]).groupBy(*groups).agg(F.collect_list("value").alias("values")).collect()}
+    for k, ordered in values.items():
+        n = len(ordered)
+        assert got[k]["count"] == exact[k]["count"] == n
+        for share, column in zip(convert.QUANTILE_FRACTIONS, convert.QUANTILE_COLUMNS):
+            # Ranks that the value holds, against the wanted one.
+            low, high = bisect_left(ordered, got[k][column]) + 1, bisect_right(ordered, got[k][column])
+            assert low <= high and low - 1 - n / 10_000 <= share * n <= high + 1 + n / 10_000, (k, column)
 
 
 def test_merge_pushes_stream_equals_batch(spark, sf_dir, splits):
@@ -234,3 +244,42 @@ def test_registry_push_stream_equals_batch_job(spark, sf_dir):
     assert_same_rows(got, before)
     statuses = spark.read.parquet(f"{out}/deliveries")
     assert statuses.count() == got.count() and statuses.where(~F.col("ok")).count() == 0
+
+
+def test_exporter_pushes_each_request_once_and_in_order(spark, sf_dir):
+    """Both tables land a day at a time; every report and every standard push is sent, and none again on resuming."""
+    from telemetron.operators.labels import process_labels
+    from telemetron.streaming import pushes
+
+    names = ["readings", "jvm_samples"]
+    readings, jvm_samples = [read_table(spark, sf_dir, name) for name in names]
+    labels = process_labels(read_table(spark, sf_dir, "processes"), read_table(spark, sf_dir, "addresses"), readings).persist()
+    days = {}
+    for name, rows in zip(names, [readings, jvm_samples]):
+        days[name] = fresh_dir(spark, f"{name}-days-exporter")
+        rows.withColumn("day", F.date_format("ts", "yyyyMMdd")).repartition("day").write.partitionBy("day").parquet(days[name])
+    out = fresh_dir(spark, "exporter")
+    transport = FailingForOneDriver(f"{out}/outbox")
+
+    def run():
+        streams = [stream_of(spark, days[name], name) for name in names]
+        query = pushes.exporter_push_stream(*streams, labels, out, "gw", transport)
+        pushes.close_exporter_push(query, readings, jvm_samples, labels, out, "gw", transport)
+        return spark_rows(pushes.finish_exporter_push(spark, out))
+
+    first = run()
+    got = pushes.finish_exporter_push(spark, out)
+    standard = export.standard_push_requests(jvm_samples, labels, "gw").select("process_id", "push_seq", "url", "n_families", "body")
+    assert_same_rows(got.where("part = 'standard'").select(*standard.columns), spark_rows(standard))
+    by = ["process_id", "tick"]
+    texts = export.exposition_texts(reports.periodic_report(readings).withColumn("help", F.lit("")), by)
+    registry = export.requests_from_texts(texts, labels, "gw", by).drop("method")
+    assert_same_rows(got.where("part = 'registry'").select(*registry.columns), spark_rows(registry))
+    refused = F.col("url").contains("/driver/orders-enrichment/")
+    assert got.where(F.col("delivered") == refused).count() == 0
+    sent = spark.read.parquet(f"{out}/sent").withColumn("place", F.when(F.col("part") == "standard", 0).otherwise(1))
+    assert sent.where("run LIKE 'batch-%'").count() > 0
+    later = F.lead("sent_at_ms").over(Window.partitionBy("url").orderBy("tick", "place", "push_seq"))
+    assert sent.withColumn("later", later).where("later < sent_at_ms").count() == 0
+    assert_same_rows(got, first)
+    assert run().rows and pushes.finish_exporter_push(spark, out).count() == len(first)
