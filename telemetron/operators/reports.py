@@ -226,8 +226,8 @@ def series_cardinality_approx(readings: DataFrame, processes: DataFrame, rsd: fl
     """Approximate distinct series and processes per cluster and family (HyperLogLog++).
 
     Readings are reduced to the series they hold before names are derived; the
-    sketches merge without another distinct shuffle.  The sketch is fed a 64-bit hash of the series key instead of a concatenated
-    string.  ``rsd`` 0.01 keeps a 5% error bound at about five standard errors.
+    sketches merge without another distinct shuffle.  They are fed a 64-bit hash
+    of the series key instead of a concatenated string.  ``rsd`` 0.01 keeps a 5% error bound at about five standard errors.
     """
     series = converted_series(readings).select("process_id", *sample_names())
     labelled = series.join(_process_clusters(processes), "process_id", "left").withColumn(

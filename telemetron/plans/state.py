@@ -1,31 +1,35 @@
 """Current-state tables merged incrementally from batches of rows.
 
-A state table is a sequence of versions under one folder: ``v=<n>`` holds the
-full state after batch ``n`` was merged, and ``log`` lists the merged batch
-ids with their version.  A version is written completely before its log row
-is appended, so a job that dies mid-merge leaves the previous version current,
-and a re-run skips batches already in the log.
+A state table is split into parts by a hash of its rows' owner (a process, an
+application).  Merging batch ``n`` writes the parts it touches as version
+``v=<n>``; the others stay where an earlier version wrote them.  ``log`` lists
+the merged batch ids with their version and its parts.  A version is written
+completely before its log row is appended, so a job that dies mid-merge leaves
+the previous state current, and a re-run skips batches already in the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from telemetron import KEY
 from telemetron.operators.progress import METRIC_COLUMNS, progress_events
 from telemetron.operators.reports import READING_COLUMNS
+from telemetron.sources.tables import read_parquet_stream
+from telemetron.streaming.sinks import run_until_caught_up
 
-LOG_SCHEMA = "version BIGINT, batch_id STRING"
+LOG_SCHEMA = "version BIGINT, batch_id STRING, parts ARRAY<INT>"
 
 
 class StateTable:
-    """A versioned state table with a log of merged batches."""
+    """A versioned state table of ``parts`` parts with a log of merged batches; ``parts`` never changes."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parts: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.parts = parts
 
     def log(self) -> DataFrame:
         """The merged batch ids with the version that includes them (empty before the first merge)."""
@@ -38,10 +42,6 @@ class StateTable:
         """The newest logged version, or None for a table nothing was merged into."""
         return self.log().agg(F.max("version")).first()[0]
 
-    def applied(self, batch_id: str) -> bool:
-        """Whether ``batch_id`` was merged already."""
-        return self.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def not_applied(self, batch_ids: list[str]) -> list[str]:
         """The ids in ``batch_ids`` that are not in the log (the log itself stays in Spark)."""
         if not batch_ids:
@@ -49,24 +49,31 @@ class StateTable:
         ids = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id STRING")
         return sorted(r[0] for r in ids.join(self.log(), "batch_id", "left_anti").collect())
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """The current state, or None before the first merge."""
-        v = self.current_version()
-        if v is None:
-            return None
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.path}/v={v}")
-
-    def commit(self, state: DataFrame, batch_ids: str | list[str]) -> int:
-        """Write ``state`` as the next version, then log every batch id it includes."""
+    def part(self, *owner: str) -> Column:
+        """The part that rows of ``owner`` belong to."""
+        return F.pmod(F.xxhash64(*owner), F.lit(self.parts)).cast("int")
+
+    def read(self, schema: str, parts: list[int] | None = None) -> DataFrame:
+        """The current state, or that of some ``parts``; no rows where nothing was merged yet."""
+        newest = self.log().select("version", F.explode("parts").alias("part")).groupBy("part").agg(F.max("version").alias("version"))
+        if parts is not None:
+            newest = newest.where(F.col("part").isin(parts))
+        folders = [f"{self.path}/v={r['version']}/part={r['part']}" for r in newest.collect()]  # at most one a part
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def commit(self, state: DataFrame, owner: list[str], parts: list[int], batch_ids: str | list[str]) -> int:
+        """Write the new state of ``parts`` as the next version, then log every batch id it includes."""
         ids = [batch_ids] if isinstance(batch_ids, str) else list(batch_ids)
         v = (self.current_version() or 0) + 1
-        state.write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        self.spark.createDataFrame([(v, b) for b in ids], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/log")
+        split = state.withColumn("part", self.part(*owner)).hint("rebalance", "part")
+        split.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/v={v}")
+        self.spark.createDataFrame([(v, b, parts) for b in ids], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/log")
         return v
 
+    def touched(self, batch: DataFrame, owner: list[str]) -> list[int]:
+        """The parts that have rows in ``batch``."""
+        return sorted(r[0] for r in batch.select(self.part(*owner)).distinct().collect())
+
 
 def _already(table: StateTable, batch_id: str | list[str]) -> bool:
     """Whether the batch was merged before; a batch of several ids must be new or merged as a whole."""
@@ -100,10 +107,10 @@ def merge_readings(table: StateTable, batch: DataFrame, batch_id: str | list[str
     """
     if _already(table, batch_id):
         return False
-    rows = batch.select(*READING_COLUMNS)
-    current = table.read(REGISTRY_SCHEMA)
-    merged = _newest(rows if current is None else current.select(*READING_COLUMNS).unionByName(rows))
-    table.commit(merged, batch_id)
+    parts = table.touched(batch, ["process_id"])
+    current = table.read(REGISTRY_SCHEMA, parts)
+    merged = _newest(current.select(*READING_COLUMNS).unionByName(batch.select(*READING_COLUMNS)))
+    table.commit(merged, ["process_id"], parts, batch_id)
     return True
 
 
@@ -156,10 +163,9 @@ def merge_progress(table: StateTable, batch: DataFrame, batch_id: str | list[str
     """Fold a batch of progress rows into the state table; False if the batch was merged before."""
     if _already(table, batch_id):
         return False
-    part = _partial_progress(batch)
-    current = table.read(PROGRESS_STATE_SCHEMA)
-    merged = part if current is None else _combine_progress(current.unionByName(part))
-    table.commit(merged, batch_id)
+    parts = table.touched(batch, KEY)
+    current = table.read(PROGRESS_STATE_SCHEMA, parts)
+    table.commit(_combine_progress(current.unionByName(_partial_progress(batch))), KEY, parts, batch_id)
     return True
 
 
@@ -178,16 +184,18 @@ def progress_state(table: StateTable) -> DataFrame:
     )
 
 
-def merge_landing(spark: SparkSession, landing: str, table: StateTable, merge, schema) -> int:
-    """Merge the Parquet files under ``landing`` that are not in the log yet, as one batch.
+def merge_landing(spark: SparkSession, landing: str, table: StateTable, merge, schema) -> bool:
+    """Merge the Parquet files that landed under ``landing`` since the last call; False if there were none.
 
-    Each file path is logged as a batch id in the same commit, so a re-run
-    after a failure merges only files not yet logged, and one run is one
-    Spark job however many files landed.  Returns the number of files merged.
+    A file stream keeps track of them in a checkpoint beside the state, so a
+    table takes its files from one folder.  A batch that was merged before a
+    failure is in the log and isn't merged again.
     """
-    files = spark.read.schema(schema).parquet(landing).inputFiles()
-    new = table.not_applied(list(files))
-    if not new:
-        return 0
-    merge(table, spark.read.schema(schema).parquet(*new), new)
-    return len(new)
+    merged = []
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        merged.append(merge(table, batch, f"landed-{epoch_id}"))
+
+    landed = read_parquet_stream(spark, landing, schema).writeStream
+    run_until_caught_up(landed.option("checkpointLocation", f"{table.path}/landing").foreachBatch(run))
+    return any(merged)

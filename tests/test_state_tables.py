@@ -44,12 +44,16 @@ def test_progress_state_counts_each_batch_once(spark, sf_dir):
 def test_merge_landing_merges_each_file_once(spark, sf_dir):
     events = read_table(spark, sf_dir, "progress")
     landing = fresh_dir(spark, "landing")
-    events.repartition(4).write.parquet(landing)
+    first = F.col("seq") % 3 > 0
+    events.where(first).repartition(4).write.parquet(landing)
     table = state.StateTable(spark, fresh_dir(spark, "prog-landing"))
     from telemetron.schemas import PROGRESS
 
-    assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS) == 4
-    assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS) == 0
+    assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS)
+    assert not state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS)
+    assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events.where(first))))
+    events.where(~first).write.mode("append").parquet(landing)
+    assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS)
     assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events)))
 
 
@@ -61,3 +65,14 @@ def test_partly_merged_batch_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="1 of 2"):
         state.merge_progress(table, events, ["b", "c"])
     assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events)))
+
+
+def test_merging_rewrites_only_touched_parts(spark, small_dir):
+    readings = read_table(spark, small_dir, "readings")
+    table = state.StateTable(spark, fresh_dir(spark, "parts"), parts=8)
+    state.merge_readings(table, readings, "all")
+    one = readings.where(F.col("process_id") == readings.first()["process_id"])
+    state.merge_readings(table, one, "one process")
+    parts = {r["batch_id"]: r["parts"] for r in table.log().collect()}
+    assert len(parts["one process"]) == 1 and len(parts["all"]) > 1
+    assert_same_rows(state.registry_state(table), spark_rows(reports.latest_readings(readings)))
