@@ -146,7 +146,7 @@ def _secret(text: str, key: bytes) -> str:
 #: Formats in order of precedence: name, pattern, and the pseudonym of a match (None: not valid, stays).
 FORMATS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
-    ("secret", r"(?:password|passwd|secret|token|api_?key)\s*[=:]\s*(?:\"[^\"\s]{6,}|'[^'\s]{6,}|[^\s\"',;]{6,})", _secret),
+    ("secret", r"(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*(?:\"[^\"\s]{6,}|'[^'\s]{6,}|[^\s\"',;]{6,})", _secret),
     ("access_key", r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])", _access_key),
     ("date", r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-])", _date),
     ("social", r"\d{3}-\d\d-\d{4}(?![\d-])", _social),

@@ -41,6 +41,13 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.pseudonymise_text(text, KEY)[0] == new != pseudonyms.pseudonymise_text(text, KEY[::-1])[0]
 
 
+@pytest.mark.parametrize("name", ["TOKEN = ", "Password: ", "API_KEY=", "apiKey=", "secret="])
+def test_secrets_are_found_in_any_case(name):
+    """The secret is made up for the test."""
+    new, found = pseudonyms.pseudonymise_text(f'Set {name}"9233A8EC77b1" first', KEY)
+    assert found == {"secret": 1} and "9233A8EC77b1" not in new and new.startswith(f'Set {name}"')
+
+
 def test_pseudonymise_rows(odd_docs, no_docs, texts):
     rows = pseudonyms.pseudonymise(odd_docs, KEY).collect()
     assert len(rows) == len(texts) + 3
