@@ -143,6 +143,8 @@ def _secret(text: str, key: bytes) -> str:
     return text[:start] + _permute_characters(value, key, "secret", alphabets)
 
 
+#: First group of a card number written in groups: issuers' numbers start with 22 to 27 or 3 to 6, unlike years.
+_ISSUED = r"(?:2[2-7]\d\d|[3-6]\d{3})"
 #: Formats in order of precedence: name, pattern, and the pseudonym of a match (None: not valid, stays).
 FORMATS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
@@ -150,26 +152,53 @@ FORMATS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("access_key", r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])", _access_key),
     ("date", r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-])", _date),
     ("social", r"\d{3}-\d\d-\d{4}(?![\d-])", _social),
-    ("card", r"\d(?:[ -]?\d){12,18}(?!\d)", _card),
+    ("card", rf"(?:\d{{13,19}}|{_ISSUED}(?:(?: \d{{4}}){{3}}|(?:-\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}))(?!\d)", _card),
     ("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _phone),
     ("address", r"\d{1,3}(?:\.\d{1,3}){3}(?![\d])(?!\.\d)", _address),
 ]
-_PATTERN = re.compile(r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(f"(?P<{n}>{p})" for n, p, _ in FORMATS) + ")", re.ASCII)
-_FUNCTIONS = {name: function for name, _, function in FORMATS}
+_BEFORE = r"(?<![A-Za-z0-9._%+-])"
+_START = re.compile(_BEFORE + "(?:" + "|".join(pattern for _, pattern, _ in FORMATS) + ")", re.ASCII)
+_FORMATS = [(name, re.compile(pattern, re.ASCII), function) for name, pattern, function in FORMATS]
+#: A card number in any other grouping.  It is looked for last, between the values found, so that it can't run into them.
+_LOOSE_CARD = re.compile(_BEFORE + r"\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
+
+
+def _value_at(text: str, start: int, key: bytes) -> tuple[str, int, str] | None:
+    """The first format with a valid value at ``start``, where the value ends, and its pseudonym."""
+    for name, pattern, function in _FORMATS:
+        match = pattern.match(text, start)
+        new = function(match[0], key) if match else None
+        if new is not None:
+            return name, match.end(), new
+    return None
 
 
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
-    """The text with all personal data replaced, and how many values of each format were."""
+    """The text with all personal data replaced, and how many values of each format were.
+
+    Where no format has a valid value, the search goes on with the next character, so a number beside a value
+    doesn't hide it.
+    """
     found: dict[str, int] = {}
 
-    def replace(match: re.Match) -> str:
-        new = _FUNCTIONS[match.lastgroup](match[0], key)
+    def loose(match: re.Match) -> str:
+        new = _card(match[0], key)
         if new is None:
             return match[0]
-        found[match.lastgroup] = found.get(match.lastgroup, 0) + 1
+        found["card"] = found.get("card", 0) + 1
         return new
 
-    return _PATTERN.sub(replace, text), found
+    out, done, at = [], 0, 0
+    while start := _START.search(text, at):
+        value = _value_at(text, start.start(), key)
+        if value is None:
+            at = start.start() + 1
+            continue
+        name, at, new = value
+        found[name] = found.get(name, 0) + 1
+        out += [_LOOSE_CARD.sub(loose, text[done : start.start()]), new]
+        done = at
+    return "".join([*out, _LOOSE_CARD.sub(loose, text[done:])]), found
 
 
 def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -48,6 +48,33 @@ def test_secrets_are_found_in_any_case(name):
     assert found == {"secret": 1} and "9233A8EC77b1" not in new and new.startswith(f'Set {name}"')
 
 
+@pytest.mark.parametrize(
+    "text, values",
+    [
+        ("4111 1111 1111 1111 123", {"4111 1111 1111 1111": "card"}),
+        ("4111111111111111 123", {"4111111111111111": "card"}),
+        ("4111-1111-1111-1111 12/27", {"4111-1111-1111-1111": "card"}),
+        ("2024 4111 1111 1111 1111", {"4111 1111 1111 1111": "card"}),
+        ("3782 822463 10005 1234", {"3782 822463 10005": "card"}),
+        ("415-555-0132 2024", {"415-555-0132": "phone"}),
+        ("7 415-555-0132 2024", {"415-555-0132": "phone"}),
+        ("4111 1111 1111 1111 10.20.30.40", {"4111 1111 1111 1111": "card", "10.20.30.40": "address"}),
+        ("4111 1111 1111 1111 415-555-0132", {"4111 1111 1111 1111": "card", "415-555-0132": "phone"}),
+        ("4111 1111 1111 1112 212-45-6789", {"212-45-6789": "social"}),
+        ("41 11 11 11 11 11 11 11", {"41 11 11 11 11 11 11 11": "card"}),
+    ],
+)
+def test_numbers_beside_a_value_do_not_hide_it(text, values):
+    """The personal data is made up for the test."""
+    new, found = pseudonyms.pseudonymise_text(f"See {text}, thanks", KEY)
+    assert found == Counter(values.values())
+    want = f"See {text}, thanks"
+    for value in values:
+        want = want.replace(value, pseudonyms.pseudonymise_text(value, KEY)[0])
+        assert value not in new
+    assert new == want
+
+
 def test_pseudonymise_rows(odd_docs, no_docs, texts):
     rows = pseudonyms.pseudonymise(odd_docs, KEY).collect()
     assert len(rows) == len(texts) + 3
