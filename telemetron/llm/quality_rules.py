@@ -3,7 +3,7 @@
 Each rule looks at one measure of a text and votes good (1), bad (-1) or abstains (0).  All documents
 with the same votes are alike, so expectation-maximisation runs on the counts of vote patterns (at most
 3 ** rules rows), whatever the size of the corpus.  It estimates how often each rule votes good or bad
-on good and on bad documents; the posterior probability of being good replaces an all-must-pass filter.
+on good documents and on each kind of bad ones; the posterior probability of being good replaces an all-must-pass filter.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 #: Share of good documents on which a rule is expected to vote bad.
 FALSE_ALARMS = 0.001
+#: Documents that an expectation counts for, whatever the size of the corpus.
+PRIOR_WEIGHT = 10
 
 _SPACE_AND_CONTINUATION = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
 _NOT_UPPER = bytes(b for b in range(256) if not 65 <= b <= 90)
@@ -81,26 +83,32 @@ def rule_votes() -> dict[str, Column]:
 def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior probability of being good per vote pattern, by expectation-maximisation.
 
-    ``votes`` has a row per pattern and a column per rule.  A pattern starts as bad if any rule says so, and
-    the share of such documents is taken as the share of bad ones.  Bad documents differ in what is wrong with
-    them, so a rule may miss most of them; what the model is told beforehand, with ten times the weight of the
-    corpus, is that a rule votes bad on few good documents (``FALSE_ALARMS``).  Abstaining is no evidence
-    either way.  Without any pattern the result is empty.
+    ``votes`` has a row per pattern and a column per rule.  Bad documents differ in what is wrong with them, so
+    there is one class of good documents and, for each rule, one class of bad documents, on which this rule votes
+    bad: how common one kind is says nothing about another, and a document with no bad vote is good.  A pattern starts as bad if any rule says so, divided among
+    the classes of these rules, and the share of such documents is taken as the share of bad ones.  That rules
+    seldom vote bad on good documents (``FALSE_ALARMS``) is expected with the weight of a few documents only.
+    Otherwise abstaining is no evidence either way.  Without any pattern the result is empty.
     """
-    good = np.where((votes < 0).any(axis=1), 0.1, 0.9)
-    total = counts.sum()
-    share = (counts[(votes < 0).any(axis=1)].sum() + 1) / (total + 2)
+    up, down = (votes > 0).astype(float), (votes < 0).astype(float)
+    alarmed = down.any(axis=1)
+    rules = votes.shape[1]
+    share = (counts[alarmed].sum() + 1) / (counts.sum() + 2)
+    good = np.where(alarmed, 0.1, 1.0)
+    classes = np.column_stack([good, (1 - good)[:, None] * down / np.maximum(down.sum(axis=1), 1)[:, None]])
+    possible = np.column_stack([np.ones(len(votes)), down]) > 0
+    expected = np.abs(np.eye(rules + 1, rules, -1) - FALSE_ALARMS)
+    known = np.where(np.arange(rules + 1) == 0, PRIOR_WEIGHT, 1.0)[:, None]
     for _ in range(rounds):
-        sides = []
-        for weight, of_all, expected, known in (
-            (good * counts, 1 - share, FALSE_ALARMS, 10 * total),
-            ((1 - good) * counts, share, 0.5, 1.0),
-        ):
-            up, down = weight @ (votes > 0), weight @ (votes < 0)
-            alarm = (down + expected * known) / (up + down + known)
-            sides.append(np.log(of_all) + (votes > 0) @ np.log(1 - alarm) + (votes < 0) @ np.log(alarm))
-        good = 1 / (1 + np.exp(np.clip(sides[1] - sides[0], -50, 50)))
-    return good
+        weight = (classes * counts[:, None]).T
+        kinds = weight[1:].sum(axis=1) + 1 / rules
+        of_all = np.concatenate([[1 - share], share * kinds / kinds.sum()])
+        n_up, n_down = weight @ up, weight @ down
+        alarm = (n_down + expected * known) / (n_up + n_down + known)
+        side = np.where(possible, np.log(of_all) + up @ np.log1p(-alarm).T + down @ np.log(alarm).T, -np.inf)
+        classes = np.exp(side - side.max(axis=1, keepdims=True))
+        classes /= classes.sum(axis=1, keepdims=True)
+    return classes[:, 0]
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:

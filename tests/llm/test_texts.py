@@ -185,6 +185,15 @@ def test_votes_are_weighed_by_accuracy():
     assert (good == (kind == 0)).mean() > 0.99
 
 
+@pytest.mark.parametrize("size", [1e4, 1e6, 1e10])
+@pytest.mark.parametrize("rare", [0.003, 0.0003])
+def test_rare_junk_is_found_beside_common_junk(size, rare):
+    """Made-up votes: a third of the documents fail one rule only, a few fail another one only."""
+    patterns = np.array([[1, 1, 1, 1, 1, 1], [1, 1, 1, 1, 1, -1], [1, 1, -1, 1, 1, 1], [0, 1, 1, 1, 1, 1]])
+    good = quality_rules.fit_votes(patterns, size * np.array([0.57 - rare, 0.33, rare, 0.1]))
+    assert (good >= 0.5).tolist() == [True, False, False, True]
+
+
 def best_segmentation(word: str, scores: dict, byte_score: float) -> float:
     best = [0.0] + [-1e9] * len(word)
     for end in range(1, len(word) + 1):
