@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from telemetron.llm.batches import map_texts
 from telemetron.llm.components import connected_components
+from telemetron.session import fresh_dir
 
 #: Largest distance that the segment entries are proven to find.
 MAX_BITS = 4
@@ -154,15 +155,16 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The documents without near duplicates: of each linked group the row with the smallest id stays.
 
-    Of rows that repeat this id one stays.  Rows with a null id stay only if nothing they link to has an id.
+    Of rows that repeat this id one stays.  A row with a null id stays only if nothing it links to has an id; of a
+    group without any id one row stays.  The documents are written once to the checkpoint folder, each with a
+    row number, so that rows are told apart whatever their ids.
     """
-    found = near_duplicates(docs, id_col, text_col, **settings)
-    kept = found.filter(F.col("component_id").eqNullSafe(F.col(id_col))).select(F.col(id_col).alias("kept_id")).distinct()
-    first = F.row_number().over(Window.partitionBy(id_col).orderBy(F.lit(0)))
-    position = "row of id"
-    return (
-        docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
-        .withColumn(position, first)
-        .filter(F.col(position) == 1)
-        .drop(position)
-    )
+    row = "row of document"
+    folder = fresh_dir(docs.sparkSession, "rows")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    candidate = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    found = near_duplicates(rows.select(candidate.alias("candidate"), F.col(text_col).alias("text")), "candidate", "text", **settings)
+    # A component is named after its smallest candidate, which is one row.
+    kept = found.filter("candidate.row = component_id.row").select(F.col("candidate.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))

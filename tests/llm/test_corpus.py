@@ -85,6 +85,16 @@ def test_near_duplicates_equal_brute_force(odd_docs, no_docs, texts):
     assert simhash.near_duplicates(no_docs).count() == simhash.keep_one_of_each(no_docs).count() == 0
 
 
+def test_documents_without_ids_are_judged_by_their_texts(spark):
+    """Made-up texts: different ones without an id all stay, copies of each other or of a document with an id don't."""
+    rng = random.Random(8)
+    made = [" ".join(str(rng.randrange(10**6)) for _ in range(60)) for _ in range(8)]
+    rows = [(None, text) for text in made] + [(None, made[0]), (7, made[1]), (3, made[2]), (4, made[2]), (3, made[3])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = [(None, made[i]) for i in (0, 4, 5, 6, 7)] + [(7, made[1]), (3, made[2]), (3, made[3])]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 def test_a_very_long_text_fills_several_lanes():
     hashes = np.random.default_rng(0).integers(0, 1 << 64, 150_001, dtype=np.uint64)
     want = sum(1 << bit for bit in range(64) if 2 * int(((hashes >> np.uint64(bit)) & np.uint64(1)).sum()) > len(hashes))
