@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from telemetron.llm.compression_quality import score_quality, train_quality
 from telemetron.llm.decontamination import benchmark_passages, is_contaminated
 from telemetron.llm.language import identify_language, train_language
+from telemetron.llm.lexical_search import rank_documents
 from telemetron.llm.line_dedup import drop_shared_lines
 from telemetron.llm.packing import pack_documents
 from telemetron.llm.pseudonyms import pseudonymise
 from telemetron.llm.quality_rules import judge_quality
 from telemetron.llm.simhash import near_duplicates
 from telemetron.llm.token_counts import count_tokens
+from telemetron.llm.vector_search import nearest_vectors
 from telemetron.llm.warc import read_archives, write_archives
 from telemetron.session import fresh_dir
 
@@ -137,3 +139,17 @@ def rule_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words and tokens of every document."""
     return count_tokens(_table(spark, base_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str, every: int = 50) -> DataFrame:
+    """The five nearest neighbours of every ``every``-th embedding, components in steps of 1/256."""
+    x = F.col("embedding")
+    finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    whole = F.when(finite, F.transform(x, lambda c: F.floor(256 * c.cast("double"))))
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return nearest_vectors(vectors, F.col("vec_id") % every == 0)
