@@ -74,8 +74,8 @@ def counter_resets(readings: DataFrame, chunk_rows: int | None = None) -> DataFr
     A decrease is a reading whose count is below the count of the series'
     previous reading by ``seq`` (copies count once; null counts are skipped).
     Counters may go down by design, meters only on restart, so decreases
-    separate the two.  "Previous" is found without one window per series: the
-    series is cut into seq chunks, each chunk's last count is carried to the
+    separate the two.  "Previous" is found without one window per series: all
+    rows are cut into chunks of equal size, each chunk's last count is carried to the
     next chunk, and ``lag`` runs inside chunks only.
     """
     series = F.struct("process_id", "raw_name", "kind").alias("series")

@@ -4,54 +4,66 @@ A plain running window partitioned by the grouping key would sort a whole
 application's events in one task, and one application may hold a large share
 of all events.  Instead this is a two-level scan:
 
-1. Each key's events are cut into ``seq`` ranges (chunks) of about
-   ``chunk_rows`` events, sized from the key's count and seq span.
-2. Per chunk, a hash aggregate computes the counter totals and the latest
-   present durations; a window over the (few) chunks of a key turns these into
-   prefixes: everything before the chunk.
-3. A running window partitioned by (key, chunk) covers the chunk's own events,
-   and the chunk prefix is added back.
-
-Every task therefore handles at most about ``chunk_rows`` events of one key,
-while the result equals a running window over the whole key.
+1. All events are cut into ranges of about equally many rows, in the order of
+   key and ``seq``.  Spark samples the boundaries, so uneven numbering and hot
+   applications make no difference.
+2. Per key and range, a hash aggregate computes the counter totals and the latest
+   present durations; a window over the (few) ranges of a key turns these into
+   prefixes: everything before the range.
+3. A running window partitioned by (key, range) covers the range's own events,
+   and the prefix is added back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetron import KEY
-from telemetron.operators.progress import DURATION_COLUMNS, _DURATION_METRICS, progress_events
+from telemetron.operators.progress import _DURATION_METRICS, progress_events
+from telemetron.session import fresh_dir
 
 DEFAULT_CHUNK_ROWS = 1 << 16
 
+# Of more ranges, Spark would sample too few rows each to keep them even; they grow instead.
+MAX_CHUNKS = 10_000
+
 
 def assign_chunks(df: DataFrame, key: str, order: str = "seq", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Add ``chunk``: consecutive ``order`` ranges of about ``chunk_rows`` rows within each ``key``.
+    """Add ``chunk``: ranges of about ``chunk_rows`` consecutive rows, numbered in the order of ``key`` and ``order``.
 
-    The width of a key's ranges comes from its row count and ``order`` span,
-    measured by one small aggregate that adaptive execution can broadcast.
-    Chunks are numbered in ``order``, so a window over a key's chunks sees
-    them in sequence while each chunk's rows fit one task.
+    A large key spans several chunks and small keys share one.  Rows equal in both columns are never parted.  The rows
+    are written once below the checkpoint folder, as sampled boundaries may differ from run to run.
     """
-    spans = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
-    )
-    spans = spans.select(
-        key,
-        "_lo",
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(chunk_rows))),
-        ).cast("bigint").alias("_width"),
-    )
-    return (
-        df.join(spans, key)
-        .withColumn("chunk", F.expr(f"({order} - _lo) div _width"))
-        .drop("_lo", "_width")
-        .repartition(key, "chunk")  # else later steps keep the join's layout, which has a whole key in one task
-    )
+    chunks = min(MAX_CHUNKS, -(-df.count() // chunk_rows)) or 1
+    folder = fresh_dir(df.sparkSession, "chunks")
+    df.repartitionByRange(chunks, key, order).withColumn("chunk", F.spark_partition_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def running(chunked: DataFrame, key: str, order: str, values: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Add running values over each ``key`` up to and including every row, in ``order``.
+
+    ``chunked`` comes from :func:`assign_chunks`.  ``values`` maps a new column's name to what runs: ``sum`` or ``xor``
+    (null counts as 0), or ``last`` (the latest value that isn't null), and a column.
+    """
+    whole, before, upto = [], [], []
+    earlier = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    for name, (kind, column) in values.items():
+        part, total = f"{name} in chunk", f"{name} before"
+        if kind == "last":
+            whole.append(F.max_by(column, F.when(column.isNotNull(), F.col(order))).alias(part))
+            before.append(F.last(part, ignorenulls=True).over(earlier).alias(total))
+            upto.append(F.coalesce(F.last(column, ignorenulls=True).over(inside), F.col(total)).alias(name))
+        else:
+            add = F.sum if kind == "sum" else F.bit_xor
+            whole.append(add(column).alias(part))
+            before.append(F.coalesce(add(part).over(earlier), F.lit(0)).alias(total))
+            own = F.coalesce(add(column).over(inside), F.lit(0))
+            upto.append((own + F.col(total) if kind == "sum" else own.bitwiseXOR(F.col(total))).alias(name))
+    totals = chunked.groupBy(key, "chunk").agg(*whole).select(key, "chunk", *before)
+    return chunked.join(totals, [key, "chunk"]).select(*[chunked[c] for c in chunked.columns], *upto)
 
 
 def progress_history(progress: DataFrame, keys: list[str] | None = None,
@@ -62,61 +74,23 @@ def progress_history(progress: DataFrame, keys: list[str] | None = None,
     ``batches_total``, so ``batches_total`` numbers a key's events 1, 2, 3, ...
     """
     keys = list(keys or KEY)
-    gk = F.struct(*keys).alias("gk")
-    ev = progress_events(progress).select(gk, "*")
-
-    # 1. Cut each key's events into seq ranges of about chunk_rows events.
-    ev = assign_chunks(ev, "gk", "seq", chunk_rows)
-
-    # 2. Chunk summaries, then prefixes over the chunks before each chunk.
-    latest = [
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"last_{c}")
-        for c in DURATION_COLUMNS
-    ]
-    chunks = ev.groupBy("gk", "chunk").agg(
-        F.count(F.lit(1)).alias("c_batches"),
-        F.sum("num_input_rows").alias("c_rows"),
-        F.count_if(F.col("num_input_rows") > 0).alias("c_non_empty"),
-        *latest,
-    )
-    before = Window.partitionBy("gk").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = chunks.select(
-        "gk",
-        "chunk",
-        F.coalesce(F.sum("c_batches").over(before), F.lit(0)).alias("p_batches"),
-        F.coalesce(F.sum("c_rows").over(before), F.lit(0)).alias("p_rows"),
-        F.coalesce(F.sum("c_non_empty").over(before), F.lit(0)).alias("p_non_empty"),
-        *[F.last(f"last_{c}", ignorenulls=True).over(before).alias(f"p_{c}") for c in DURATION_COLUMNS],
-    )
-
-    # 3. Running values inside each chunk, plus the chunk's prefix.
-    upto = Window.partitionBy("gk", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = ev.select(
-        "gk",
-        "chunk",
-        "seq",
-        "ts",
-        "num_input_rows",
-        "input_rows_per_second",
-        "processed_rows_per_second",
-        F.count(F.lit(1)).over(upto).alias("r_batches"),
-        F.sum("num_input_rows").over(upto).alias("r_rows"),
-        F.sum(F.when(F.col("num_input_rows") > 0, 1).otherwise(0)).over(upto).alias("r_non_empty"),
-        *[F.last(c, ignorenulls=True).over(upto).alias(f"r_{c}") for c in DURATION_COLUMNS],
-    )
-    out = running.join(prefixes, ["gk", "chunk"])
-    return out.select(
+    events = progress_events(progress).select(F.struct(*keys).alias("gk"), "*").drop(*keys)
+    rows = F.col("num_input_rows")
+    history = running(assign_chunks(events, "gk", "seq", chunk_rows), "gk", "seq", {
+        "batches_total": ("sum", F.lit(1)),
+        "input_rows_total": ("sum", rows),
+        "completed_non_empty_jobs": ("sum", F.when(rows > 0, 1)),
+        **{metric: ("last", F.col(c)) for c, metric in _DURATION_METRICS.items()},
+    })
+    return history.select(
         *[F.col("gk")[k].alias(k) for k in keys],
         "seq",
         "ts",
-        (F.col("p_batches") + F.col("r_batches")).cast("bigint").alias("batches_total"),
-        (F.col("p_rows") + F.coalesce(F.col("r_rows"), F.lit(0))).cast("bigint").alias("input_rows_total"),
-        (F.col("p_non_empty") + F.col("r_non_empty")).cast("bigint").alias("completed_non_empty_jobs"),
-        F.col("num_input_rows").alias("num_input_rows_for_job"),
+        "batches_total",
+        "input_rows_total",
+        "completed_non_empty_jobs",
+        rows.alias("num_input_rows_for_job"),
         "input_rows_per_second",
         "processed_rows_per_second",
-        *[
-            F.coalesce(F.col(f"r_{c}"), F.col(f"p_{c}"), F.lit(0)).cast("bigint").alias(metric)
-            for c, metric in _DURATION_METRICS.items()
-        ],
+        *[F.coalesce(metric, F.lit(0)).cast("bigint").alias(metric) for metric in _DURATION_METRICS.values()],
     )

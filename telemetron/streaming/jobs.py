@@ -1,8 +1,9 @@
 """Streaming jobs over telemetry tables read as streams.
 
 Each job takes a streaming DataFrame and a folder; it keeps its checkpoint and
-outputs there.  ``finish_*`` helpers read the outputs back as the current
-result.  Stateful steps use Spark's state store: streaming aggregations for
+outputs there.  ``finish_*`` helpers return the current result: of an aggregation
+from its state store, else from the outputs.  What an aggregation writes after each
+micro-batch are the changed keys, for whoever follows the changes.  Stateful steps use Spark's state store: streaming aggregations for
 folds that merge (sums, latest-by-seq, sketches) and ``dropDuplicates`` for
 exactly-once conversion.
 """
@@ -19,25 +20,21 @@ from telemetron import KEY
 from telemetron.functions.names import APP_PREFIX, executor_id
 from telemetron.functions.ticks import period_micros, tick_start
 from telemetron.operators.convert import (
-    QUANTILE_COLUMNS,
     SAMPLE_COLUMNS,
     SLOT_COLUMNS,
     to_samples,
     with_slots,
 )
 from telemetron.operators.export import exposition_texts, progress_blocks, progress_requests_from, requests_from_texts
-from telemetron.operators.observations import GROUP, QUANTILE_MILLIS
-from telemetron.operators.progress import fold_aggregates, progress_events, progress_samples
-from telemetron.operators.reports import REPORT_COLUMNS, periodic_report
+from telemetron.operators.observations import GROUP
+from telemetron.operators.progress import METRIC_COLUMNS, fold_aggregates, progress_events, progress_samples
+from telemetron.operators.reports import READING_COLUMNS, REPORT_COLUMNS, periodic_report
+from telemetron.operators.sketches import sketch_quantiles, sketch_size
+from telemetron.schemas import READINGS
 from telemetron.sinks.delivery import deliver
 from telemetron.sources.progress_docs import TYPED_COLUMNS, parse_progress_docs
-from telemetron.streaming.sinks import (
-    epoch_writer,
-    latest_per_key,
-    read_epochs,
-    run_until_caught_up,
-    write_epoch,
-)
+from telemetron.streaming.sinks import epoch_writer, run_until_caught_up, write_epoch
+from telemetron.streaming.state import current_state, kept_latest
 
 
 def _writer(df: DataFrame, out_dir: str, mode: str):
@@ -61,8 +58,15 @@ def progress_metrics_stream(progress: DataFrame, out_dir: str, stats_enabled: bo
     )
 
 
+_FOLD_STATE = ", ".join([
+    "batches_total bigint, input_rows_total bigint, completed_non_empty_jobs bigint",
+    *[kept_latest(c, "double" if c.endswith("per_second") else "bigint") for c in METRIC_COLUMNS[3:]],
+])
+
+
 def finish_progress_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, f"{out_dir}/metrics"), KEY)
+    state = current_state(spark, f"{out_dir}/checkpoint", _FOLD_STATE)
+    return state.select(*KEY, *METRIC_COLUMNS).fillna(0, METRIC_COLUMNS)
 
 
 def progress_exposition_stream(progress: DataFrame, out_dir: str, host: str, transport,
@@ -88,7 +92,7 @@ def progress_exposition_stream(progress: DataFrame, out_dir: str, host: str, tra
 
 
 def finish_progress_exposition(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, f"{out_dir}/blocks"), KEY + ["name"])
+    return progress_blocks(progress_samples(finish_progress_metrics(spark, out_dir)))
 
 
 # -- registry readings -----------------------------------------------------------
@@ -249,7 +253,26 @@ def executor_labels_stream(readings: DataFrame, out_dir: str, prefix: str = APP_
 
 
 def finish_executor_labels(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, f"{out_dir}/labels"), ["process_id"])
+    return current_state(spark, f"{out_dir}/checkpoint", kept_latest("executor", "string")).drop("executor_seq")
+
+
+# -- the current registry ----------------------------------------------------------
+
+
+_REGISTRY_KEY = ["process_id", "raw_name", "kind"]
+
+
+def registry_state_stream(readings: DataFrame, out_dir: str):
+    """Keep the latest reading of every metric; a reading that comes late or again changes nothing."""
+    values = F.struct(*[c for c in READING_COLUMNS if c not in _REGISTRY_KEY])
+    latest_reading = readings.groupBy(*_REGISTRY_KEY).agg(F.max_by(values, "seq").alias("reading")).select(*_REGISTRY_KEY, "reading.*")
+    return run_until_caught_up(_writer(latest_reading, out_dir, "update").foreachBatch(epoch_writer(f"{out_dir}/changed")))
+
+
+def finish_registry_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    fields = [f"{f.name}: {f.dataType.simpleString()}" for f in READINGS if f.name not in _REGISTRY_KEY]
+    values = kept_latest("reading", f"struct<{', '.join(fields)}>")
+    return current_state(spark, f"{out_dir}/checkpoint", values).select(*_REGISTRY_KEY, "reading.*").select(*READING_COLUMNS)
 
 
 # -- observations ---------------------------------------------------------------
@@ -272,21 +295,25 @@ def accumulate_counts_stream(observations: DataFrame, out_dir: str):
 
 
 def finish_accumulate_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, f"{out_dir}/counts"), GROUP)
+    return current_state(spark, f"{out_dir}/checkpoint", "count bigint, n_updates bigint")
 
 
 def snapshot_quantiles_stream(observations: DataFrame, out_dir: str, accuracy: int = 10_000):
-    """Quantile sketches and exact counts per histogram and timer, kept in the state store."""
+    """Quantile sketches and exact counts per histogram and timer, kept in the state store.
+
+    The rank of a quantile is off by at most 1/``accuracy`` of the count, at 99 % confidence.
+    """
+    sketch = F.kll_sketch_agg_bigint("value", F.lit(sketch_size(accuracy)))
     agg = _unique_observations(observations, ["histogram", "timer"]).groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.percentile_approx(F.col("value").cast("double"), [m / 1000 for m in QUANTILE_MILLIS], accuracy).alias("q"),
+        F.count(F.lit(1)).alias("count"), sketch.alias("sketch")
     )
-    out = agg.select(*GROUP, "count", *[F.col("q")[i].alias(c) for i, c in enumerate(QUANTILE_COLUMNS)])
+    out = agg.select(*GROUP, "count", *sketch_quantiles("sketch"))
     return run_until_caught_up(_writer(out, out_dir, "update").foreachBatch(epoch_writer(f"{out_dir}/quantiles")))
 
 
 def finish_snapshot_quantiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, f"{out_dir}/quantiles"), GROUP)
+    state = current_state(spark, f"{out_dir}/checkpoint", "count bigint, sketch binary")
+    return state.select(*GROUP, "count", *sketch_quantiles("sketch"))
 
 
 # -- progress documents -----------------------------------------------------------
@@ -330,12 +357,12 @@ def merge_pushes_stream(jvm_samples: DataFrame, out_dir: str):
     merged = jvm_samples.groupBy(*_STANDARD_SAMPLE).agg(
         F.max_by("value", "push_seq").alias("value"), F.max("push_seq").alias("push_seq")
     )
-    return run_until_caught_up(_writer(merged, out_dir, "update").foreachBatch(epoch_writer(f"{out_dir}/state")))
+    return run_until_caught_up(_writer(merged, out_dir, "update").foreachBatch(epoch_writer(f"{out_dir}/changed")))
 
 
 def finish_merge_pushes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Of each family the samples of its latest push; those that push lacks are gone."""
-    samples = latest_per_key(read_epochs(spark, f"{out_dir}/state"), _STANDARD_SAMPLE)
+    samples = current_state(spark, f"{out_dir}/checkpoint", kept_latest("value", "double") + ", push_seq bigint").drop("value_seq")
     latest = samples.groupBy("process_id", "family").agg(F.max("push_seq").alias("push_seq"))
     return samples.join(latest, ["process_id", "family", "push_seq"], "left_semi").select(
         *_STANDARD_SAMPLE, "value", "push_seq"

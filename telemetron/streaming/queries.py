@@ -55,6 +55,22 @@ def progress_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return jobs.finish_progress_metrics(spark, out)
 
 
+def progress_state_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the progress files that have landed into the kept metrics, twice: a run merges only what is new."""
+    out = out_dir or fresh_dir(spark, "progress_state")
+    for _ in range(2):
+        jobs.progress_metrics_stream(_stream(spark, base_dir, "progress", None), out)
+    return jobs.finish_progress_metrics(spark, out)
+
+
+def registry_state_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the readings files that have landed into the current registry, twice: a run merges only what is new."""
+    out = out_dir or fresh_dir(spark, "registry_state")
+    for _ in range(2):
+        jobs.registry_state_stream(_stream(spark, base_dir, "readings", None), out)
+    return jobs.finish_registry_state(spark, out)
+
+
 def progress_exposition_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
                                host: str = GATEWAY, transport=None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "progress_exposition_stream")

@@ -1,11 +1,10 @@
-"""Idempotent micro-batch outputs and reading their final state back."""
+"""Idempotent micro-batch outputs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
@@ -25,25 +24,6 @@ def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return run
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`epoch_writer`, with their ``epoch`` column."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + f", {EPOCH} BIGINT")
-    return reader.parquet(path)
-
-
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of each key's last epoch (keys may be null; they still match).
-
-    An update-mode aggregation re-emits a key with its full state whenever it
-    changes, so the last emission is the current state.
-    """
-    gk = F.struct(*keys).alias("_gk")
-    last = rows.groupBy(gk).agg(F.max(EPOCH).alias(EPOCH))
-    return rows.select(gk, "*").join(last, ["_gk", EPOCH], "left_semi").drop("_gk", EPOCH)
-
-
 def run_until_caught_up(writer) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait for it to finish."""
     query = writer.trigger(availableNow=True).start()

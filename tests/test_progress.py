@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from telemetron.operators import progress as P
-from telemetron.operators.history import progress_history
+from telemetron.operators.history import assign_chunks, progress_history
 from telemetron.sources.tables import read_table
 from telemetron.sqlfiles import load_sql
 from tests.conftest import assert_same_rows, duck, spark_rows
@@ -128,3 +129,15 @@ def test_history_last_row_equals_metrics(spark, sf_dir):
 def test_history_matches_sql_with_small_chunks(spark, sf_dir):
     got = progress_history(read_table(spark, sf_dir, "progress"), chunk_rows=50)
     assert_same_rows(got, duck(sf_dir, load_sql("telemetron.operators", "progress_history")))
+
+
+def test_chunks_are_even_whatever_the_numbering(spark):
+    """Made-up events: one application has one early event, and one numbered far later holds nearly all."""
+    late = spark.range(40_000).selectExpr("if(id = 0, 0, 1000000000000 + id * id) as seq", "'hot' as app")
+    rows = late.union(spark.range(50).selectExpr("id as seq", "concat('small', id % 7) as app"))
+    chunked = assign_chunks(rows, "app", "seq", 1000)
+    sizes = [r["count"] for r in chunked.groupBy("chunk").count().collect()]
+    assert sum(sizes) == 40_050 and max(sizes) <= 2000
+    spans = chunked.groupBy("app", "chunk").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+    before = F.lag("high").over(Window.partitionBy("app").orderBy("chunk"))
+    assert spans.withColumn("before", before).filter("before >= low").count() == 0

@@ -1,78 +1,71 @@
-"""Incremental state tables equal the batch queries for any split, order and re-run."""
+"""Current results kept by Spark's state store equal the batch queries for any split, order and re-run."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from telemetron.operators import progress, reports
-from telemetron.plans import state
 from telemetron.session import fresh_dir
 from telemetron.sources.tables import read_table
+from telemetron.streaming import jobs
 from tests.conftest import assert_same_rows, spark_rows
+from tests.test_streams import stream_of
 
 
-def _batches(df, n, col="seq"):
-    return [df.where(F.pmod(F.xxhash64(col), F.lit(n)) == i) for i in range(n)]
+def land(rows, folder: str, files: int) -> None:
+    rows.repartition(files).write.mode("append").parquet(folder)
 
 
-def test_registry_state_any_order_and_refeed(spark, sf_dir):
+def test_registry_state_in_any_order_and_fed_again(spark, sf_dir):
     readings = read_table(spark, sf_dir, "readings")
-    table = state.StateTable(spark, fresh_dir(spark, "reg-state"))
-    parts = _batches(readings, 4)
-    order = [2, 0, 3, 1]
-    for i in order:
-        assert state.merge_readings(table, parts[i], f"b{i}")
-    # Re-feeding a logged batch is skipped; feeding its rows under a new id changes nothing.
-    assert not state.merge_readings(table, parts[0], "b0")
-    assert state.merge_readings(table, parts[1], "b1-again")
-    assert_same_rows(state.registry_state(table), spark_rows(reports.latest_readings(readings)))
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "registry-state")
+    part = F.pmod(F.xxhash64("seq"), F.lit(3))
+    for i in [2, 0, 1, 0]:  # the last one lands again, as files of their own
+        land(readings.where(part == i), landing, 2)
+        jobs.registry_state_stream(stream_of(spark, landing, "readings"), out)
+    assert_same_rows(jobs.finish_registry_state(spark, out), spark_rows(reports.latest_readings(readings)))
 
 
-def test_progress_state_counts_each_batch_once(spark, sf_dir):
+def test_progress_state_merges_each_file_once(spark, sf_dir):
     events = read_table(spark, sf_dir, "progress")
-    table = state.StateTable(spark, fresh_dir(spark, "prog-state"))
-    parts = _batches(events, 3)
-    for i in [1, 2, 0]:
-        assert state.merge_progress(table, parts[i], f"file-{i}")
-    # A re-run after a failure sees every batch in the log and applies none again.
-    for i in range(3):
-        assert not state.merge_progress(table, parts[i], f"file-{i}")
-    assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events)))
-
-
-def test_merge_landing_merges_each_file_once(spark, sf_dir):
-    events = read_table(spark, sf_dir, "progress")
-    landing = fresh_dir(spark, "landing")
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "progress-state")
     first = F.col("seq") % 3 > 0
-    events.where(first).repartition(4).write.parquet(landing)
-    table = state.StateTable(spark, fresh_dir(spark, "prog-landing"))
-    from telemetron.schemas import PROGRESS
+    land(events.where(first), landing, 4)
+    for _ in range(2):  # the second run finds nothing new
+        jobs.progress_metrics_stream(stream_of(spark, landing, "progress"), out)
+        assert_same_rows(jobs.finish_progress_metrics(spark, out), spark_rows(progress.progress_metrics(events.where(first))))
+    land(events.where(~first), landing, 1)
+    jobs.progress_metrics_stream(stream_of(spark, landing, "progress"), out)
+    assert_same_rows(jobs.finish_progress_metrics(spark, out), spark_rows(progress.progress_metrics(events)))
 
-    assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS)
-    assert not state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS)
-    assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events.where(first))))
-    events.where(~first).write.mode("append").parquet(landing)
-    assert state.merge_landing(spark, landing, table, state.merge_progress, PROGRESS)
-    assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events)))
 
-
-def test_partly_merged_batch_is_refused(spark, small_dir):
+def test_current_state_does_not_need_earlier_outputs(spark, small_dir):
+    """The micro-batches' outputs are never read: they are written where nothing looks for them."""
     events = read_table(spark, small_dir, "progress")
-    table = state.StateTable(spark, fresh_dir(spark, "progress-state"))
-    assert state.merge_progress(table, events, ["a", "b"])
-    assert not state.merge_progress(table, events, ["b", "a"])
-    with pytest.raises(ValueError, match="1 of 2"):
-        state.merge_progress(table, events, ["b", "c"])
-    assert_same_rows(state.progress_state(table), spark_rows(progress.progress_metrics(events)))
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "no-outputs")
+    land(events, landing, 5)
+    metrics = progress.progress_metrics(stream_of(spark, landing, "progress"))
+    writer = metrics.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint").format("noop")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(jobs.finish_progress_metrics(spark, out), spark_rows(progress.progress_metrics(events)))
+
 
+def test_paused_statistics_on_a_stream(spark, small_dir):
+    """Made-up events: with statistics off from the third to the fifth, only the batches count meanwhile."""
+    from telemetron.schemas import PROGRESS
 
-def test_merging_rewrites_only_touched_parts(spark, small_dir):
-    readings = read_table(spark, small_dir, "readings")
-    table = state.StateTable(spark, fresh_dir(spark, "parts"), parts=8)
-    state.merge_readings(table, readings, "all")
-    one = readings.where(F.col("process_id") == readings.first()["process_id"])
-    state.merge_readings(table, one, "one process")
-    parts = {r["batch_id"]: r["parts"] for r in table.log().collect()}
-    assert len(parts["one process"]) == 1 and len(parts["all"]) > 1
-    assert_same_rows(state.registry_state(table), spark_rows(reports.latest_readings(readings)))
+    event = read_table(spark, small_dir, "progress").first().asDict()
+    rows = [event | {"seq": i, "num_input_rows": 10 * i, "duration_ms": f'{{"triggerExecution": {i}}}', "input_rows_per_second": float(i)} for i in range(1, 8)]
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "paused")
+    land(spark.createDataFrame([tuple(r[f] for f in PROGRESS.fieldNames()) for r in rows], PROGRESS), landing, 3)
+    for on, want in [
+        (~F.col("seq").between(3, 5), (7, 10 * (1 + 2 + 6 + 7), 4, 70, 7.0, 7)),
+        (F.col("seq") < 3, (7, 30, 2, 20, 2.0, 2)),
+        (F.lit(False), (7, 0, 0, 0, 0.0, 0)),
+        (True, (7, 280, 7, 70, 7.0, 7)),
+    ]:
+        out = fresh_dir(spark, "paused")
+        jobs.progress_metrics_stream(stream_of(spark, landing, "progress"), out, on)
+        r = jobs.finish_progress_metrics(spark, out).first()
+        assert (r["batches_total"], r["input_rows_total"], r["completed_non_empty_jobs"], r["num_input_rows_for_job"],
+                r["input_rows_per_second"], r["query_duration_ms"]) == want
