@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.llm.compression_quality import score_quality, train_quality
+from telemetron.llm.conversation_trie import conversation_trie
 from telemetron.llm.decontamination import benchmark_passages, is_contaminated
 from telemetron.llm.language import identify_language, train_language
 from telemetron.llm.lexical_search import rank_documents
@@ -21,6 +22,7 @@ from telemetron.llm.simhash import near_duplicates
 from telemetron.llm.token_counts import count_tokens
 from telemetron.llm.vector_search import nearest_vectors
 from telemetron.llm.warc import read_archives, write_archives
+from telemetron.llm.id_digests import digest_of_ids
 from telemetron.session import fresh_dir
 
 KEPT_FROM_SCORE = 0.3
@@ -153,3 +155,20 @@ def nearest_embeddings(spark: SparkSession, base_dir: str, every: int = 50) -> D
     whole = F.when(finite, F.transform(x, lambda c: F.floor(256 * c.cast("double"))))
     vectors = _table(spark, base_dir, "embeddings").select("vec_id", whole.alias("vector"))
     return nearest_vectors(vectors, F.col("vec_id") % every == 0)
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations have in common from their first turn on; a checksum stands for those that end at a node."""
+    nodes, ends = conversation_trie(turns, conversations)
+    digests = digest_of_ids(ends, ["a", "b"], "conv_id")
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(digests, ["a", "b"], "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ids_sha256", none).alias("ends_sha256"),
+    )
