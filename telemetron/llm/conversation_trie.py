@@ -24,6 +24,9 @@ from telemetron.operators.history import DEFAULT_CHUNK_ROWS, assign_chunks, runn
 #: Turns that a container holds at most; a larger one bursts.
 CONTAINER_TURNS = 1 << 14
 
+#: Tasks that share the conversations which begin with the same node.
+SPREAD = 64
+
 _NODE = ["a", "b"]
 _SWEPT = "a long, b long, parent_a long, parent_b long, depth long, n_convs long, n_children long, n_leaves long, saved long, top boolean"
 
@@ -173,8 +176,10 @@ def conversation_trie(
     sequences = ends.groupBy("end").agg(F.min("conv").alias("conv"), F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"))
     path = path.join(sequences.select("conv", "copies", "length"), "conv")
     below = path.groupBy(*_NODE).agg(F.sum(F.col("length") - F.col("depth") + 1).alias("turns"))
-    burst = below.filter(F.col("turns") > container_turns).select(*_NODE, F.lit(True).alias("head"))
-    path = path.join(burst, _NODE, "left").checkpoint()
+    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("place")
+    burst = below.filter(F.col("turns") > container_turns).select(*_NODE, F.lit(True).alias("head"), places)
+    place = F.pmod(F.xxhash64("conv"), F.lit(SPREAD)).cast("int")
+    path = path.withColumn("place", place).join(burst, [*_NODE, "place"], "left").drop("place").checkpoint()
 
     inside, above = path.filter("head is null"), path.filter("head")
     tops = inside.groupBy("conv").agg(F.min_by(F.struct(*_NODE), "depth").alias("top"))
