@@ -192,6 +192,13 @@ def collect_samples(readings: DataFrame, prefix: str = APP_PREFIX) -> DataFrame:
     return _convert(readings, KIND_ORDER, prefix=prefix)
 
 
+def timed_gauges(readings: DataFrame) -> DataFrame:
+    """Gauge samples with the time and number of their reading: ``process_id, ts, seq, raw_name, name, value``."""
+    keep = ["process_id", "ts", "seq", "raw_name", "kind"]
+    unique = readings.where("kind = 'gauge'").select(*keep, *_READING_VALUE_COLUMNS).distinct()
+    return to_samples(with_slots(unique, keep), keep).select("process_id", "ts", "seq", "raw_name", "name", "value")
+
+
 def metric_families(readings: DataFrame) -> DataFrame:
     """Distinct families with their type, empty help, process and sample counts."""
     per_process = (
@@ -206,12 +213,12 @@ def metric_families(readings: DataFrame) -> DataFrame:
     )
 
 
-def converted_series(readings: DataFrame) -> DataFrame:
-    """Distinct ``(process_id, raw_name, kind, sample_index)`` that yield a sample.
+def converted_series(readings: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Distinct ``(process_id, raw_name, kind, sample_index)`` that yield a sample, also per column of ``by``.
 
     Copies need no removal here: the result is distinct anyway.
     """
-    keep = ["process_id", "raw_name", "kind"]
+    keep = ["process_id", "raw_name", "kind", *(by or [])]
     slotted = with_slots(readings, keep)
     return explode_slots(slotted, keep).select(*keep, "sample_index").distinct()
 

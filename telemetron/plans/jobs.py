@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetron import KEY
+from telemetron.operators.context import batch_context
 from telemetron.operators.convert import QUANTILE_COLUMNS, TIMER_FACTOR, gauge_value, to_samples
 from telemetron.operators.export import (
     exposition_blocks,
@@ -37,6 +38,7 @@ from telemetron.operators.reports import (
     standard_push_labels,
 )
 from telemetron.operators.rollup import daily_rollup
+from telemetron.operators.summaries import daily_latency, rolling_latency
 from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport, deliver
 from telemetron.sources.progress_docs import TYPED_COLUMNS, parse_progress_docs
@@ -289,3 +291,18 @@ def fleet_latency_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     latency = fleet_latency(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "processes"))
     latency.write.mode("overwrite").parquet(f"{out}/latency")
     return spark.read.parquet(f"{out}/latency")
+
+
+def rolling_latency_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, days: int = 3) -> DataFrame:
+    """Latency of applications and clusters over the last ``days`` days of each day, from daily ``summaries`` alone."""
+    out = _out(spark, out_dir, "rolling_latency")
+    summaries = daily_latency(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "processes"))
+    summaries.write.mode("overwrite").partitionBy("day").parquet(f"{out}/summaries")
+    return rolling_latency(spark.read.schema(summaries.schema).parquet(f"{out}/summaries"), days)
+
+
+def batch_context_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every streaming batch next to the state its driver was in when the batch began."""
+    out = _out(spark, out_dir, "batch_context")
+    readings = read_readings(spark, table_path(base_dir, "readings"))
+    return batch_context(read_table(spark, base_dir, "progress"), readings, _labels(spark, base_dir, readings, out))

@@ -13,7 +13,7 @@ from telemetron.functions.names import executor_id as _executor_id
 from telemetron.functions.names import sanitize_metric_name as _sanitize
 from telemetron.functions.names import strip_app_prefix as _strip
 from telemetron.functions.network import is_site_local as _site_local
-from telemetron.operators import convert, export, health, history, labels, observations, progress, reports, trends
+from telemetron.operators import convert, export, health, history, labels, observations, progress, reports, summaries, trends
 from telemetron.plans import jobs
 from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport
@@ -361,6 +361,24 @@ def fleet_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.fleet_latency_job(spark, base_dir)
 
 
+def rolling_latency_job(spark: SparkSession, base_dir: str, days: int = 3) -> DataFrame:
+    return jobs.rolling_latency_job(spark, base_dir, days=days)
+
+
+def batch_context_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.batch_context_job(spark, base_dir)
+
+
+# -- summaries -------------------------------------------------------------------------------
+
+def series_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.series_churn(summaries.daily_series(_t(spark, base_dir, "readings"), _t(spark, base_dir, "processes")))
+
+
+def noisiest_metrics(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    return summaries.noisiest_metrics(summaries.daily_readings(_t(spark, base_dir, "readings"), _t(spark, base_dir, "processes")), n)
+
+
 # -- trends ----------------------------------------------------------------------------------
 
 def silent_queries(spark: SparkSession, base_dir: str, silence: str = "6 hours") -> DataFrame:
