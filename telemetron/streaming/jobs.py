@@ -131,22 +131,26 @@ def periodic_report_stream(readings: DataFrame, out_dir: str, period: str = "10
     return run_until_caught_up(_writer(report, out_dir, "append").format("parquet").option("path", f"{out_dir}/report"))
 
 
-def _open_since(query, period: str) -> Column | None:
-    """Start of the latest tick that the stream's last watermark has finished; None when no watermark is known."""
+def _open_since(query, period: str, wait: str | None = None) -> Column | None:
+    """Start of the latest tick that the stream's last watermark has finished; None when no watermark is known.
+
+    ``wait`` is how long the stream holds a tick after its end.
+    """
     progress = (query.lastProgress if query is not None else None) or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
     if not mark:
         return None
     watermark = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return F.timestamp_micros(F.lit(int(watermark.timestamp() * 1_000_000) - period_micros(period)))
+    held = period_micros(period) + (period_micros(wait) if wait else 0)
+    return F.timestamp_micros(F.lit(int(watermark.timestamp() * 1_000_000) - held))
 
 
-def open_readings(query, readings: DataFrame, period: str) -> DataFrame:
+def open_readings(query, readings: DataFrame, period: str, wait: str | None = None) -> DataFrame:
     """Rows of ``readings`` in ticks the stream may not have finished: those ending after its last watermark.
 
     Without a known watermark (no progress yet in this run) every row counts as open.
     """
-    since = _open_since(query, period)
+    since = _open_since(query, period, wait)
     if since is None:
         return readings
     return readings.where(F.col("ts") > since).where(tick_start("ts", period) > since)  # the first prunes files

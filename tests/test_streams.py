@@ -283,3 +283,41 @@ def test_exporter_pushes_each_request_once_and_in_order(spark, sf_dir):
     assert sent.withColumn("later", later).where("later < sent_at_ms").count() == 0
     assert_same_rows(got, first)
     assert run().rows and pushes.finish_exporter_push(spark, out).count() == len(first)
+
+
+def test_a_push_over_two_ticks_is_sent_once_and_whole(spark):
+    """Made-up pushes: the second spans two ticks and lands in two files; the third has a sample that is far too late."""
+    import datetime as dt
+
+    from telemetron.operators.labels import process_labels
+    from telemetron.schemas import JVM_SAMPLES, READINGS, TABLES
+    from telemetron.streaming import pushes
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def sample(push, seconds, name):
+        return ("p", push, start + dt.timedelta(seconds=seconds), "f_" + name, "gauge", "h", name, None, None, 1.0)
+
+    landed = [
+        [sample(1, 1, "a"), sample(2, 19, "a")],
+        [sample(2, 21, "b"), sample(3, 31, "a")],
+        [sample(4, 200, "a")],
+        [sample(3, 230, "late"), sample(5, 300, "a")],
+        [sample(6, 900, "a")],
+    ]
+    out = fresh_dir(spark, "two-ticks")
+    readings = spark.createDataFrame([("p", 1, start + dt.timedelta(seconds=900), "x", "counter", None, None, 1, *([None] * 6))], READINGS)
+    readings.write.parquet(f"{out}/in/readings/0")
+    labels = process_labels(spark.createDataFrame([], TABLES["processes"]), spark.createDataFrame([], TABLES["addresses"]), readings)
+    transport = FileTransport(f"{out}/outbox")
+    sent = []
+    for i, rows in enumerate(landed):
+        spark.createDataFrame(rows, JVM_SAMPLES).coalesce(1).write.parquet(f"{out}/in/jvm_samples/{i}")
+        streams = [stream_of(spark, f"{out}/in/jvm_samples", "jvm_samples")]
+        idle = stream_of(spark, f"{out}/in/readings", "readings").where("false")
+        query = pushes.exporter_push_stream(idle, *streams, labels, out, "gw", transport, delay="0 seconds")
+        sent.append(sorted((r["push_seq"], r["tick"].minute * 60 + r["tick"].second, r["n_families"]) for r in pushes.finish_exporter_push(spark, out).collect()))
+    assert sent[-1] == [(1, 0, 1), (2, 10, 2), (3, 30, 1), (4, 200, 1), (5, 300, 1)]
+    samples = spark.read.schema(JVM_SAMPLES).option("recursiveFileLookup", "true").parquet(f"{out}/in/jvm_samples")
+    pushes.close_exporter_push(query, readings.limit(0), samples, labels, out, "gw", transport)
+    assert pushes.finish_exporter_push(spark, out).count() == 6
