@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from telemetron import KEY
 from telemetron.functions.exposition import escape_help, escape_label_value, format_sample_value, url_path_value
 from telemetron.operators.labels import LABEL_ORDER, UNDEFINED, grouping_key_path
-from telemetron.operators.progress import progress_metrics, progress_samples
+from telemetron.operators.progress import METRIC_PREFIX, PROGRESS_METRICS, progress_metrics, progress_samples
 from telemetron.operators.reports import current_report, kind_rank, latest_push
 
 PUSH_JOB = "spark-push-gateway"
@@ -232,6 +232,17 @@ def _encoded(c: str) -> Column:
     return url_path_value(F.col(c))
 
 
+def progress_requests(metrics: DataFrame, host: str) -> DataFrame:
+    """One POST per row of :func:`progress_metrics`, made from that row alone, so that streams can send each update."""
+    blocks = [
+        F.concat(family_header(F.lit(name), F.lit(text), F.lit(kind)), F.lit(f"{name} "), format_sample_value(F.col(metric).cast("double")), F.lit("\n"))
+        for name, metric, kind, text in sorted((METRIC_PREFIX + metric, metric, kind, text) for metric, kind, text in PROGRESS_METRICS)
+    ]
+    labels = metrics.withColumn("key", F.struct(*KEY)).withColumns({c: F.coalesce(c, F.lit(UNDEFINED)) for c in ("driver", "cluster_id")})
+    url = F.concat(F.lit(f"http://{host}/metrics/job/{PUSH_JOB}"), F.col("key_path")).alias("url")
+    return grouping_key_path(labels).select("key.*", url, F.lit("POST").alias("method"), F.concat(*blocks).alias("body"))
+
+
 def progress_push_requests(progress: DataFrame, host: str) -> DataFrame:
     """The push request the progress listener sends for each grouping key."""
-    return progress_requests_from(progress_exposition(progress), host)
+    return progress_requests(progress_metrics(progress), host).withColumn("n_metrics", F.lit(len(PROGRESS_METRICS)))

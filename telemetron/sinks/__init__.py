@@ -6,5 +6,6 @@ from telemetron.sinks.delivery import (
     HttpTransport,
     deliver,
 )
+from telemetron.sinks.push_sink import register_push_sink
 
-__all__ = ["DELIVERY_SCHEMA", "FileTransport", "HttpTransport", "deliver"]
+__all__ = ["DELIVERY_SCHEMA", "FileTransport", "HttpTransport", "deliver", "register_push_sink"]

@@ -25,7 +25,7 @@ from telemetron.operators.convert import (
     to_samples,
     with_slots,
 )
-from telemetron.operators.export import exposition_texts, progress_blocks, progress_requests_from, requests_from_texts
+from telemetron.operators.export import exposition_texts, progress_blocks, progress_requests, progress_requests_from, requests_from_texts
 from telemetron.operators.observations import GROUP
 from telemetron.operators.progress import METRIC_COLUMNS, fold_aggregates, progress_events, progress_samples
 from telemetron.operators.reports import READING_COLUMNS, REPORT_COLUMNS, periodic_report
@@ -95,6 +95,20 @@ def finish_progress_exposition(spark: SparkSession, out_dir: str) -> DataFrame:
     return progress_blocks(progress_samples(finish_progress_metrics(spark, out_dir)))
 
 
+def progress_push_stream(progress: DataFrame, out_dir: str, host: str, sink: str):
+    """Push a grouping key's nine metrics whenever they change, through the format ``sink``; nothing else is written.
+
+    ``sink`` takes requests, as does the one that ``telemetron.sinks.register_push_sink`` makes.  Spark lets such
+    sinks append only, so each micro-batch's changes are written to it as a batch.
+    """
+    metrics = progress_events(progress).groupBy(*KEY).agg(*fold_aggregates())
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.format(sink).mode("append").save()
+
+    return run_until_caught_up(_writer(progress_requests(metrics, host), out_dir, "update").foreachBatch(run))
+
+
 # -- registry readings -----------------------------------------------------------
 
 

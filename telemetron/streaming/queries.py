@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetron.operators.labels import process_labels
 from telemetron.session import fresh_dir, qualified_path
-from telemetron.sinks.delivery import FileTransport
+from telemetron.sinks import FileTransport, register_push_sink
 from telemetron.sources.tables import read_table
 from telemetron.streaming import jobs, pushes
 
@@ -55,6 +55,19 @@ def progress_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return jobs.finish_progress_metrics(spark, out)
 
 
+def progress_push_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                         host: str = GATEWAY) -> DataFrame:
+    """Push progress metrics as they change, through a sink chosen by name; returns what lies in the outbox it fills."""
+    out = out_dir or fresh_dir(spark, "progress_push_stream")
+    outbox = qualified_path(spark, f"{out}/outbox")
+    sink = register_push_sink(spark, FileTransport(outbox))
+    jobs.progress_push_stream(_stream(spark, base_dir, "progress", max_files), out, host, sink)
+    request = F.split("value", "\n", 2)
+    return spark.read.text(outbox, wholetext=True).select(
+        F.split_part(request[0], F.lit(" "), F.lit(2)).alias("url"), F.split_part(request[0], F.lit(" "), F.lit(1)).alias("method"), request[1].alias("body")
+    )
+
+
 def progress_state_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the progress files that have landed into the kept metrics, twice: a run merges only what is new."""
     out = out_dir or fresh_dir(spark, "progress_state")
