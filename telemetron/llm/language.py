@@ -98,7 +98,7 @@ def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def fit_language(rows: list[tuple[str, str]], steps: int = 1200, rate: float = 0.01, seed: int = 7) -> LanguageModel:
     """Fit on (text, language) rows by Adam on the cross-entropy of single windows.
 
-    Of each text at most eight windows, spread over it, take part.  Without rows the model knows no language.
+    Of each text at most 32 windows, spread over it, take part.  Without rows the model knows no language.
     """
     languages = sorted({language for _, language in rows})
     random = np.random.default_rng(seed)
@@ -115,7 +115,7 @@ def fit_language(rows: list[tuple[str, str]], steps: int = 1200, rate: float = 0
         return model
     windows, owner, _ = cut_windows([text for text, _ in rows])
     chosen = np.concatenate(
-        [at[np.unique(np.linspace(0, len(at) - 1, 8).astype(int))] for at in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1)]
+        [at[np.unique(np.linspace(0, len(at) - 1, 32).astype(int))] for at in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1)]
     )
     windows = windows[chosen]
     target = np.array([languages.index(language) for _, language in rows])[owner[chosen]]
@@ -158,6 +158,6 @@ def train_language(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its most probable ``language`` and that one's probability as ``score``.
 
-    A null text or one without any letter is ``und`` with score 0.
+    A null text or one without any letter is ``und`` with score 0.  Repeated rows get the same result each.
     """
     return map_texts(docs, id_col, text_col, "language string, score double", model.predictor)

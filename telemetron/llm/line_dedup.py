@@ -25,16 +25,19 @@ def lower_ascii(line: Column) -> Column:
     )
 
 
-def _key_hashes(docs: DataFrame, id_col: str, lines: Column, min_chars: int) -> DataFrame:
-    """(id, position, h1, h2): the 128-bit hash of every key of at least ``min_chars`` code points."""
+def _key_hashes(docs: DataFrame, id_col: str, text: Column, lines: Column, min_chars: int) -> DataFrame:
+    """(id, text, position, h1, h2): the 128-bit hash of every key of at least ``min_chars`` code points.
+
+    ``text`` is a hash of the whole text, which tells rows apart that share an id.
+    """
     stripped = F.transform(
         lines, lambda line, i: F.struct(i.alias("position"), F.btrim(line, F.lit(WHITE_SPACE)).alias("line"))
     )
     long = F.filter(stripped, lambda x: F.char_length(x["line"]) >= min_chars)
     return (
-        docs.select(F.col(id_col).alias("id"), F.explode(long).alias("x"))
-        .select("id", "x.position", lower_ascii(F.col("x.line")).alias("key"))
-        .select("id", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        docs.select(F.col(id_col).alias("id"), text.alias("text"), F.explode(long).alias("x"))
+        .select("id", "text", "x.position", lower_ascii(F.col("x.line")).alias("key"))
+        .select("id", "text", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
 
 
@@ -48,12 +51,14 @@ def drop_shared_lines(
     """``docs`` with the text reduced to its remaining lines, and ``n_lines`` and ``n_dropped`` added.
 
     A key of at least ``min_chars`` code points found in at least ``min_documents`` documents loses all its
-    lines, except in the document with the largest id that holds it.  Rows that share an id are one document.
+    lines, except in the document with the largest id that holds it.  Rows that share an id are one document, and
+    each keeps its own text's lines.
     A null text counts as one empty line and stays null; an empty one stays empty.  A row with a null id
     keeps all its lines.  Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    found = _key_hashes(docs, id_col, lines, min_chars)
+    whole = F.xxhash64(text_col)
+    found = _key_hashes(docs, id_col, whole, lines, min_chars)
     # Copies within a document meet in one task's memory, so a very common line is counted before any exchange.
     holders = found.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one")).groupBy("h1", "h2")
     shared = holders.agg(F.count("id").alias("n"), F.max("id").alias("keeper")).filter(F.col("n") >= min_documents)
@@ -62,9 +67,9 @@ def drop_shared_lines(
         found.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
         .join(shared.select("h1", "h2", "keeper", places), ["h1", "h2", "place"])
         .filter("id <> keeper")
-        .groupBy("id")
+        .groupBy("id", "text")
         .agg(F.array_sort(F.collect_set("position")).alias("dropped positions"))
-        .withColumnRenamed("id", "dropped id")
+        .withColumnsRenamed({"id": "dropped id", "text": "dropped text"})
     )
     drop = F.coalesce("dropped positions", F.array().cast("array<int>"))
     bounds = F.concat(F.array(F.lit(-1)), drop, F.array(F.size("lines of text")))
@@ -79,7 +84,7 @@ def drop_shared_lines(
     text = F.when(F.col("dropped positions").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return (
-        docs.join(dropped, docs[id_col] == dropped["dropped id"], "left")
+        docs.join(dropped, (docs[id_col] == dropped["dropped id"]) & (whole == dropped["dropped text"]), "left")
         .withColumn("lines of text", lines)
         .select(
             *(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns),

@@ -84,13 +84,14 @@ class ByteLevelTokenizer:
     """Token ids (unsigned 32-bit, little-endian as on every machine Spark supports) of whole texts with a byte-level BPE tokenizer file's contents.
 
     Such a tokenizer never joins text across the space before a word, so each distinct word is tokenised
-    once.  Texts with other white space next to a space are tokenised whole.
+    once.  Texts with other white space next to a space are tokenised whole, and so are texts that hold one of the
+    tokenizer's added tokens, such as its end-of-text mark, which is then that token.
     """
 
     def __init__(self, contents: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(contents)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.marks = dict(zip(".,;:!?", self._encode(list(".,;:!?"))))
 
@@ -119,7 +120,8 @@ class ByteLevelTokenizer:
         self.known.update(zip(rest, self._encode([" " + word for word in rest])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
+        whole = [any(token in text for token in self.added) for text in texts]
+        split = [[text] if at_once else text.split(" ") for text, at_once in zip(texts, whole)]
         words = set().union(*(own[1:] for own in split))
         new = words - self.known.keys()
         if len(self.known) + len(new) > KNOWN_WORDS:

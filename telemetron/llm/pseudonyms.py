@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from telemetron.llm.batches import map_texts
 
 ROUNDS = 8
+#: Characters that are permuted as one number.
+PIECE_CHARS = 1000
 _DIGITS = "0123456789"
 _HEX = "0123456789abcdef"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -35,18 +37,37 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
     label = f"{kind}:{size}".encode()
+    blocks = -(-half // 512)
+
+    def mixed(data: bytes) -> int:
+        """As many keyed bits as the half has."""
+        if blocks == 1:
+            return int.from_bytes(hashlib.blake2b(data, key=key).digest(), "big") & mask
+        seed = hashlib.blake2b(data, key=key).digest()
+        parts = (hashlib.blake2b(seed + block.to_bytes(8, "big"), key=key).digest() for block in range(blocks))
+        return int.from_bytes(b"".join(parts), "big") & mask
+
     while True:
         left, right = value >> half, value & mask
         for i in range(ROUNDS):
             data = label + bytes([i]) + right.to_bytes(half // 8 + 1, "big")
-            left, right = right, left ^ (int.from_bytes(hashlib.blake2b(data, key=key).digest(), "big") & mask)
+            left, right = right, left ^ mixed(data)
         value = left << half | right
         if value < size:
             return value
 
 
 def _permute_characters(text: str, key: bytes, kind: str, alphabets: tuple[str, ...] = _ALPHABETS) -> str:
-    """Each character replaced by one of its own alphabet; characters of none stay where they are."""
+    """Each character replaced by one of its own alphabet; characters of none stay where they are.
+
+    A long text is permuted in pieces, each in a way that depends on the ones before it.
+    """
+    if len(text) > PIECE_CHARS:
+        done, before = [], b""
+        for start in range(0, len(text), PIECE_CHARS):
+            done.append(_permute_characters(text[start : start + PIECE_CHARS], key, kind + before.hex(), alphabets))
+            before = hashlib.blake2b(before + done[-1].encode(), digest_size=16).digest()
+        return "".join(done)
     own = [next((a for a in alphabets if c in a), None) for c in text]
     value, size = 0, 1
     for c, a in zip(text, own):
@@ -148,7 +169,7 @@ _ISSUED = r"(?:2[2-7]\d\d|[3-6]\d{3})"
 #: Formats in order of precedence: name, pattern, and the pseudonym of a match (None: not valid, stays).
 FORMATS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
-    ("secret", r"(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*(?:\"[^\"\s]{6,}|'[^'\s]{6,}|[^\s\"',;]{6,})", _secret),
+    ("secret", r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s*[=:]\s*(?:\"[^\"\s]{6,}|'[^'\s]{6,}|[^\s\"',;]{6,})", _secret),
     ("access_key", r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])", _access_key),
     ("date", r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-])", _date),
     ("social", r"\d{3}-\d\d-\d{4}(?![\d-])", _social),
@@ -157,7 +178,9 @@ FORMATS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("address", r"\d{1,3}(?:\.\d{1,3}){3}(?![\d])(?!\.\d)", _address),
 ]
 _BEFORE = r"(?<![A-Za-z0-9._%+-])"
-_START = re.compile(_BEFORE + "(?:" + "|".join(pattern for _, pattern, _ in FORMATS) + ")", re.ASCII)
+#: A secret's name may end a longer one: ``DB_PASSWORD``, ``client-secret``, ``accessToken``.
+_IN_NAME = r"(?:(?<![A-Za-z0-9.%+])|(?<=[a-z0-9])(?=[A-Z]))"
+_START = re.compile("|".join((_IN_NAME if name == "secret" else _BEFORE) + f"(?:{pattern})" for name, pattern, _ in FORMATS), re.ASCII)
 _FORMATS = [(name, re.compile(pattern, re.ASCII), function) for name, pattern, function in FORMATS]
 #: A card number in any other grouping.  It is looked for last, between the values found, so that it can't run into them.
 _LOOSE_CARD = re.compile(_BEFORE + r"\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
@@ -205,7 +228,7 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     """Per document its ``text`` with pseudonyms, and ``replaced``: a map from format to number of values.
 
     ``key`` (16 to 64 bytes) must be kept secret; keep using it to keep later documents linked.  Null texts
-    stay null and have an empty map.
+    stay null and empty ones empty, with an empty map.  Repeated rows get the same result each.
     """
     if not 16 <= len(key) <= 64:
         raise ValueError("the key must have 16 to 64 bytes")

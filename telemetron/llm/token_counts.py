@@ -20,6 +20,8 @@ from telemetron.llm.batches import map_texts
 WORD_START = "▁"
 #: Nodes that a worker keeps; beyond them it starts a new trie.
 MAX_NODES = 300_000
+#: Characters at the beginning of a word that the trie shares; what follows is segmented without being kept.
+SHARED_CHARS = 256
 #: Distinct words whose token counts a worker remembers.
 KNOWN_WORDS = 2_000_000
 
@@ -65,16 +67,18 @@ class TokenTrie:
 
     def count(self, word: str) -> int:
         node = self.root
-        for char in word:
+        for char in word[:SHARED_CHARS]:
             following = node[0].get(char)
             if following is None:
                 following = node[0][char] = self._extend(node, char)
+                self.nodes += 1
             node = following
+        for char in word[SHARED_CHARS:]:
+            node = self._extend(node, char)
         return node[2]
 
     def _extend(self, node: list, char: str) -> list:
         """The node for the prefix of ``node`` and one more character."""
-        self.nodes += 1
         _, score, tokens, begun = node
         size = 1 if char.isascii() else len(char.encode())
         best, fewest, going_on = score + size * self.byte_score, tokens + size, []
@@ -109,10 +113,11 @@ class TokenCounter:
                 self.known[word] = self.trie.count(WORD_START + word.decode())
         finally:
             gc.enable()
-        return {
-            "n_words": [len(own) for own in split],
-            "n_tokens": [sum(map(self.known.__getitem__, own)) for own in split],
-        }
+        tokens = [sum(map(self.known.__getitem__, own)) for own in split]
+        for word in new:
+            if len(word) > SHARED_CHARS:  # not worth the memory
+                del self.known[word]
+        return {"n_words": [len(own) for own in split], "n_tokens": tokens}
 
 
 @lru_cache(maxsize=1)
@@ -122,6 +127,9 @@ def _counter(scores: tuple[tuple[str, float], ...]) -> TokenCounter:
 
 
 def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document ``n_words`` (parted by ASCII white space) and ``n_tokens``; null and blank texts have 0 of both."""
+    """Per document ``n_words`` (parted by ASCII white space) and ``n_tokens``; null and blank texts have 0 of both.
+
+    Repeated rows are counted each.  Words may have any length.
+    """
     scores = docs.sparkSession.sparkContext.broadcast(tuple(unigram_scores(model_file).items()))
     return map_texts(docs, id_col, text_col, "n_words long, n_tokens long", lambda: _counter(scores.value))

@@ -127,6 +127,14 @@ def test_shared_lines_of_odd_rows(spark, odd_docs, no_docs, texts):
     assert line_dedup.drop_shared_lines(no_docs).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    """Made-up texts: two different ones share an id, one of them short; a line of theirs is in many documents."""
+    shared, own = "s" * 50, "the only copy of this line, which is long enough to count"
+    rows = [(i, f"{i}\n{shared}") for i in range(6)] + [(1, f"{shared}\n{own}"), (1, "short"), (9, shared)]
+    got = line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == sorted([(i, str(i)) for i in range(6)] + [(1, own), (1, "short"), (9, shared)])
+
+
 def test_archives_round_trip(spark):
     long, rng = "<p>" + "é" * 700, random.Random(1)
     pages = {i: "".join(rng.choices("<p>abc é\r\n", k=rng.randint(0, 3000))) for i in range(300)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import struct
 from collections import Counter, defaultdict
@@ -41,13 +42,31 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.pseudonymise_text(text, KEY)[0] == new != pseudonyms.pseudonymise_text(text, KEY[::-1])[0]
 
 
-@pytest.mark.parametrize("name", ["TOKEN = ", "Password: ", "API_KEY=", "apiKey=", "secret="])
+@pytest.mark.parametrize("name", ["TOKEN = ", "Password: ", "API_KEY=", "apiKey=", "secret=", "access_token=", "client_secret: ", "DB_PASSWORD=", "api-key=", '{"password": ', "accessToken="])
 def test_secrets_are_found_in_any_case(name):
     """The secret is made up for the test."""
     new, found = pseudonyms.pseudonymise_text(f'Set {name}"9233A8EC77b1" first', KEY)
     assert found == {"secret": 1} and "9233A8EC77b1" not in new and new.startswith(f'Set {name}"')
 
 
+@pytest.mark.parametrize("length", [7, 300, 1000, 5000])
+def test_no_stretch_of_a_long_secret_survives(length):
+    """The secrets are made up for the test."""
+    rng = random.Random(length)
+    secret = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=length))
+    new = pseudonyms.pseudonymise_text(f"token={secret}", KEY)[0].removeprefix("token=")
+    assert len(new) == length and sum(a == b for a, b in zip(new, secret)) <= 1 + length / 8
+    changed = pseudonyms.pseudonymise_text(f"token={secret[:-1]}{'a' if secret[-1] != 'a' else 'b'}", KEY)[0]
+    assert length not in (300, 1000) or sum(a == b for a, b in zip(changed.removeprefix("token="), new)) <= length / 8
+
+
+def test_wide_permutations_are_one_to_one():
+    """Values that differ in one place only, in a range whose halves are wider than one hash."""
+    size = 1 << 2000
+    places = {pseudonyms.permute(1 << i, size, KEY, "kind") for i in range(0, 2000, 7)}
+    assert len(places) == len(range(0, 2000, 7)) and all(0 <= p < size for p in places)
+
+
 @pytest.mark.parametrize(
     "text, values",
     [
@@ -91,7 +110,6 @@ def test_packing_keeps_every_token(odd_docs, no_docs, texts, tokenizer_file):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(odd_docs.filter("doc_id <> 3"), tokenizer_file, capacity=64).collect()
     sequences, pieces = defaultdict(list), defaultdict(set)
     for r in rows:
@@ -247,6 +265,40 @@ def test_models_learn_held_out_documents(spark):
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_very_long_words_keep_little(tokenizer_dir):
+    scores = token_counts.unigram_scores(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    word = "".join(random.Random(3).choices("etaoin", k=40_000))
+    counter = token_counts.TokenCounter(scores)
+    (tokens,) = counter([word.encode()])["n_tokens"]
+    assert counter.trie.nodes <= token_counts.SHARED_CHARS + 2 and not counter.known
+    best = [0.0] + [-1e18] * (len(word) + 1)
+    fewest = [0] * (len(word) + 2)
+    longest, text = max(map(len, scores)), token_counts.WORD_START + word
+    for end in range(1, len(text) + 1):
+        for start in range(end - 1, max(-1, end - longest - 1), -1):
+            gain = scores.get(text[start:end])
+            if gain is not None and best[start] + gain > best[end]:
+                best[end], fewest[end] = best[start] + gain, fewest[start] + 1
+    assert tokens == fewest[len(text)]
+
+
+def test_quality_learns_from_whole_texts_and_scores_empty_ones_alike(spark):
+    """Made-up texts: all begin well, and the bad ones turn into junk after 20,000 characters."""
+    rng = np.random.default_rng(5)
+
+    def words(parts: list, n: int) -> str:
+        return " ".join("".join(rng.choice(parts, 3)) for _ in range(n))
+
+    fine, junk = ["sch", "ung", "ein"], ["| ", "#", "x"]
+    rows = [(i, words(fine, 2500) + words(fine if i % 3 else junk, 9000), int(i % 3 > 0)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = compression_quality.train_quality(docs, docs)
+    scores = model.scorer()([words(p, 300).encode() for p in (fine, junk)] + [b"", None])["score"]
+    assert scores[0] > 0.9 and scores[1] < 0.1 and scores[2] == scores[3] == 41 / 62
+    half = compression_quality.train_quality(docs.filter("doc_id < 30"), docs)
+    assert half.scorer()([b""])["score"][0] == scores[2]
+
+
 def test_models_without_training_rows(odd_docs, no_docs, texts):
     labels = odd_docs.selectExpr("doc_id", "lang", "cast(null as int) as quality")
     quality = compression_quality.train_quality(odd_docs, labels)
