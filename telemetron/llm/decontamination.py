@@ -2,8 +2,9 @@
 
 Training text is taken in shards.  A shard's words become integers, and the suffixes that can match are
 sorted by their first words: the shard's suffix array.  Every window of a benchmark item is then looked
-up by binary search, which gives all places where it occurs word for word.  Suffixes with a pair of
-neighbouring words that no item has can't match and are left out of the array.
+up by binary search, which gives all places where it occurs word for word; windows found one after the other
+in the same item are joined to the longest match.  Suffixes with a pair of neighbouring words that no item has
+can't match and are left out of the array.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from telemetron.session import fresh_dir, qualified_path
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many lies in a benchmark passage.
 WORDS_PER_HIT = 20
-#: Benchmark text that a task holds in memory at once.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text in one block of windows, which takes about 17 times as much memory.
+BLOCK_BYTES = 1 << 20
+#: Blocks that a task keeps in memory; of a larger benchmark, it reads the others again for every few megabytes of text.
+BLOCKS_KEPT = 8
 
 #: Lower-cases A-Z and turns ASCII characters other than letters and digits into spaces.
 _WORD_BYTES = bytes(
@@ -58,12 +61,15 @@ class BenchmarkWindows:
     def __init__(self, items: list[tuple[str, bytes]], size: int = WINDOW_WORDS):
         self.size = size
         self.numbers: dict[bytes, int] = {}
-        owners = defaultdict(set)
-        for item, text in items:
+        self.items = [item for item, _ in items]
+        owners = defaultdict(list)
+        for number, (_, text) in enumerate(items):
             words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text))
             for start in range(max(1, len(words) - size + 1) if words else 0):
-                owners[words[start : start + size]].add(item)
-        self.owners = [sorted(found) for found in owners.values()]
+                owners[words[start : start + size]].append((number, start))
+        #: Places of all windows in the items: of one window those from ``ends[i - 1]`` to ``ends[i]``.
+        self.places = np.array([place for found in owners.values() for place in found], dtype=np.int64).reshape(-1, 2)
+        self.ends = np.cumsum([len(found) for found in owners.values()], dtype=np.int64)
         self.lengths = np.array([len(w) for w in owners], dtype=np.int64)
         rows = np.array([w + (0,) * (size - len(w)) for w in owners], dtype=np.int64).reshape(-1, size)
         self.first = _keys(rows)
@@ -92,14 +98,30 @@ class BenchmarkWindows:
         return window, places[order[low[window] + within]]
 
 
+    def longest_matches(self, window: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Rows (item, place in the item, place in the shard, words): the occurrences joined to matches that can't be extended."""
+        if not len(window):
+            return np.zeros((0, 4), dtype=np.int64)
+        sizes = np.diff(self.ends, prepend=0)[window]
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        item, start = self.places[np.repeat(self.ends[window] - sizes, sizes) + within].T
+        place, words = np.repeat(place, sizes), np.repeat(self.lengths[window], sizes)
+        order = np.lexsort((place, place - start, item))
+        item, start, place, words = item[order], start[order], place[order], words[order]
+        goes_on = (np.diff(item) == 0) & (np.diff(place) == 1) & (np.diff(start) == 1)
+        first = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+        last = np.append(first[1:], len(item)) - 1
+        return np.stack([item[first], start[first], place[first], place[last] - place[first] + words[last]], axis=1)
+
+
 def search_shard(texts: list, blocks: Iterator[BenchmarkWindows]) -> dict:
-    """Per text: its words, the words inside benchmark passages, those passages and the items they are from."""
+    """Per text: its words, the words inside benchmark passages, the items these are from, and the longest matches."""
     words = [words_of(text or b"") for text in texts]
     counts = np.array([len(w) for w in words], dtype=np.int64)
     starts = np.cumsum(counts + 1) - counts - 1  # a zero parts the texts
     total = int(counts.sum()) + len(texts)
     change = np.zeros(total + 1, dtype=np.int64)
-    items: list[set] = [set() for _ in texts]
+    matches: list[list] = [[] for _ in texts]
     for block in blocks:
         numbers = np.zeros(total + block.size, dtype=np.int64)
         for start, own in zip(starts, words):
@@ -107,20 +129,18 @@ def search_shard(texts: list, blocks: Iterator[BenchmarkWindows]) -> dict:
         window, place = block.occurrences(numbers)
         np.add.at(change, place, 1)
         np.add.at(change, place + block.lengths[window], -1)
-        text = np.searchsorted(starts, place, "right") - 1
-        for w, t in set(zip(window.tolist(), text.tolist())):
-            items[t].update(block.owners[w])
-    hit = np.concatenate([[0], np.cumsum(change[:total]) > 0, [0]]).astype(np.int8)
-    edges = np.diff(hit)
-    begin, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    spans: list[list] = [[] for _ in texts]
-    for a, b, t in zip(begin.tolist(), stop.tolist(), (np.searchsorted(starts, begin, "right") - 1).tolist()):
-        spans[t].append({"start": a - int(starts[t]), "words": b - a})
+        found = block.longest_matches(window, place)
+        text = np.searchsorted(starts, found[:, 2], "right") - 1
+        found[:, 2] -= starts[text]
+        for t, (item, item_start, start, length) in zip(text.tolist(), found.tolist()):
+            matches[t].append((start, length, block.items[item], item_start))
+    hit = np.concatenate([[0], np.cumsum(np.cumsum(change[:total]) > 0)])
+    names = ("start", "words", "item_id", "item_start")
     return {
         "n_words": counts,
-        "n_hit": [sum(s["words"] for s in own) for own in spans],
-        "item_ids": [sorted(own) for own in items],
-        "passages": spans,
+        "n_hit": hit[starts + counts] - hit[starts],
+        "item_ids": [sorted({match[2] for match in own}) for own in matches],
+        "matches": [[dict(zip(names, match)) for match in sorted(own)] for own in matches],
     }
 
 
@@ -147,12 +167,22 @@ def _searcher(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: i
         with store.open_output_stream(f"{folder}/{i}") as out:
             out.write(pickle.dumps(block(i)))
 
-    def read() -> Iterator[BenchmarkWindows]:
-        for i in range(n):
-            with store.open_input_stream(f"{folder}/{i}") as f:
-                yield pickle.loads(f.read())
+    def make() -> Callable:
+        kept: dict[int, BenchmarkWindows] = {}
+
+        def read() -> Iterator[BenchmarkWindows]:
+            for i in range(n):
+                found = kept.get(i)
+                if found is None:
+                    with store.open_input_stream(f"{folder}/{i}") as f:
+                        found = pickle.loads(f.read())
+                    if len(kept) < BLOCKS_KEPT:
+                        kept[i] = found
+                yield found
+
+        return lambda texts: search_shard(texts, read())
 
-    return lambda: lambda texts: search_shard(texts, read())
+    return make
 
 
 def benchmark_passages(
@@ -165,12 +195,15 @@ def benchmark_passages(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per document the benchmark passages in it: ``n_words``, ``n_hit`` (words inside passages), ``item_ids``
-    (as strings, sorted as such) and ``passages`` (first word and length of each longest stretch).
+    (as strings, sorted as such) and ``matches``: each longest verbatim match, by its first word in the document, its
+    number of words, its item and the first word there.
 
-    Null and blank texts have no words and no passages; neither have items without words.  Items that
-    share an id count as one.  An item without an id goes by the empty string.
+    Null and blank texts have no words and no matches; neither have items without words.  Items that
+    share an id count as one, but a match lies in one of them.  An item without an id goes by the empty string.
+    Repeated rows get the same result each.
     """
-    result = "n_words long, n_hit long, item_ids array<string>, passages array<struct<start: long, words: long>>"
+    match = "struct<start: long, words: long, item_id: string, item_start: long>"
+    result = f"n_words long, n_hit long, item_ids array<string>, matches array<{match}>"
     return map_texts(docs, id_col, text_col, result, _searcher(benchmark, item_col, item_text_col, block_bytes))
 
 

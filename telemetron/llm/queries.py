@@ -79,7 +79,7 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
-        "passages",
+        "matches",
     )
 
 

@@ -150,7 +150,7 @@ def brute_passages(text: str | None, items: list, size: int = 13) -> tuple:
     def split(t: str | None) -> list:
         return re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
 
-    words, hit, found = split(text), set(), set()
+    words, hit, found, longest = split(text), set(), set(), []
     for item, passage in items:
         own = split(passage)
         for k in range(max(1, len(own) - size + 1) if own else 0):
@@ -159,7 +159,15 @@ def brute_passages(text: str | None, items: list, size: int = 13) -> tuple:
                 if words[at : at + len(window)] == window:
                     hit.update(range(at, at + len(window)))
                     found.add(str(item))
-    return len(words), len(hit), sorted(found)
+        for at in range(len(words)):
+            for k in range(len(own)):
+                n = 0
+                while at + n < len(words) and k + n < len(own) and words[at + n] == own[k + n]:
+                    n += 1
+                begins = not (at and k and words[at - 1] == own[k - 1])
+                if begins and n >= min(size, len(own)):
+                    longest.append((at, n, str(item), k))
+    return len(words), len(hit), sorted(found), sorted(longest)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
@@ -171,8 +179,7 @@ def test_benchmark_passages_equal_brute_force(spark, odd_docs, no_docs, texts, b
     assert len(got) == len(texts) + 3
     for r in got:
         want = brute_passages(texts.get(r["doc_id"]), items)
-        assert (r["n_words"], r["n_hit"], r["item_ids"]) == want, r["doc_id"]
-        assert sum(p["words"] for p in r["passages"]) == r["n_hit"]
+        assert (r["n_words"], r["n_hit"], r["item_ids"], [tuple(m) for m in r["matches"]]) == want, r["doc_id"]
     kept = {r["doc_id"] for r in decontamination.drop_contaminated(odd_docs, benchmark).collect()}
     assert kept == {r["doc_id"] for r in got if not (r["n_hit"] and 20 * r["n_hit"] >= r["n_words"])}
     empty = benchmark.filter("false")
