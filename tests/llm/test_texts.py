@@ -12,8 +12,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from telemetron.llm import compression_quality, decontamination, language, packing, pseudonyms, quality_rules, token_counts
+from tests.conftest import data_root
 
 KEY = b"a key made up for the tests"
 
@@ -210,6 +212,26 @@ def test_votes_are_weighed_by_accuracy():
     assert (good == (kind == 0)).mean() > 0.99
 
 
+def test_good_votes_outweigh_a_lone_bad_one_where_junk_fails_several_rules():
+    """Made-up votes: two kinds of junk fail two rules each, one of them rarely; a third rule alone often says bad."""
+    patterns = np.array([[1, 1, 1, 1, 1], [-1, -1, 1, 1, 1], [1, 1, -1, -1, 1], [1, 1, 1, 1, -1], [-1, -1, 1, 1, -1]])
+    good = quality_rules.fit_votes(patterns, np.array([85_000.0, 10_000, 100, 4000, 400]))
+    assert (good >= 0.5).tolist() == [True, False, False, True, False]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_verdicts_agree_better_with_labels_than_no_bad_vote(spark, scale):
+    """The labels are for this test only; the rules never see them."""
+    base = os.path.join(data_root(), scale)
+    judged = quality_rules.judge_quality(spark.read.parquet(f"{base}/documents.parquet"))
+    passed = ~F.array_contains(F.array(*quality_rules.rule_votes().values()), -1)
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    agree, strict, n = judged.withColumn("passed", passed).drop("quality").join(labels, "doc_id").agg(
+        F.count_if(F.col("kept") == (F.col("quality") == 1)), F.count_if(F.col("passed") == (F.col("quality") == 1)), F.count("quality")
+    ).first()
+    assert strict < agree and agree > 0.99 * n
+
+
 @pytest.mark.parametrize("size", [1e4, 1e6, 1e10])
 @pytest.mark.parametrize("rare", [0.003, 0.0003])
 def test_rare_junk_is_found_beside_common_junk(size, rare):
