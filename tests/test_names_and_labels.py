@@ -97,8 +97,8 @@ def test_instance_label_and_defaults(spark):
     )
     got = dict(labels.instance_labels(addresses).collect())
     assert got == {"p": "192.168.0.2", "q": None}
-    processes = spark.createDataFrame([("p", None, "sink-test", None, "h", None)],
+    processes = spark.createDataFrame([("p", None, "night-shift", None, "h", None)],
                                       "process_id string, driver string, cluster_id string, job_id string, "
                                       "host string, started_at timestamp")
     row = labels.grouping_labels(processes).collect()[0]
-    assert (row["driver"], row["cluster_id"], row["job_id"]) == ("undefined", "sink-test", None)
+    assert (row["driver"], row["cluster_id"], row["job_id"]) == ("undefined", "night-shift", None)
