@@ -4,7 +4,7 @@
                                    [--period "10 seconds"] [--as-of "2026-03-05 00:00:00"] [--host gw:9091]
 
 QUERY is any entry point of ``telemetron.plans.queries`` or ``telemetron.streaming.queries``.
-Jobs, state tables and streams also keep their own outputs under the session's checkpoint folder.
+Jobs and streams also keep their own outputs under the session's checkpoint folder.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ SQL_PACKAGES = ["telemetron.operators", "telemetron.functions", "telemetron.plan
 
 
 # Queries whose result equals another query's over the same tables: streams,
-# incremental state tables and parameter defaults that reduce to a batch query.
+# incrementally merged state and parameter defaults that reduce to a batch query.
 SAME_RESULT = {
     "heartbeat_metrics": "progress_metrics",
     "progress_metrics_stream": "progress_metrics",
