@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from telemetron.session import fresh_dir, qualified_path
 
 ROWS_AT_ONCE = 1024
 
 
-def read_in_tasks(path: str, spark) -> Callable[[], Iterator[pa.RecordBatch]]:
+def read_in_tasks(path: str, spark: SparkSession) -> Callable[[], Iterator[pa.RecordBatch]]:
     """A function for tasks that goes through the Parquet folder ``path``, of which one batch is in memory at a time."""
     location = qualified_path(spark, path)
 
