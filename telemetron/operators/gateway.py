@@ -13,6 +13,7 @@ from telemetron import KEY
 from telemetron.functions.ticks import tick_start
 from telemetron.operators.convert import SLOT_COLUMNS, to_samples
 from telemetron.operators.export import merge_pushes, push_url
+from telemetron.operators.history import DEFAULT_CHUNK_ROWS, assign_chunks, running
 from telemetron.operators.labels import LABEL_ORDER, attach_labels, grouping_key_path, with_default_labels
 from telemetron.operators.progress import fold_aggregates, progress_events, progress_samples
 from telemetron.operators.reports import DEFAULT_PERIOD, kind_rank, latest_slots
@@ -103,3 +104,35 @@ def scraped_families(families: DataFrame) -> DataFrame:
         "cluster_id", "driver", "instance", "job_id", "executor", "family", F.lower("type").alias("type"), "name",
         "label_name", "label_value", "value", "source", "process_id",
     )
+
+
+def key_clashes(readings: DataFrame, jvm_samples: DataFrame, labels: DataFrame, host: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Processes that push under the same grouping key at the same time, with their number of rivals and the time shared.
+
+    A process runs from its first reading or standard sample to its last, both included.  The beginnings and ends under a key are
+    put in order, and running sums over them tell how many processes ran at each moment.  So no two processes are compared,
+    and a key that very many share is spread over tasks.
+    """
+    reports = readings.select("process_id", "ts").unionByName(jvm_samples.select("process_id", "ts"))
+    spans = reports.groupBy("process_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    keyed = grouping_key_path(attach_labels(spans, labels)).withColumn("url", push_url(host))
+    edges = F.array(*[F.struct(F.unix_micros(c).alias("at"), F.lit(end).alias("end")) for c, end in (("first_ts", 0), ("last_ts", 1))])
+    moments = keyed.select("url", "process_id", "first_ts", "last_ts", F.inline(edges))
+    # Where one process ends as another begins, the beginning comes first: they meet.
+    moments = moments.withColumn("moment", F.struct("at", "end", "process_id"))
+    counted = running(assign_chunks(moments, "url", "moment", chunk_rows), "url", "moment", {
+        "begun": ("sum", 1 - F.col("end")), "ended": ("sum", F.col("end")),
+    })
+    alive, at = F.col("begun") - F.col("ended"), F.col("at").cast("decimal(20,0)")
+    turn = F.when((F.col("end") == 0) & (alive == 2), -at).when((F.col("end") == 1) & (alive == 1), at)
+    timed = running(counted, "url", "moment", {"turns": ("sum", turn)})
+    # Time until now in which at least two processes ran.
+    shared = F.col("turns") + F.when(alive >= 2, at).otherwise(0)
+
+    def at_end(column: Column, end: int) -> Column:
+        return F.max(F.when(F.col("end") == end, column))
+
+    return timed.groupBy("process_id", "url", "first_ts", "last_ts").agg(
+        (at_end(F.col("begun"), 1) - at_end(F.col("ended"), 0) - 1).alias("rivals"),
+        ((at_end(shared, 1) - at_end(shared, 0)).cast("double") / 1e6).alias("shared_seconds"),
+    ).where("rivals > 0")

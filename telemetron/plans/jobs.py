@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetron import KEY
+from telemetron.operators.backfill import history_blocks
 from telemetron.operators.context import batch_context
 from telemetron.operators.convert import QUANTILE_COLUMNS, TIMER_FACTOR, gauge_value, to_samples
 from telemetron.operators.export import (
@@ -39,6 +40,8 @@ from telemetron.operators.reports import (
 )
 from telemetron.operators.rollup import daily_rollup
 from telemetron.operators.summaries import daily_latency, rolling_latency
+from telemetron.operators.totals import application_totals
+from telemetron.operators.usage import application_usage, query_capacity
 from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport, deliver
 from telemetron.sources.progress_docs import TYPED_COLUMNS, parse_progress_docs
@@ -306,3 +309,37 @@ def batch_context_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "batch_context")
     readings = read_readings(spark, table_path(base_dir, "readings"))
     return batch_context(read_table(spark, base_dir, "progress"), readings, _labels(spark, base_dir, readings, out))
+
+
+def application_totals_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly totals of every gauge and counter over each application's running processes."""
+    out = _out(spark, out_dir, "application_totals")
+    totals = application_totals(read_readings(spark, table_path(base_dir, "readings")), read_table(spark, base_dir, "processes"))
+    totals.write.mode("overwrite").parquet(f"{out}/totals")
+    return spark.read.parquet(f"{out}/totals")
+
+
+def chargeback_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each application used per day, to share out a cluster's cost."""
+    out = _out(spark, out_dir, "chargeback")
+    application_usage(read_table(spark, base_dir, "jvm_samples"), read_table(spark, base_dir, "processes")).write.mode("overwrite").parquet(f"{out}/usage")
+    return spark.read.parquet(f"{out}/usage")
+
+
+def capacity_planning_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many rows a second each streaming query can take, and how close its busiest hour came to that."""
+    out = _out(spark, out_dir, "capacity_planning")
+    query_capacity(read_table(spark, base_dir, "progress")).write.mode("overwrite").parquet(f"{out}/capacity")
+    return spark.read.parquet(f"{out}/capacity")
+
+
+def history_backfill_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, period: str = "10 seconds") -> DataFrame:
+    """The registry's exported history as text with timestamps: one file per process and day below ``texts``, and a table of its blocks."""
+    out = _out(spark, out_dir, "history_backfill")
+    readings = read_readings(spark, table_path(base_dir, "readings"))
+    history_blocks(readings, _labels(spark, base_dir, readings, out), period).write.mode("overwrite").parquet(f"{out}/blocks")
+    blocks = spark.read.parquet(f"{out}/blocks")
+    # The writer ends each block's last line itself.
+    lines = blocks.repartition("process_id", "day").select("process_id", "day", F.rtrim("block", F.lit("\n")).alias("value"))
+    lines.write.mode("overwrite").partitionBy("process_id", "day").text(f"{out}/texts")
+    return blocks

@@ -13,7 +13,7 @@ from telemetron.functions.names import executor_id as _executor_id
 from telemetron.functions.names import sanitize_metric_name as _sanitize
 from telemetron.functions.names import strip_app_prefix as _strip
 from telemetron.functions.network import is_site_local as _site_local
-from telemetron.operators import convert, export, health, history, labels, observations, progress, reports, summaries, trends
+from telemetron.operators import convert, export, gateway, health, history, labels, observations, progress, reports, summaries, trends
 from telemetron.plans import jobs
 from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks.delivery import FileTransport
@@ -289,6 +289,10 @@ def standard_push_requests(spark: SparkSession, base_dir: str, host: str = GATEW
     return export.standard_push_requests(_t(spark, base_dir, "jvm_samples"), _process_labels(spark, base_dir), host)
 
 
+def key_clashes(spark: SparkSession, base_dir: str, host: str = GATEWAY) -> DataFrame:
+    return gateway.key_clashes(_t(spark, base_dir, "readings"), _t(spark, base_dir, "jvm_samples"), _process_labels(spark, base_dir), host)
+
+
 # -- health ---------------------------------------------------------------------------------
 
 def gateway_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -369,6 +373,22 @@ def batch_context_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.batch_context_job(spark, base_dir)
 
 
+def application_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.application_totals_job(spark, base_dir)
+
+
+def chargeback_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.chargeback_job(spark, base_dir)
+
+
+def capacity_planning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.capacity_planning_job(spark, base_dir)
+
+
+def history_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.history_backfill_job(spark, base_dir)
+
+
 # -- summaries -------------------------------------------------------------------------------
 
 def series_churn(spark: SparkSession, base_dir: str) -> DataFrame:
