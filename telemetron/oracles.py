@@ -6,7 +6,7 @@ from importlib import resources
 
 from telemetron.sqlfiles import load_sql
 
-SQL_PACKAGES = ["telemetron.operators", "telemetron.functions", "telemetron.plans", "telemetron.sources"]
+SQL_PACKAGES = ["telemetron.operators", "telemetron.functions", "telemetron.plans", "telemetron.sources", "telemetron.streaming"]
 
 
 # Queries whose result equals another query's over the same tables: streams,

@@ -15,7 +15,7 @@ from telemetron.operators.labels import process_labels
 from telemetron.session import fresh_dir, qualified_path
 from telemetron.sinks import FileTransport, register_push_sink
 from telemetron.sources.tables import read_table
-from telemetron.streaming import jobs, pushes
+from telemetron.streaming import alerts, jobs, pushes
 
 GATEWAY = "gw.invalid:9091"
 
@@ -169,3 +169,10 @@ def exporter_push_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     query = pushes.exporter_push_stream(*streams, labels, out, host, transport, delay)
     pushes.close_exporter_push(query, readings, jvm_samples, labels, out, host, transport)
     return pushes.finish_exporter_push(spark, out)
+
+
+def alert_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Alerts on exported metrics, each reported when it fires and when it resolves; returns all up to the last reading."""
+    out = out_dir or fresh_dir(spark, "alert_stream")
+    alerts.alert_stream(_stream(spark, base_dir, "readings", max_files), out)
+    return alerts.finish_alerts(spark, out)
