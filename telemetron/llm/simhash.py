@@ -15,10 +15,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from telemetron.llm.batches import map_texts
 from telemetron.llm.components import connected_components
+from telemetron.llm.spread import totals, with_totals
 from telemetron.session import fresh_dir
 
 #: Largest distance that the segment entries are proven to find.
@@ -101,7 +101,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, block: int
             )
         ).alias("entry"),
     )
-    shared = entries.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("entry"))).filter("n > 1")
+    counts = totals(entries, "entry", "fingerprint", F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = with_totals(entries, counts, "entry", "fingerprint")
     blocks = F.ceil(F.col("n") / block)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     groups = (
@@ -141,15 +142,17 @@ def near_duplicates(
     ids only has a null ``component_id``.
     """
     printed = fingerprints(docs, id_col, text_col, words_per_shingle).checkpoint()
-    distinct = printed.groupBy("fingerprint").agg(F.min(id_col).alias("smallest"))
+    distinct = totals(printed, "fingerprint", id_col, F.min(id_col).alias("smallest"))
     parts = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    named = (
-        distinct.join(parts, distinct["fingerprint"] == parts["node"], "left")
-        .select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
+    # Components name their smallest node only as such; most fingerprints have no links and need no look-up.
+    members = parts.union(parts.select("component", "component").distinct()).withColumnRenamed("node", "fingerprint")
+    linked = distinct.select("fingerprint", "smallest").join(members, "fingerprint")
+    smallest = totals(linked, "component", "fingerprint", F.min("smallest").alias("component_id"))
+    named = with_totals(linked, smallest, "component", "fingerprint").select("fingerprint", "component_id")
+    table = distinct.join(named, "fingerprint", "left").select(
+        "fingerprint", "places", F.when(F.col("component_id").isNull(), F.col("smallest")).otherwise(F.col("component_id")).alias("component_id")
     )
-    smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    table = named.join(smallest, "component").select("fingerprint", "component_id")
-    return printed.join(table, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return with_totals(printed, table, "fingerprint", id_col).select(id_col, "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
