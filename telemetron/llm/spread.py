@@ -25,8 +25,9 @@ def totals(rows: DataFrame, key: str, by: str, *aggregates: Column) -> DataFrame
 def with_totals(rows: DataFrame, found: DataFrame, key: str, by: str) -> DataFrame:
     """Each row with the :func:`totals` of its key; rows whose key isn't in ``found`` are left out.
 
-    A key's totals are repeated only for places that hold rows of it, so a rare key costs nothing extra.
+    A key's totals are repeated only for places that hold rows of it, so a rare key costs nothing extra.  The join is always
+    a merge: Spark expects exploded rows to be as few as those that they come from, and would send them all through the driver.
     """
     places = F.filter(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda place: F.col("places").bitwiseAND(_bit(place)) != 0)
     spread = found.withColumn("place", F.explode(places)).drop("places")
-    return rows.withColumn("place", _place(by)).join(spread, [key, "place"]).drop("place")
+    return rows.withColumn("place", _place(by)).join(spread.hint("merge"), [key, "place"]).drop("place")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from telemetron.llm import line_dedup, queries, simhash, warc
 from telemetron.llm.components import connected_components
+from telemetron.llm.spread import totals, with_totals
 from telemetron.session import fresh_dir
 from telemetron.sqlfiles import load_sql
 from tests.conftest import assert_same_rows, data_root, duck
@@ -61,6 +62,15 @@ def test_links_equal_brute_force(spark, block):
     assert groups(signed, links) == groups(signed, near)
 
 
+def test_rows_with_totals_never_pass_through_the_driver(spark, capsys):
+    """Few rows that explode into many look small enough to be broadcast."""
+    entries = spark.range(10).select("id", F.explode(F.sequence(F.lit(1), F.lit(100))).alias("entry"))
+    found = with_totals(entries, totals(entries, "entry", "id", F.count(F.lit(1)).alias("n")), "entry", "id")
+    assert [r["n"] for r in found.collect()] == [10] * 1000
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     runs = [words[i : i + 4] for i in range(max(1, len(words) - 3))] if words else []
