@@ -4,8 +4,9 @@ from telemetron.sinks.delivery import (
     DELIVERY_SCHEMA,
     FileTransport,
     HttpTransport,
+    SpoolTransport,
     deliver,
 )
 from telemetron.sinks.push_sink import register_push_sink
 
-__all__ = ["DELIVERY_SCHEMA", "FileTransport", "HttpTransport", "deliver", "register_push_sink"]
+__all__ = ["DELIVERY_SCHEMA", "FileTransport", "HttpTransport", "SpoolTransport", "deliver", "register_push_sink"]

@@ -7,7 +7,7 @@ import pytest
 from telemetron.operators import export, progress
 from telemetron.operators.labels import process_labels
 from telemetron.session import fresh_dir
-from telemetron.sinks import FileTransport, register_push_sink
+from telemetron.sinks import FileTransport, SpoolTransport, deliver, register_push_sink
 from telemetron.sources.tables import read_table
 from telemetron.streaming import jobs, queries
 from tests.conftest import assert_same_rows, spark_rows
@@ -57,6 +57,25 @@ def test_stream_sends_every_change_and_survives_failures(spark, small_dir):
     assert_same_rows(jobs.finish_progress_metrics(spark, out), spark_rows(progress.progress_metrics(events)))
 
 
+def test_requests_of_a_task_share_a_file(spark):
+    """Made-up requests; sending them again leaves the same files."""
+    rows = [(f"http://gw/job/x/driver/{i % 7}", "POST", f'# TYPE é gauge\né{{a="\\n"}} {i}.0\n') for i in range(500)]
+    requests, folder = spark.createDataFrame(rows, "url string, method string, body string"), fresh_dir(spark, "spool")
+    for _ in range(2):
+        statuses = deliver(requests.coalesce(2), SpoolTransport(folder)).collect()
+        assert len(statuses) == 500 and all(s["ok"] for s in statuses)
+        assert len(spark.read.text(folder).inputFiles()) <= 2
+        assert sorted(tuple(r) for r in spark.read.json(folder).select("url", "method", "body").collect()) == sorted(rows)
+
+
+def test_streamed_reports_leave_few_files(spark, small_dir):
+    out = fresh_dir(spark, "registry-push")
+    requests = queries.registry_push_stream(spark, small_dir, out)
+    sent = spark.read.json(f"{out}/outbox")
+    assert_same_rows(sent.select("url", "method", "body"), spark_rows(requests.select("url", "method", "body")))
+    assert len(sent.inputFiles()) < requests.count() / 10
+
+
 def test_rows_that_are_no_requests_are_refused(spark):
     sink = register_push_sink(spark, FileTransport("/nowhere"), "push-for-test")
     with pytest.raises(Exception, match="body"):
