@@ -146,10 +146,10 @@ def near_duplicates(
     parts = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
     # Components name their smallest node only as such; most fingerprints have no links and need no look-up.
     members = parts.union(parts.select("component", "component").distinct()).withColumnRenamed("node", "fingerprint")
-    linked = distinct.select("fingerprint", "smallest").join(members, "fingerprint")
+    linked = distinct.select("fingerprint", "smallest").join(members.hint("merge"), "fingerprint")
     smallest = totals(linked, "component", "fingerprint", F.min("smallest").alias("component_id"))
     named = with_totals(linked, smallest, "component", "fingerprint").select("fingerprint", "component_id")
-    table = distinct.join(named, "fingerprint", "left").select(
+    table = distinct.join(named.hint("merge"), "fingerprint", "left").select(
         "fingerprint", "places", F.when(F.col("component_id").isNull(), F.col("smallest")).otherwise(F.col("component_id")).alias("component_id")
     )
     return with_totals(printed, table, "fingerprint", id_col).select(id_col, "fingerprint", "component_id")

@@ -71,6 +71,14 @@ def test_rows_with_totals_never_pass_through_the_driver(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_rounds_of_components_leave_no_broadcasts_behind(spark, monkeypatch, capsys):
+    frame, checkpoint = type(spark.range(1)), type(spark.range(1)).checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: self.explain() or checkpoint(self))
+    assert connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")).count() == 2
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     runs = [words[i : i + 4] for i in range(max(1, len(words) - 3))] if words else []
