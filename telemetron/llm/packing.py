@@ -7,10 +7,12 @@ room that still holds it.  A segment tree over remaining capacities finds that w
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -27,10 +29,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 0
 #: Tokens of unfinished documents that a task holds while it packs them together.
 HELD_TOKENS = 4 << 20
-#: Distinct words whose tokens a task remembers.
+#: Distinct words, and parts of words, whose tokens a task remembers.
 KNOWN_WORDS = 1_200_000
-#: Texts that the tokenizer gets at once; it returns much more than their ids.
-ENCODED_AT_ONCE = 1000
 
 
 class OpenWindows:
@@ -80,57 +80,104 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return done
 
 
+#: Stands for a space in a byte-level vocabulary.
+SPACE = "\u0120"
+#: Letters and marks of which every Unicode version says that they are some; other characters take the tokenizer's own way.
+_LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481"
+_MARKS = r"!-/:-@\[-`{-~" + "\u00a1\u00ab\u00bb\u00bf\u2010-\u2027"
+#: The parts between which a byte-level tokenizer never merges, in texts of these characters.
+_PARTS = re.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|[ \t\n\r]+(?!\S)|[ \t\n\r]+"
+)
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
+class _Remembered(dict):
+    """Values by key, each found by ``find`` when it is first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.find(key)
+        return value
+
+
 class ByteLevelTokenizer:
     """Token ids (unsigned 32-bit, little-endian as on every machine Spark supports) of whole texts with a byte-level BPE tokenizer file's contents.
 
     Such a tokenizer never joins text across the space before a word, so each distinct word is tokenised
-    once.  Texts with other white space next to a space are tokenised whole, and so are texts that hold one of the
-    tokenizer's added tokens, such as its end-of-text mark, which is then that token.
+    once, and so is each of the parts that words share.  Texts with other white space next to a space are looked up part
+    by part.  Those that hold one of the tokenizer's added tokens, such as its end-of-text mark, are tokenised whole,
+    and the mark is then that token.
     """
 
     def __init__(self, contents: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(contents)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(".,;:!?", self._encode(list(".,;:!?"))))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for start in range(0, len(texts), ENCODED_AT_ONCE):
-            found = self.tokenizer.encode_batch_fast(texts[start : start + ENCODED_AT_ONCE], add_special_tokens=False)
-            out += [array("I", encoding.ids).tobytes() for encoding in found]
-        return out
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the tokens of words that follow a space.
-
-        ASCII letters go straight to the merge rules, where ``Ġ`` stands for the space: nothing parts them.  A
-        mark after them is always tokenised by itself.
-        """
-        rest, tokenize = [], self.tokenizer.model.tokenize
-        for word in words:
-            mark = word[-1] if word[-1] in self.marks else ""
-            letters = word[:-1] if mark else word
-            if letters.isascii() and letters.isalpha():
-                ids = self.known.get(letters) or array("I", [t.id for t in tokenize("Ġ" + letters)]).tobytes()
-                self.known[word] = ids + self.marks[mark] if mark else ids
-            else:
-                rest.append(word)
-        self.known.update(zip(rest, self._encode([" " + word for word in rest])))
+        spec = json.loads(contents)
+        before = spec.get("pre_tokenizer") or {}
+        #: Whether the tokenizer parts texts as ``_PARTS`` does.
+        self.parted = (
+            before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not spec.get("normalizer")
+        )
+        self.characters, self.tokenize = _byte_characters(), self.tokenizer.model.tokenize
+        self.words, self.parts = _Remembered(self._word), _Remembered(self._part)
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        """Tokens of what the tokenizer never parts, straight from its merge rules."""
+        if part.isascii() and part.isprintable():
+            characters = part.replace(" ", SPACE)
+        else:
+            characters = part.encode().decode("latin-1").translate(self.characters)
+        return array("I", [token.id for token in self.tokenize(characters)]).tobytes()
+
+    def _split(self, text: str) -> list[str]:
+        """The parts of ``text``; none if the tokenizer has to part it itself."""
+        parts = _PARTS.findall(text) if self.parted else []
+        return parts if len("".join(parts)) == len(text) else []
+
+    def _joined(self, text: str) -> bytes:
+        parts = self._split(text)
+        return b"".join(map(self.parts.__getitem__, parts)) if parts else self._encode(text)
+
+    def _word(self, word: str) -> bytes:
+        """Tokens of a word that follows a space."""
+        if self.parted and word.isascii() and word.isalpha():
+            return self._part(" " + word)
+        if not word or word[0].isspace():
+            raise KeyError(word)
+        parts = self._split(" " + word)
+        if len(parts) < 2:
+            return self._part(parts[0]) if parts else self._encode(" " + word)
+        return self.words[parts[0][1:]] + b"".join(map(self.parts.__getitem__, parts[1:]))
+
+    def _text(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self._encode(text)
+        first, *words = text.split(" ")
+        try:
+            return self._joined(first) + b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            return self._joined(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [any(token in text for token in self.added) for text in texts]
-        split = [[text] if at_once else text.split(" ") for text, at_once in zip(texts, whole)]
-        words = set().union(*(own[1:] for own in split))
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        self._learn([w for w in new if w and not w[0].isspace()])
-        out = self._encode([own[0] for own in split])
-        for i, own in enumerate(split):
-            rest = list(map(self.known.get, own[1:]))
-            out[i] = self._encode([texts[i]])[0] if None in rest else out[i] + b"".join(rest)
+        out = []
+        for text in texts:
+            if len(self.words) + len(self.parts) > KNOWN_WORDS:
+                self.words.clear()
+                self.parts.clear()
+            out.append(self._text(text))
         return out
 
 

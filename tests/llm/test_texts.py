@@ -108,6 +108,20 @@ def tokenizer_file(tokenizer_dir):
     return os.path.join(tokenizer_dir, "byte_bpe_50k.json")
 
 
+def test_new_words_are_tokenised_by_their_parts(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = packing.ByteLevelTokenizer(f.read())
+    plain = tokenizer.tokenizer
+    texts = ["Één zin.\nNew line, it's 42%%% naïve-ly", "\tif x:\n\n    y = 'déjà' + \"\"  ", "Привет, мир! \n ok"]
+    want = [struct.pack(f"<{len(ids)}I", *ids) for ids in (plain.encode(text, add_special_tokens=False).ids for text in texts)]
+
+    class MergeRulesOnly:
+        model = plain.model
+
+    monkeypatch.setattr(tokenizer, "tokenizer", MergeRulesOnly())
+    assert tokenizer.encode(texts) == want
+
+
 def test_packing_keeps_every_token(odd_docs, no_docs, texts, tokenizer_file):
     from tokenizers import Tokenizer
 
