@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetron.functions.exposition import escape_label_value, format_sample_value
 from telemetron.functions.ticks import tick_start, utc_day
-from telemetron.operators.convert import COUNT_SLOT, QUANTILE_LABELS, SLOT_COLUMNS, sample_names
+from telemetron.operators.convert import QUANTILE_LABELS, SLOT_COLUMNS, sample_names
 from telemetron.operators.export import PUSH_JOB, family_header
 from telemetron.operators.labels import attach_labels
 from telemetron.operators.reports import DEFAULT_PERIOD, kind_rank, latest_slots
@@ -22,20 +22,27 @@ def _label_text() -> Column:
 def history_blocks(readings: DataFrame, labels: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
     """One block of exposition text per process, day (UTC) and family, with every periodic report's samples and their ticks.
 
-    Of several metrics that give one family on a day, only the first in report order is kept.  Values stay numbers until a
-    day's reports are together; a block holds no more than one day of one metric.
+    Of several metrics that give one family on a day, only the first in report order is kept.  A process's day is put
+    together in one task, as its text file is; a block holds no more than one day of one metric.
     """
     ticked = readings.withColumn("tick", tick_start("ts", period))
     reported = latest_slots(ticked, ["process_id", "tick", "raw_name", "kind"]).where(F.coalesce(*SLOT_COLUMNS).isNotNull())
-    family, type_ = sample_names()[:2]
-    named = reported.withColumn("sample_index", F.lit(0)).select(
-        "process_id", utc_day("tick").alias("day"), family, type_, "raw_name", kind_rank().alias("place"), F.struct("tick", *SLOT_COLUMNS).alias("entry")
+    # Everything that follows groups by process and day, so it needs no further shuffle.
+    days = reported.withColumn("day", utc_day("tick")).repartition("process_id", "day")
+    end = F.concat(F.lit(" "), F.unix_millis("tick").cast("string"), F.lit("\n"))
+    values = [F.concat(format_sample_value(slot), end).alias(slot) for slot in SLOT_COLUMNS]
+    present = sum((F.col(slot).isNotNull().cast("bigint") for slot in SLOT_COLUMNS), F.lit(0))
+    metrics = days.groupBy("process_id", "day", "raw_name", "kind").agg(
+        F.collect_list(F.struct("tick", *values)).alias("entries"), F.sum(present).alias("n_samples")
     )
-    # Partitioned by family at once, so that the choice between its metrics needs no further shuffle.
+    # Names are derived once per metric and day.
     group = ["process_id", "day", "family"]
-    metrics = named.repartition(*group).groupBy(*group, "place", "raw_name", "type").agg(F.collect_list("entry").alias("entries"))
-    first = metrics.groupBy(*group).agg(F.min(F.struct("place", "raw_name", "type", "entries")).alias("metric"))
-    labelled = attach_labels(first.select(*group, "metric.type", F.array_sort("metric.entries").alias("entries")), labels)
+    family, type_ = sample_names()[:2]
+    named = metrics.withColumn("sample_index", F.lit(0)).select(
+        "process_id", "day", family, F.struct(kind_rank().alias("place"), "raw_name", type_, "n_samples", "entries").alias("metric")
+    )
+    first = named.groupBy(*group).agg(F.min("metric").alias("metric"))
+    labelled = attach_labels(first.select(*group, "metric.type", "metric.n_samples", F.array_sort("metric.entries").alias("entries")), labels)
 
     def heads() -> list[Column]:
         """What precedes the value of each slot."""
@@ -44,11 +51,12 @@ def history_blocks(readings: DataFrame, labels: DataFrame, period: str = DEFAULT
         return [*plain, F.concat("family", F.lit("_count{"), "labels", F.lit("} "))]
 
     def lines(entry: Column) -> Column:
-        end = F.concat(F.lit(" "), F.unix_millis(entry["tick"]).cast("string"), F.lit("\n"))
-        return F.array(*[F.concat(F.col("heads")[i], format_sample_value(entry[f"v{i}"]), end) for i in range(COUNT_SLOT + 1)])
+        return F.concat(*[F.coalesce(F.concat(f"head{i}", entry[slot]), F.lit("")) for i, slot in enumerate(SLOT_COLUMNS)])
 
-    texts = labelled.withColumn("labels", _label_text()).withColumn("heads", F.array(*heads())).select(
-        *group, "type", F.array_compact(F.flatten(F.transform("entries", lines))).alias("lines")
-    )
-    block = F.concat(family_header(F.col("family"), F.lit(""), F.col("type")), F.array_join("lines", ""))
-    return texts.select(*group, "type", F.size("lines").cast("bigint").alias("n_samples"), block.alias("block"))
+    def only_line(entry: Column) -> Column:
+        return F.concat("head0", entry[SLOT_COLUMNS[0]])
+
+    headed = labelled.withColumn("labels", _label_text()).withColumns({f"head{i}": head for i, head in enumerate(heads())})
+    texts = F.when(F.col("type") == "SUMMARY", F.transform("entries", lines)).otherwise(F.transform("entries", only_line))
+    block = F.concat(family_header(F.col("family"), F.lit(""), F.col("type")), F.array_join(texts, ""))
+    return headed.select(*group, "type", "n_samples", block.alias("block"))

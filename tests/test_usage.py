@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from telemetron.operators import backfill, gateway, totals, usage
 from telemetron.operators.labels import attach_labels, process_labels
 from telemetron.operators.reports import periodic_report
+from telemetron.plans import jobs
+from telemetron.sinks.text_files import write_text_files
 from tests.test_fleet import NAN, START, table
 
 
@@ -129,3 +131,23 @@ def test_history_reads_back_from_its_text(spark, small_dir):
         for r in report if first[r["process_id"], r["tick"].date(), r["family"]] == (kinds.index(r["kind"]), r["raw_name"])
     ]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_history_has_one_file_per_process_and_day(spark, small_dir, tmp_path):
+    blocks = jobs.history_backfill_job(spark, small_dir, str(tmp_path)).collect()
+    want = {}
+    for b in sorted(blocks, key=lambda b: b["family"]):
+        key = b["process_id"], str(b["day"])
+        want[key] = want.get(key, "") + b["block"]
+    files = [f for f in (tmp_path / "texts").rglob("*") if f.is_file() and not f.name.startswith((".", "_"))]
+    got = {(f.parent.parent.name.removeprefix("process_id="), f.parent.name.removeprefix("day=")): f.read_text() for f in files}
+    assert len(files) == len(got) and got == want
+
+
+def test_text_files_read_back_with_their_groups(spark, tmp_path):
+    rows = [("a/b=c %41", 2, "second\n"), ("a/b=c %41", 1, "first\n"), ("é", 1, "other\n")]
+    folder = str(tmp_path / "texts")
+    write_text_files(spark.createDataFrame([("gone", 1, "old\n")], "name string, place int, line string"), "line", ["name"], ["place"], folder)
+    write_text_files(spark.createDataFrame(rows, "name string, place int, line string"), "line", ["name"], ["place"], folder)
+    got = spark.read.text(folder, wholetext=True).collect()
+    assert sorted(map(tuple, got)) == [("first\nsecond\n", "a/b=c %41"), ("other\n", "é")]
