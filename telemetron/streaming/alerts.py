@@ -116,10 +116,25 @@ def _watched(name, rules: Iterable[Rule]):
     return F.array_compact(F.array(*names))
 
 
+def _reported(readings: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Latest value per process, report and watched metric; all other metrics of a report share one row without a value."""
+    values = with_slots(readings, ["process_id", "raw_name", "kind", "ts", "seq"])
+    # Columns of their own, so that names are derived once per reading, not once for each rule and use.
+    named = values.withColumn("name", F.when(F.col("kind").isin("gauge", "counter"), sanitize_metric_name("raw_name")))
+    marked = named.withColumn("seen", F.size(_watched(F.col("name"), rules)) > 0)
+    columns = [F.when(F.col("seen"), F.col(c)).alias(c) for c in ("raw_name", "kind", "v0")]
+    return (
+        marked.select("process_id", "ts", "seq", *columns)
+        .groupBy("process_id", F.window("ts", DEFAULT_PERIOD).alias("window"), "raw_name", "kind")
+        .agg(F.max_by("v0", "seq").alias("value"))
+    )
+
+
 def _by_rule(reported: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Latest values per process and report, once for each rule that watches them; rows without a value keep only their tick."""
-    names = F.when(F.col("value").isNotNull(), _watched(sanitize_metric_name("raw_name"), rules))
-    return reported.select("process_id", "raw_name", "kind", "value", F.unix_micros("window.start").alias("tick"), F.explode_outer(names).alias("rule"))
+    names = F.when(F.col("value").isNotNull(), _watched(F.col("name"), rules))
+    named = reported.withColumn("name", sanitize_metric_name("raw_name"))
+    return named.select("process_id", "raw_name", "kind", "value", F.unix_micros("window.start").alias("tick"), F.explode_outer(names).alias("rule"))
 
 
 def alert_stream(readings: DataFrame, out_dir: str, rules: Iterable[Rule] = RULES, lateness: str = "2 hours"):
@@ -127,14 +142,7 @@ def alert_stream(readings: DataFrame, out_dir: str, rules: Iterable[Rule] = RULE
 
     A report is judged once readings can't come for it any more; those that are later than ``lateness`` are left out.
     """
-    seen = F.col("kind").isin("gauge", "counter") & (F.size(_watched(sanitize_metric_name("raw_name"), rules)) > 0)
-    values = with_slots(readings.withWatermark("ts", lateness), ["process_id", "raw_name", "kind", "ts", "seq"])
-    series = [F.when(seen, F.col(c)).alias(c) for c in ("raw_name", "kind")]
-    reported = (
-        values.select("process_id", *series, "ts", "seq", F.when(seen, F.col("v0")).alias("v0"))
-        .groupBy("process_id", F.window("ts", DEFAULT_PERIOD).alias("window"), "raw_name", "kind")
-        .agg(F.max_by("v0", "seq").alias("value"))
-    )
+    reported = _reported(readings.withWatermark("ts", lateness), rules)
     events = _by_rule(reported, rules).groupBy("process_id").transformWithStateInPandas(OpenRuns(rules), EVENT, "Append", "None")
     writer = events.writeStream.outputMode("append").option("checkpointLocation", f"{out_dir}/checkpoint")
     with rocksdb_state(readings.sparkSession):
@@ -153,7 +161,10 @@ def finish_alerts(spark: SparkSession, out_dir: str, rules: Iterable[Rule] = RUL
     with rocksdb_state(spark):
         reported = _by_rule(current_state(spark, f"{out_dir}/checkpoint", kept_latest("value", "double")), rules)
         runs = listed_state(spark, f"{out_dir}/checkpoint", "runs")
-        last = runs.groupBy("process_id").cogroup(reported.groupBy("process_id")).applyInPandas(close, EVENT)
+        # What is left is small in bytes, but each process takes its time: a fixed number keeps Spark from merging its tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        opened, rest = (side.repartition(tasks, "process_id").groupBy("process_id") for side in (runs, reported))
+        last = opened.cogroup(rest).applyInPandas(close, EVENT)
         events = spark.read.schema(EVENT).parquet(f"{out_dir}/events").where("event = 'resolved'").unionByName(last)
         lasting = F.create_map(*[F.lit(x) for rule in rules for x in (rule.name, period_micros(rule.lasting))])
         alerts = events.select(

@@ -7,6 +7,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
+from telemetron.functions.names import sanitize_metric_name
 from telemetron.oracles import oracle_sql
 from telemetron.session import fresh_dir
 from telemetron.sources.tables import read_table
@@ -62,3 +63,10 @@ def test_short_runs_and_missing_numbers_raise_no_alert():
     assert follow([], (0, 6.0), (1.9, NAN), (2, 6.0), (3.9, 1.0), (9, None)) == ([], [])
     # A run that lasts exactly long enough fires when it ends.
     assert follow([], (0, 6.0), (2, NAN)) == ([], [("fired", 0, None, 6.0), ("resolved", 0, 2, 6.0)])
+
+
+def test_names_are_derived_once_per_reading(spark, small_dir):
+    reported = alerts._reported(spark.read.parquet(f"{small_dir}/readings.parquet"), alerts.RULES)
+    once = spark.range(1).select(sanitize_metric_name(F.col("id").cast("string")).alias("name"))
+    derived = [df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") for df in (reported, once)]
+    assert derived[0] == derived[1] > 0
